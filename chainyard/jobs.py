@@ -108,3 +108,181 @@ def feed_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expected feed columns with the type found and a status."""
     aug, pos = _feeds(spark, data_dir)
     return column_check(spark, {"aug_feed": aug, "po_feed": pos})
+
+
+# ---------------------------------------------------------------- validation
+
+
+def _extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return ex.build_extracts(*_feeds(spark, data_dir))
+
+
+def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate rows breaking a primary key or pointing to a missing parent."""
+    from chainyard.plans import validation
+
+    return validation.key_violations(_extracts(spark, data_dir))
+
+
+def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate rows with NULL in a required column."""
+    from chainyard.plans import validation
+
+    return validation.not_null_violations(_extracts(spark, data_dir))
+
+
+def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate rows breaking a value rule."""
+    from chainyard.plans import validation
+
+    return validation.check_violations(_extracts(spark, data_dir))
+
+
+def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Breaking rows per table and rule, over keys, required columns and value rules."""
+    from chainyard.plans import validation
+
+    return validation.validate_extracts(_extracts(spark, data_dir))
+
+
+def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dry-run counts of the seven loads."""
+    from chainyard.plans import validation
+
+    return validation.load_audit(_extracts(spark, data_dir))
+
+
+def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values held by more than one extract row, per table."""
+    from chainyard.plans import validation
+
+    return validation.duplicate_report(_extracts(spark, data_dir))
+
+
+def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Key values carrying different row contents, with the differing columns."""
+    from chainyard.plans import validation
+
+    return validation.key_collisions(_extracts(spark, data_dir))
+
+
+def shipment_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept shipments whose order is not a kept purchase order."""
+    from chainyard.plans import validation
+
+    return validation.shipment_orphans(_extracts(spark, data_dir))
+
+
+def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct keys of each extract, for sizing the loads."""
+    from chainyard.plans import validation
+
+    return validation.approx_key_cardinality(_extracts(spark, data_dir))
+
+
+def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inventory readings without two count columns, supplied with their default of zero."""
+    import datetime as dt
+
+    from chainyard.operators.quality import apply_defaults as supply
+    from chainyard.schema import INVENTORY
+
+    readings = ex.extract_inventory(read_aug_feed(spark, data_dir)).drop("in_transit_qty", "safety_stock")
+    load_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
+    out = supply(without_order(readings), INVENTORY, load_time)
+    return out.select(*INVENTORY.column_names, "created_at", "updated_at")
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def _analytics():
+    from chainyard.plans import analytics
+
+    return analytics
+
+
+def shipment_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each shipment's latest event row, with its row count."""
+    return _analytics().shipment_latest_status(read_aug_feed(spark, data_dir))
+
+
+def shipment_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ordered status list per shipment with first and last event times."""
+    return _analytics().shipment_timeline(read_aug_feed(spark, data_dir))
+
+
+def out_of_order_shipment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows more than a day behind the latest event time already seen."""
+    return _analytics().out_of_order_rows(read_aug_feed(spark, data_dir))
+
+
+def shipment_distance_km(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Great-circle distance of every row with valid coordinates."""
+    return _analytics().shipment_distance_km(read_aug_feed(spark, data_dir))
+
+
+def vendor_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-vendor POs, shipments, on-time rate, mean defect rate and cost."""
+    return _analytics().vendor_performance(read_aug_feed(spark, data_dir))
+
+
+def reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kept inventory positions at or below their reorder point."""
+    return _analytics().reorder_alerts(read_aug_feed(spark, data_dir))
+
+
+def vendor_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Variation of each vendor's name, defect rate and lead time."""
+    return _analytics().vendor_attribute_conflicts(read_aug_feed(spark, data_dir))
+
+
+def po_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PO feed rows that the PO extract multiplies."""
+    return _analytics().po_fanout(*_feeds(spark, data_dir))
+
+
+def unmatched_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """POs present in only one of the two feeds."""
+    return _analytics().unmatched_purchase_orders(*_feeds(spark, data_dir))
+
+
+def warehouse_location_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed warehouse/location pairs missing from the shipped warehouse list."""
+    from chainyard.sources.feeds import read_table
+
+    return _analytics().warehouse_location_mismatch(read_aug_feed(spark, data_dir),
+                                                    read_table(spark, data_dir, "warehouse_list"))
+
+
+def product_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SKUs with varying types, types disagreeing with the shipped list, or unlisted."""
+    from chainyard.sources.feeds import read_table
+
+    return _analytics().product_type_conflicts(read_aug_feed(spark, data_dir),
+                                               read_table(spark, data_dir, "product_list"))
+
+
+def demand_calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct demand readings with calendar features and promotion flag."""
+    return _analytics().demand_calendar_features(read_aug_feed(spark, data_dir))
+
+
+def weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units sold per SKU and ISO week from the kept demand readings."""
+    return _analytics().weekly_demand(read_aug_feed(spark, data_dir))
+
+
+def approx_skus_per_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct SKUs per vendor."""
+    return _analytics().approx_skus_per_vendor(read_aug_feed(spark, data_dir))
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate delay-hour percentiles per carrier."""
+    return _analytics().approx_delay_quantiles(read_aug_feed(spark, data_dir))
+
+
+def approx_heavy_skus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The SKUs on the most feed rows, with their counts."""
+    return _analytics().heavy_skus(read_aug_feed(spark, data_dir))

@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return round(v, 6)
+        return v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
@@ -51,3 +51,29 @@ def duck_rows(con, sql: str) -> list[tuple]:
 def multiset_diff(a: list[tuple], b: list[tuple]) -> tuple[Counter, Counter]:
     ca, cb = Counter(a), Counter(b)
     return ca - cb, cb - ca
+
+
+def _sort_key(row):
+    return tuple((v is None, round(v, 3) if isinstance(v, float) else (v if v is not None else 0))
+                 if not isinstance(v, tuple) else (False, str(v)) for v in row)
+
+
+def _close(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_close(a, b) for a, b in zip(x, y))
+    return x == y
+
+
+def same_rows(a: list[tuple], b: list[tuple]) -> tuple[bool, str]:
+    """Equal as multisets, doubles compared with a relative tolerance."""
+    extra, missing = multiset_diff(a, b)
+    if not extra and not missing:
+        return True, ""
+    if len(a) != len(b):
+        return False, f"{len(a)} rows vs {len(b)}; extra {list(extra.items())[:3]} missing {list(missing.items())[:3]}"
+    for x, y in zip(sorted(a, key=_sort_key), sorted(b, key=_sort_key)):
+        if not _close(x, y):
+            return False, f"first difference: {x} vs {y}"
+    return True, ""

@@ -6,7 +6,7 @@ import pytest
 
 from chainyard import jobs
 from chainyard.plans.oracle import available, load_sql
-from tests.frames import duck, duck_rows, multiset_diff, spark_rows
+from tests.frames import duck, duck_rows, same_rows, spark_rows
 
 ORDERED = {"product_dimension", "warehouse_dimension"}
 
@@ -17,7 +17,7 @@ def test_matches_sql(spark, data_root, name, folder):
     data_dir = f"{data_root}/{folder}"
     ours = spark_rows(getattr(jobs, name)(spark, data_dir))
     theirs = duck_rows(duck(data_dir), load_sql(name))
-    extra, missing = multiset_diff(ours, theirs)
-    assert not extra and not missing, (name, list(extra.items())[:5], list(missing.items())[:5])
+    ok, detail = same_rows(ours, theirs)
+    assert ok, (name, detail)
     if name in ORDERED:
         assert ours == theirs
