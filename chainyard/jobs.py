@@ -286,3 +286,164 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """The SKUs on the most feed rows, with their counts."""
     return _analytics().heavy_skus(read_aug_feed(spark, data_dir))
+
+
+# ---------------------------------------------------------------- warehouse
+
+
+def fresh_warehouse(spark: SparkSession):
+    """A new, empty warehouse database in its own folder under the work root."""
+    import uuid
+
+    from chainyard.plans.warehouse import Warehouse
+
+    return Warehouse(spark, database=f"supply_chain_{uuid.uuid4().hex[:10]}",
+                     location=work_dir(spark, "warehouse"))
+
+
+def _load_through(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Load the parents of ``table`` and then ``table`` itself into a fresh warehouse, strictly."""
+    from chainyard.schema import TABLE_EXTRACT, TABLES
+
+    extracts = _extracts(spark, data_dir)
+    wh = fresh_warehouse(spark)
+    wh.create_tables()
+    needed = {table} | _ancestors(table)
+    for spec in TABLES:
+        if spec.name in needed:
+            wh.load(spec.name, extracts[TABLE_EXTRACT[spec.name]])
+    return wh.read(table)
+
+
+def _ancestors(table: str) -> set[str]:
+    from chainyard.schema import TABLE_BY_NAME
+
+    found: set[str] = set()
+    frontier = [table]
+    while frontier:
+        for fk in TABLE_BY_NAME[frontier.pop()].foreign_keys:
+            if fk.parent not in found:
+                found.add(fk.parent)
+                frontier.append(fk.parent)
+    return found
+
+
+def load_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh product from its extract; raises LoadRejected on any rule breach."""
+    return _load_through(spark, data_dir, "product")
+
+
+def load_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh warehouse from its extract; raises LoadRejected on any rule breach."""
+    return _load_through(spark, data_dir, "warehouse")
+
+
+def load_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh vendor from its extract; raises LoadRejected on any rule breach."""
+    return _load_through(spark, data_dir, "vendor")
+
+
+def load_purchase_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load product and vendor, then refresh purchase_order; raises LoadRejected on any breach."""
+    return _load_through(spark, data_dir, "purchase_order")
+
+
+def load_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load warehouse and product, then refresh inventory; raises LoadRejected on any breach."""
+    return _load_through(spark, data_dir, "inventory")
+
+
+def load_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the parents, then refresh shipment with orphans dropped; raises LoadRejected on any breach."""
+    return _load_through(spark, data_dir, "shipment")
+
+
+def load_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load product, then refresh demand; raises LoadRejected on any breach."""
+    return _load_through(spark, data_dir, "demand")
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the extracts, then create missing tables and load all seven, parents first."""
+    from chainyard.plans.warehouse import write_all_extracts
+
+    folder = work_dir(spark, "extracts")
+    write_all_extracts(spark, *_feeds(spark, data_dir), folder).collect()
+    counts, _ = fresh_warehouse(spark).build(folder)
+    return counts
+
+
+def recreate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the extracts, drop every table, recreate the seven and load them."""
+    from chainyard.plans.warehouse import write_all_extracts
+
+    folder = work_dir(spark, "extracts")
+    write_all_extracts(spark, *_feeds(spark, data_dir), folder).collect()
+    counts, _ = fresh_warehouse(spark).build(folder, recreate=True)
+    return counts
+
+
+def load_shipped_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh build from the two shipped lists only; the five other loads are skipped."""
+    from chainyard.schema import TABLES
+    from chainyard.sources.feeds import read_table, with_stored_order
+
+    wh = fresh_warehouse(spark)
+    wh.recreate()
+    lists = {"product": with_stored_order(read_table(spark, data_dir, "product_list")),
+             "warehouse": with_stored_order(read_table(spark, data_dir, "warehouse_list"))}
+    for spec in TABLES:
+        wh.load(spec.name, lists.get(spec.name))
+    return wh.row_counts()
+
+
+def _passing_warehouse(spark: SparkSession, data_dir: str):
+    """A fresh warehouse holding the rule-passing rows of the extracts; also the quarantine rows."""
+    wh = fresh_warehouse(spark)
+    quarantined = wh.load_passing(_extracts(spark, data_dir), work_dir(spark, "quarantine"))
+    return wh, quarantined
+
+
+def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every passing extract row; return the others with their reasons."""
+    _, quarantined = _passing_warehouse(spark, data_dir)
+    return quarantined
+
+
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of every table of a warehouse loaded with the rule-passing rows."""
+    wh, _ = _passing_warehouse(spark, data_dir)
+    return wh.row_counts()
+
+
+def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First five rows per table, in key order, of a warehouse loaded with the rule-passing rows."""
+    wh, _ = _passing_warehouse(spark, data_dir)
+    return wh.preview()
+
+
+def _reload_same_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    from chainyard.plans.warehouse import reload_from_stored
+
+    wh, _ = _passing_warehouse(spark, data_dir)
+    return reload_from_stored(wh, table)
+
+
+def cascade_vendor_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload vendor from its own rows; purchase orders and shipments are emptied."""
+    return _reload_same_rows(spark, data_dir, "vendor")
+
+
+def cascade_product_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reload product from its own rows; every table depending on products is emptied."""
+    return _reload_same_rows(spark, data_dir, "product")
+
+
+def cascade_impact(spark: SparkSession, data_dir: str, table: str = "vendor", keys: tuple = ("V0",)) -> DataFrame:
+    """Delete chosen keys of a parent table and everything depending on them; rows removed per table."""
+    from chainyard.schema import TABLE_BY_NAME
+
+    wh, _ = _passing_warehouse(spark, data_dir)
+    key_col = TABLE_BY_NAME[table].key[0]
+    chosen = spark.createDataFrame([(k,) for k in keys], f"{key_col} string")
+    return wh.cascade_delete(table, chosen)

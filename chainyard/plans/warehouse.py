@@ -312,3 +312,23 @@ class Warehouse:
             out.append(rejected.select(F.lit(spec.name).alias("table_name"),
                                        null_safe_key(spec.key).alias("row_key"), "reasons"))
         return reduce(lambda a, b: a.unionByName(b), out)
+
+
+def reload_from_stored(wh: Warehouse, table: str, load_time: dt.datetime | None = None) -> DataFrame:
+    """Reload ``table`` from the rows it holds and report rows per table before and after.
+
+    The stored rows are staged by checkpoint first, since the load replaces
+    the table they come from. Every dependant table is emptied by the
+    cascade, even though the same keys return.
+    """
+    checkpoint_dir(wh.spark)
+    before = {r["table_name"]: r["row_count"] for r in wh.row_counts().collect()}
+    spec = TABLE_BY_NAME[table]
+    rows = (wh.read(table).select(*spec.column_names)
+            .withColumn("_ord", F.monotonically_increasing_id())
+            .withColumn("_sub", F.lit(0).cast("bigint"))
+            .checkpoint(eager=True))
+    wh.load(table, rows, load_time)
+    after = {r["table_name"]: r["row_count"] for r in wh.row_counts().collect()}
+    report = [(t.name, int(before.get(t.name, 0)), int(after.get(t.name, 0))) for t in TABLES]
+    return wh.spark.createDataFrame(report, "table_name string, rows_before bigint, rows_after bigint")
