@@ -447,3 +447,57 @@ def cascade_impact(spark: SparkSession, data_dir: str, table: str = "vendor", ke
     key_col = TABLE_BY_NAME[table].key[0]
     chosen = spark.createDataFrame([(k,) for k in keys], f"{key_col} string")
     return wh.cascade_delete(table, chosen)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_paths(spark: SparkSession, data_dir: str, purpose: str):
+    from chainyard.streaming.jobs import StreamPaths
+
+    root = work_dir(spark, purpose)
+    return StreamPaths(source=data_dir, output=f"{root}/output", checkpoint=f"{root}/checkpoint",
+                       file_pattern="aug_feed.parquet")
+
+
+def stream_shipment_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed and keep the first event row of each shipment naming an order."""
+    from chainyard.streaming import jobs as streams
+
+    return streams.shipment_dedup(spark, _stream_paths(spark, data_dir, "stream-dedup"))
+
+
+def stream_latest_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed and keep each shipment's latest status up to date."""
+    from chainyard.streaming import jobs as streams
+
+    return streams.latest_status(spark, _stream_paths(spark, data_dir, "stream-latest"))
+
+
+def stream_daily_carrier_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed and keep running daily delay totals per carrier."""
+    from chainyard.streaming import jobs as streams
+
+    return streams.daily_carrier_delays(spark, _stream_paths(spark, data_dir, "stream-delays"))
+
+
+def stream_shipment_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed and flag rows whose order is absent from the PO feed."""
+    from chainyard.streaming import jobs as streams
+
+    return streams.shipment_orphans(spark, _stream_paths(spark, data_dir, "stream-orphans"),
+                                    read_po_feed(spark, data_dir))
+
+
+def telemetry_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed into a folder split by event date; rows per date."""
+    from chainyard.streaming import jobs as streams
+
+    return streams.telemetry_snapshot(spark, _stream_paths(spark, data_dir, "snapshot"))
+
+
+def stream_reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the feed and maintain the pairs whose latest reading needs reordering."""
+    from chainyard.streaming import jobs as streams
+
+    return streams.reorder_alerts(spark, _stream_paths(spark, data_dir, "stream-reorder"))
