@@ -105,9 +105,11 @@ def po_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_column_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Expected feed columns with the type found and a status."""
-    aug, pos = _feeds(spark, data_dir)
-    return column_check(spark, {"aug_feed": aug, "po_feed": pos})
+    """Expected feed columns with the type found in the files and a status."""
+    from chainyard.sources.feeds import read_table
+
+    found = {name: read_table(spark, data_dir, name) for name in ("aug_feed", "po_feed")}
+    return column_check(spark, found)
 
 
 # ---------------------------------------------------------------- validation
@@ -501,3 +503,10 @@ def stream_reorder_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     from chainyard.streaming import jobs as streams
 
     return streams.reorder_alerts(spark, _stream_paths(spark, data_dir, "stream-reorder"))
+
+
+def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the seven extracts as CSV, read them back by header name, count mismatches."""
+    from chainyard.plans.warehouse import csv_roundtrip as roundtrip
+
+    return roundtrip(spark, _extracts(spark, data_dir), work_dir(spark, "csv"))

@@ -332,3 +332,29 @@ def reload_from_stored(wh: Warehouse, table: str, load_time: dt.datetime | None
     after = {r["table_name"]: r["row_count"] for r in wh.row_counts().collect()}
     report = [(t.name, int(before.get(t.name, 0)), int(after.get(t.name, 0))) for t in TABLES]
     return wh.spark.createDataFrame(report, "table_name string, rows_before bigint, rows_after bigint")
+
+
+def csv_roundtrip(spark: SparkSession, extracts: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write each extract as headered CSV, read it back by header name and compare.
+
+    One row per extract: rows written, rows read, and rows present on one
+    side only (as multisets), which is 0 when nothing was lost.
+    """
+    from chainyard.sources.csv import read_csv, write_csv
+
+    frames = []
+    for name, df in extracts.items():
+        path = f"{out_dir.rstrip('/')}/{name}"
+        write_csv(df, path)
+        back = read_csv(spark, path, df.schema)
+        cols = [F.col(f"`{c}`") for c in df.columns]
+        tagged = df.select(*cols, F.lit(1).alias("_w"), F.lit(0).alias("_r")).unionByName(
+            back.select(*cols, F.lit(0).alias("_w"), F.lit(1).alias("_r")))
+        per_value = tagged.groupBy(*cols).agg(F.sum("_w").alias("_w"), F.sum("_r").alias("_r"))
+        frames.append(per_value.agg(
+            F.lit(name).alias("extract"),
+            F.coalesce(F.sum("_w"), F.lit(0)).cast("bigint").alias("rows_written"),
+            F.coalesce(F.sum("_r"), F.lit(0)).cast("bigint").alias("rows_read"),
+            F.coalesce(F.sum(F.abs(F.col("_w") - F.col("_r"))), F.lit(0)).cast("bigint").alias("mismatched_rows"),
+        ))
+    return reduce(lambda a, b: a.unionByName(b), frames)

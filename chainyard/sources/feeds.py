@@ -27,14 +27,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def read_aug_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "aug_feed")
-
-
-def read_po_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "po_feed")
-
-
 SPARK_TYPES = {
     "string": T.StringType(),
     "bigint": T.LongType(),
@@ -55,6 +47,16 @@ AUG_FEED_SCHEMA = feed_schema(AUG_FEED_COLUMNS)
 PO_FEED_SCHEMA = feed_schema(PO_FEED_COLUMNS)
 
 
+def read_aug_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The augmented feed with its declared schema; absent columns read as NULL."""
+    return spark.read.schema(AUG_FEED_SCHEMA).parquet(table_path(data_dir, "aug_feed"))
+
+
+def read_po_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The PO feed with its declared schema; absent columns read as NULL."""
+    return spark.read.schema(PO_FEED_SCHEMA).parquet(table_path(data_dir, "po_feed"))
+
+
 def column_check(spark: SparkSession, feeds: dict[str, DataFrame]) -> DataFrame:
     """Compare each feed's columns with those the jobs use.
 
