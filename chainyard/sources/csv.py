@@ -65,10 +65,12 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
     A declared column absent from the header is an error, as is a value
     that does not parse as its type.
     """
-    options = {k: v for k, v in _OPTIONS.items() if k not in ("emptyValue",)}
+    # An unquoted empty field is NULL and a quoted one ("") the empty string: the
+    # parser reports the first as its null value, so that value must not be "".
+    options = {**_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
     raw = (spark.read.options(**options).option("multiLine", str(multiline).lower())
            .option("inferSchema", "false").option("enforceSchema", "false").csv(path))
-    tokens = list(null_tokens)
+    tokens = list(null_tokens) + ["\u0000"]
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
