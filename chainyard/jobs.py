@@ -510,3 +510,20 @@ def csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     from chainyard.plans.warehouse import csv_roundtrip as roundtrip
 
     return roundtrip(spark, _extracts(spark, data_dir), work_dir(spark, "csv"))
+
+
+# ---------------------------------------------------------------- models
+
+
+def demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily units forecast per SKU over the 28-day holdout."""
+    from chainyard.plans.forecast import forecast_demand
+
+    return forecast_demand(read_aug_feed(spark, data_dir))
+
+
+def delay_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted delay hours of delivered shipment events after the cut-off date."""
+    from chainyard.plans.forecast import predict_delays
+
+    return predict_delays(read_aug_feed(spark, data_dir))
