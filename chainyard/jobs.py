@@ -527,3 +527,28 @@ def delay_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     from chainyard.plans.forecast import predict_delays
 
     return predict_delays(read_aug_feed(spark, data_dir))
+
+
+# ---------------------------------------------------------------- planning
+
+
+def replenishment_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommended safety stock, reorder point and order quantity per warehouse and SKU."""
+    from chainyard.plans.planning import replenishment_policy as plan
+
+    return plan(*_feeds(spark, data_dir))
+
+
+def vendor_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Vendors whose reliability or cost puts their agreements at risk, one row per alert."""
+    from chainyard.plans.planning import vendor_risk_alerts as alerts
+
+    return alerts(*_feeds(spark, data_dir))
+
+
+def route_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Multi-stop routes for open shipments with cross-dock flags."""
+    from chainyard.plans.planning import route_plan as plan
+    from chainyard.sources.feeds import read_table
+
+    return plan(read_aug_feed(spark, data_dir), read_table(spark, data_dir, "warehouse_list"))
