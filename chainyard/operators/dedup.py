@@ -53,9 +53,20 @@ def keep_last(df: DataFrame, key: Sequence[str], order: Sequence[str] | None = N
 
 
 def split_first(df: DataFrame, key: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
-    """All rows with ``_first``: true for the first row of its key, false for later ones."""
+    """All rows with ``_first``: true for the first row of its key, false for later ones.
+
+    The order columns must identify a row. The first order value of each key
+    comes from an aggregate (combined inside each map task, so a hot key
+    costs one row per task), and rows are matched to it on the order
+    columns, which are unique, so no task ever holds all rows of one key.
+    """
     order_cols = _order_columns(df, order)
-    return _ranked(df, key, order_cols, False).withColumn("_first", F.col("_rn") == 1).drop("_rn")
+    firsts = (df.groupBy(*[F.col(f"`{k}`") for k in key])
+              .agg(F.min(F.struct(*[F.col(c) for c in order_cols])).alias("_m"))
+              .select(*[F.col(f"_m.{c}").alias(f"_f_{c}") for c in order_cols], F.lit(True).alias("_first")))
+    cond = [df[c] == firsts[f"_f_{c}"] for c in order_cols]
+    joined = df.join(firsts, cond, "left").drop(*[f"_f_{c}" for c in order_cols])
+    return joined.withColumn("_first", F.coalesce(F.col("_first"), F.lit(False)))
 
 
 def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -77,7 +77,10 @@ def flag_rules(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
     out = df
     if "primary_key" in families:
         scope = F.lit(True) if within is None else within
-        window = Window.partitionBy(*[F.col(f"`{k}`") for k in spec.key], scope)
+        # Rows outside the scope get a partition of their own (their order
+        # value), so only kept rows, unique per key, share a window partition.
+        spread = F.when(scope, F.lit(None)).otherwise(F.col("_ord")) if "_ord" in df.columns else F.lit(None)
+        window = Window.partitionBy(*[F.col(f"`{k}`") for k in spec.key], scope, spread)
         out = out.withColumn("_pk_rows", F.count(F.lit(1)).over(window))
         flags.append(F.when(scope & (F.col("_pk_rows") > 1), F.lit("primary_key")))
     if "foreign_key" in families and parents:

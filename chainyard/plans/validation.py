@@ -116,13 +116,19 @@ def _collisions(ext: DataFrame, spec: TableSpec) -> DataFrame:
     cols = [c for c in ext.columns if c not in (ORDER, SUB_ORDER)]
     others = [c for c in cols if c not in spec.key]
     variants = ext.select(*cols).distinct()
-    # A column differs when its values are not all equal, NULL differing from any value:
-    # count distinct non-NULL values, and whether NULL and non-NULL values both occur.
+    # A column differs when its values are not all equal, NULL differing from any
+    # value: its non-NULL values have different min and max, or NULL and
+    # non-NULL values both occur. Plain min/max/count keep it one aggregate.
     aggs = [F.count(F.lit(1)).alias("variants")]
     for c in others:
-        aggs.append((F.countDistinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))).alias(f"_n_{c}"))
+        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_n_{c}")]
     grouped = variants.groupBy(*spec.key).agg(*aggs).filter("variants > 1")
-    differing = F.array_compact(F.array(*[F.when(F.col(f"_n_{c}") > 1, F.lit(c)) for c in sorted(others)]))
+
+    def differs(c: str):
+        mixed = (F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("variants"))
+        return mixed | (F.col(f"_lo_{c}") != F.col(f"_hi_{c}"))
+
+    differing = F.array_compact(F.array(*[F.when(differs(c), F.lit(c)) for c in sorted(others)]))
     return grouped.select(
         F.lit(spec.name).alias("table_name"), null_safe_key(spec.key).alias("row_key"),
         F.col("variants").cast("bigint"), differing.alias("differing_columns"),

@@ -74,16 +74,21 @@ class LoadReport:
 def write_all_extracts(spark: SparkSession, aug: DataFrame, pos: DataFrame, out_dir: str) -> DataFrame:
     """Write the seven extracts under ``out_dir``, one folder each, replacing old copies.
 
-    The feeds are scanned by each extract's own job; each job reads only the
-    columns its extract needs. Returns one row per extract with rows written.
+    Each extract's write is one job that reads only the columns it needs
+    (Parquet column pruning), so together they read about one scan's worth
+    of the feed without persisting it. Rows are counted while they are
+    written (an observed metric), not by reading the folders back. Returns
+    one row per extract with the rows written.
     """
+    from pyspark.sql import Observation
+
     counts = []
     for name, df in build_extracts(aug, pos).items():
         path = f"{out_dir.rstrip('/')}/{name}"
-        write_extract(df, path)
-        counts.append(spark.read.parquet(path).agg(
-            F.lit(name).alias("extract"), F.count(F.lit(1)).alias("rows_written")))
-    return reduce(lambda a, b: a.unionByName(b), counts)
+        seen = Observation(f"rows_{name}")
+        write_extract(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+        counts.append((name, int(seen.get["rows"])))
+    return spark.createDataFrame(counts, "extract string, rows_written bigint")
 
 
 def _safe_name(name: str) -> str:
@@ -266,7 +271,8 @@ class Warehouse:
             if not marks:
                 continue
             doomed = reduce(lambda a, b: a.union(b), marks).distinct().checkpoint(eager=True)
-            remaining = current.exceptAll(doomed).checkpoint(eager=True)
+            same_key = [current[k].eqNullSafe(doomed[k]) for k in tspec.key]
+            remaining = current.join(doomed, same_key, "left_anti").checkpoint(eager=True)
             counts[name] = doomed.count()
             removed[name] = doomed
             if counts[name]:
