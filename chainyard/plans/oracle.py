@@ -22,7 +22,7 @@ def load_sql(name: str) -> str:
     lines = []
     for line in _read(name).splitlines():
         if line.startswith(INCLUDE):
-            lines.append(_read(line[len(INCLUDE):].strip()).rstrip())
+            lines.append(load_sql(line[len(INCLUDE):].strip()).rstrip())
         else:
             lines.append(line)
     return "\n".join(lines) + "\n"

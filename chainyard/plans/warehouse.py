@@ -292,9 +292,10 @@ class Warehouse:
         rows are written whole under ``quarantine_path/<table>`` with their
         reasons. Returns one row per quarantined row.
         """
+        from pyspark import StorageLevel
+
         load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.create_tables()
-        checkpoint_dir(self.spark)
         loaded: dict[str, DataFrame] = {}
         out = []
         for spec in TABLES:
@@ -308,15 +309,17 @@ class Warehouse:
             reasons = (F.when(~F.col("_first"), F.array(F.lit("duplicate")))
                        .when(F.col("_orphan"), F.array(F.lit("orphan")))
                        .otherwise(F.array_sort(F.array_distinct(F.col(FAILED)))))
-            marked = flagged.withColumn("reasons", reasons).checkpoint(eager=True)
-            passing = marked.filter(kept & (F.size("reasons") == 0))
-            self.overwrite(spec.name, passing)
+            # Both writes below read these rows; they are kept (and recomputed
+            # from the same inputs if an executor is lost) rather than rebuilt.
+            marked = flagged.withColumn("reasons", reasons).persist(StorageLevel.MEMORY_AND_DISK)
+            self.overwrite(spec.name, marked.filter(kept & (F.size("reasons") == 0)))
             loaded[spec.name] = self.read(spec.name)
-            rejected = marked.filter(F.size("reasons") > 0)
-            rejected.drop("_first", "_orphan", FAILED).write.mode("overwrite").parquet(
-                f"{quarantine_path.rstrip('/')}/{spec.name}")
-            out.append(rejected.select(F.lit(spec.name).alias("table_name"),
-                                       null_safe_key(spec.key).alias("row_key"), "reasons"))
+            rejected = marked.filter(F.size("reasons") > 0).drop("_first", "_orphan", FAILED)
+            target = f"{quarantine_path.rstrip('/')}/{spec.name}"
+            rejected.write.mode("overwrite").parquet(target)
+            marked.unpersist()
+            out.append(self.spark.read.parquet(target).select(
+                F.lit(spec.name).alias("table_name"), null_safe_key(spec.key).alias("row_key"), "reasons"))
         return reduce(lambda a, b: a.unionByName(b), out)
 
 
