@@ -182,19 +182,6 @@ def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.approx_key_cardinality(_extracts(spark, data_dir))
 
 
-def apply_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inventory readings without two count columns, supplied with their default of zero."""
-    import datetime as dt
-
-    from chainyard.operators.quality import apply_defaults as supply
-    from chainyard.schema import INVENTORY
-
-    readings = ex.extract_inventory(read_aug_feed(spark, data_dir)).drop("in_transit_qty", "safety_stock")
-    load_time = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
-    out = supply(without_order(readings), INVENTORY, load_time)
-    return out.select(*INVENTORY.column_names, "created_at", "updated_at")
-
-
 # ---------------------------------------------------------------- analytics
 
 

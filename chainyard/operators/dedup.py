@@ -76,3 +76,22 @@ def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
         .agg((F.count(F.lit(1)) - 1).alias("extra_rows"))
         .filter("extra_rows > 0")
     )
+
+
+def duplicate_rows(df: DataFrame, key: Sequence[str] | None = None, order: Sequence[str] | None = None) -> DataFrame:
+    """Every row after the first of its key, in the given order.
+
+    Without a key, whole rows are compared (order columns aside), so only
+    exact repeats count; a load without a known key drops nothing else.
+    """
+    order_cols = _order_columns(df, order)
+    if not key:
+        key = [c for c in df.columns if c not in order_cols]
+    return split_first(df, key, order_cols).filter(~F.col("_first")).drop("_first")
+
+
+def first_duplicates(df: DataFrame, key: Sequence[str] | None = None, order: Sequence[str] | None = None,
+                     rows: int = 5) -> DataFrame:
+    """The first ``rows`` duplicate rows in order, for a report (a distributed top-k)."""
+    order_cols = _order_columns(df, order)
+    return duplicate_rows(df, key, order_cols).orderBy(*order_cols).limit(rows)

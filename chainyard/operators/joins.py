@@ -1,4 +1,4 @@
-"""Joins with the reference semantics: NULL keys match, keys stay single.
+"""Joins as the extracts need them: NULL keys match, keys stay single.
 
 No side is forced to broadcast: Catalyst and adaptive execution pick the
 strategy from measured sizes, since both feeds grow with the data.

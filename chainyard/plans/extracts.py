@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainyard.functions.calendar import days_between
-from chainyard.operators.columns import conform_columns, project_existing
+from chainyard.operators.columns import backfill_column, conform_columns, project_existing
 from chainyard.operators.dedup import distinct_rows, keep_last
 from chainyard.operators.joins import left_enrich
 from chainyard.operators.sort import sort_rows
@@ -147,11 +147,7 @@ def vendor_po_extract(aug: DataFrame, pos: DataFrame) -> DataFrame:
     base = project_existing(pos, ("feed_row", "po_id", "sku_id", "vendor_id", "po_date", "po_qty",
                                   "promised_delivery_date"))
     joined = left_enrich(base, last, ["po_id"])
-    lead = days_between("po_date", "promised_delivery_date")
-    if "lead_time_days" in joined.columns:
-        joined = joined.withColumn("lead_time_days", F.coalesce(F.col("lead_time_days"), lead))
-    else:
-        joined = joined.withColumn("lead_time_days", lead)
+    joined = backfill_column(joined, "lead_time_days", days_between("po_date", "promised_delivery_date"))
     if "feed_row" not in joined.columns:
         return conform_columns(joined, VENDOR_PO_COLUMNS)
     out = conform_columns(joined, VENDOR_PO_COLUMNS + (("feed_row", "bigint"),))

@@ -99,3 +99,15 @@ def test_keep_first_does_not_depend_on_partitioning(spark):
         shuffled = ex.extract_products(feed.repartition(parts, F.rand(parts)))
         got = sorted(tuple(r) for r in keep_first(shuffled, ["sku_id"]).drop("_sub").collect())
         assert got == expected
+
+
+def test_duplicate_rows_by_key_and_whole_row(spark):
+    from chainyard.operators.dedup import duplicate_rows, first_duplicates
+
+    rows = spark.createDataFrame([("a", 1, 1, 0), ("a", 2, 2, 0), ("b", 1, 3, 0), ("a", 1, 4, 0), (None, 5, 5, 0),
+                                  (None, 6, 6, 0)], "k string, v int, _ord bigint, _sub bigint")
+    by_key = sorted(r["_ord"] for r in duplicate_rows(rows, ["k"]).collect())
+    assert by_key == [2, 4, 6]
+    whole = sorted(r["_ord"] for r in duplicate_rows(rows).collect())
+    assert whole == [4]
+    assert [r["_ord"] for r in first_duplicates(rows, ["k"], rows=2).collect()] == [2, 4]

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns the same rows as that SQL in DuckDB."""
+"""Every job that has an SQL statement of its result returns the same rows as that SQL in DuckDB."""
 
 from __future__ import annotations
 
