@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chainyard.operators.columns import null_safe_key
 from chainyard.operators.quality import FAILED, apply_defaults, explode_violations, flag_rules, staged_rows
 from chainyard.schema import TABLE_EXTRACT, TABLES, TableSpec
+from chainyard.sources.staging import stage
 from chainyard.sources.feeds import ORDER, SUB_ORDER
 
 
@@ -24,20 +25,32 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def stage_all(extracts: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Staged rows (``_first``, ``_orphan``) of every table, keyed by table name.
+def stage_all(extracts: dict[str, DataFrame], materialize: bool = True) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+    """Staged rows (``_first``, ``_orphan``) of every table, and the parents' candidate keys.
 
     Shipment orphans are judged against the po_id values the purchase-order
     load keeps, whether or not that load would pass its checks.
+
+    The second result maps each parent table (one that others refer to) to
+    the distinct keys of its candidates. Those key sets are reused by every
+    child's foreign-key and orphan checks; with ``materialize`` each is
+    computed once and written as Parquet to the shared work folder, so no
+    child derives its parent's extract from the feed again. They hold one
+    column of distinct keys, small next to the rows.
     """
     staged: dict[str, DataFrame] = {}
+    keys: dict[str, DataFrame] = {}
+    referenced = {fk.parent: fk.parent_column for t in TABLES for fk in t.foreign_keys}
     for spec in TABLES:
         extract = apply_defaults(extracts[TABLE_EXTRACT[spec.name]], spec)
-        kept_orders = None
-        if spec.orphan_filter is not None:
-            kept_orders = candidates_of(staged[spec.orphan_filter.parent])
-        staged[spec.name] = staged_rows(extract, spec, kept_orders)
-    return staged
+        kept_orders = keys.get(spec.orphan_filter.parent) if spec.orphan_filter is not None else None
+        rows = staged_rows(extract, spec, kept_orders)
+        staged[spec.name] = rows
+        if spec.name in referenced:
+            column = referenced[spec.name]
+            key_set = candidates_of(rows).select(column).where(F.col(column).isNotNull()).distinct()
+            keys[spec.name] = stage(key_set, f"keys-{spec.name}") if materialize else key_set
+    return staged, keys
 
 
 def candidates_of(staged: DataFrame) -> DataFrame:
@@ -47,9 +60,8 @@ def candidates_of(staged: DataFrame) -> DataFrame:
 def flagged_candidates(extracts: dict[str, DataFrame],
                        families=("primary_key", "foreign_key", "not_null", "check")) -> dict[str, DataFrame]:
     """Candidates of every table with ``_failed``; foreign keys judged against parent candidates."""
-    staged = stage_all(extracts)
-    cands = {name: candidates_of(df) for name, df in staged.items()}
-    return {spec.name: flag_rules(cands[spec.name], spec, cands, families) for spec in TABLES}
+    staged, keys = stage_all(extracts)
+    return {spec.name: flag_rules(candidates_of(staged[spec.name]), spec, keys, families) for spec in TABLES}
 
 
 def violations(extracts: dict[str, DataFrame], families: tuple[str, ...]) -> DataFrame:
@@ -82,11 +94,10 @@ def load_audit(extracts: dict[str, DataFrame]) -> DataFrame:
     Foreign keys are judged against the parents' loadable rows, as if their
     loads succeeded. rows_read = duplicates_dropped + orphans_dropped + rows_loadable.
     """
-    staged = stage_all(extracts)
-    cands = {name: candidates_of(df) for name, df in staged.items()}
+    staged, keys = stage_all(extracts)
     rows = []
     for spec in TABLES:
-        flagged = flag_rules(staged[spec.name], spec, cands, ("foreign_key", "not_null", "check"))
+        flagged = flag_rules(staged[spec.name], spec, keys, ("foreign_key", "not_null", "check"))
         loadable = F.col("_first") & ~F.col("_orphan")
         rows.append(flagged.agg(
             F.lit(spec.name).alias("table_name"),
@@ -142,7 +153,7 @@ def key_collisions(extracts: dict[str, DataFrame]) -> DataFrame:
 
 def shipment_orphans(extracts: dict[str, DataFrame]) -> DataFrame:
     """Kept shipment rows whose order is not a po_id the purchase-order load keeps."""
-    staged = stage_all(extracts)
+    staged, _ = stage_all(extracts)
     return staged["shipment"].filter("_orphan").select("shipment_id", "order_id", F.col(ORDER).alias("feed_row"))
 
 

@@ -7,8 +7,9 @@ table from its extract:
 2. cut date columns to dates;
 3. for shipments, drop and count rows whose order is not a stored PO;
 4. supply absent columns with their defaults and one load time;
-5. stage the result with a reliable checkpoint, so the checks and the write
-   read the same rows and the write never reads the table it replaces;
+5. stage the result as Parquet in the shared work folder, so the checks and
+   the write read the same rows and the write never reads the table it
+   replaces;
 6. check not-NULL, value, foreign-key (against the stored parents) and
    primary-key rules in one aggregate; any breach raises ``LoadRejected``
    and leaves the stored table as it was;
@@ -43,7 +44,7 @@ from chainyard.operators.quality import (
 )
 from chainyard.plans.extracts import build_extracts
 from chainyard.schema import TABLE_BY_NAME, TABLE_EXTRACT, TABLES, TableSpec, descendants_of
-from chainyard.session import checkpoint_dir
+from chainyard.sources.staging import stage
 from chainyard.sources.extract_store import read_extract, write_extract
 from chainyard.sources.feeds import ORDER_COLUMNS
 
@@ -164,8 +165,7 @@ class Warehouse:
                    if spec.orphan_filter is None or fk != spec.orphan_filter}
         kept = F.col("_first") & ~F.col("_orphan")
         flagged = flag_rules(staged, spec, parents, within=kept)
-        checkpoint_dir(self.spark)
-        return flagged.checkpoint(eager=True)
+        return stage(flagged, f"load-{spec.name}")
 
     def load(self, table: str, extract: DataFrame | None, load_time: dt.datetime | None = None) -> LoadReport:
         """Refresh one table from its extract; see the module notes for the steps."""
@@ -252,7 +252,6 @@ class Warehouse:
         Returns rows removed per table, zero included.
         """
         spec = TABLE_BY_NAME[table]
-        checkpoint_dir(self.spark)
         removed: dict[str, DataFrame] = {}
         counts: dict[str, int] = {t.name: 0 for t in TABLES}
         cond_keys = keys.select(*spec.key).distinct()
@@ -270,9 +269,9 @@ class Warehouse:
                     marks.append(current.join(gone, current[fk.column] == gone["_gone"], "left_semi"))
             if not marks:
                 continue
-            doomed = reduce(lambda a, b: a.union(b), marks).distinct().checkpoint(eager=True)
+            doomed = stage(reduce(lambda a, b: a.union(b), marks).distinct(), f"removed-{name}")
             same_key = [current[k].eqNullSafe(doomed[k]) for k in tspec.key]
-            remaining = current.join(doomed, same_key, "left_anti").checkpoint(eager=True)
+            remaining = stage(current.join(doomed, same_key, "left_anti"), f"remaining-{name}")
             counts[name] = doomed.count()
             removed[name] = doomed
             if counts[name]:
@@ -292,8 +291,6 @@ class Warehouse:
         rows are written whole under ``quarantine_path/<table>`` with their
         reasons. Returns one row per quarantined row.
         """
-        from pyspark import StorageLevel
-
         load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.create_tables()
         loaded: dict[str, DataFrame] = {}
@@ -309,15 +306,13 @@ class Warehouse:
             reasons = (F.when(~F.col("_first"), F.array(F.lit("duplicate")))
                        .when(F.col("_orphan"), F.array(F.lit("orphan")))
                        .otherwise(F.array_sort(F.array_distinct(F.col(FAILED)))))
-            # Both writes below read these rows; they are kept (and recomputed
-            # from the same inputs if an executor is lost) rather than rebuilt.
-            marked = flagged.withColumn("reasons", reasons).persist(StorageLevel.MEMORY_AND_DISK)
+            # Both writes below read these rows, so they are staged once.
+            marked = stage(flagged.withColumn("reasons", reasons), f"marked-{spec.name}")
             self.overwrite(spec.name, marked.filter(kept & (F.size("reasons") == 0)))
             loaded[spec.name] = self.read(spec.name)
             rejected = marked.filter(F.size("reasons") > 0).drop("_first", "_orphan", FAILED)
             target = f"{quarantine_path.rstrip('/')}/{spec.name}"
             rejected.write.mode("overwrite").parquet(target)
-            marked.unpersist()
             out.append(self.spark.read.parquet(target).select(
                 F.lit(spec.name).alias("table_name"), null_safe_key(spec.key).alias("row_key"), "reasons"))
         return reduce(lambda a, b: a.unionByName(b), out)
@@ -330,13 +325,12 @@ def reload_from_stored(wh: Warehouse, table: str, load_time: dt.datetime | None
     the table they come from. Every dependant table is emptied by the
     cascade, even though the same keys return.
     """
-    checkpoint_dir(wh.spark)
     before = {r["table_name"]: r["row_count"] for r in wh.row_counts().collect()}
     spec = TABLE_BY_NAME[table]
     rows = (wh.read(table).select(*spec.column_names)
             .withColumn("_ord", F.monotonically_increasing_id())
-            .withColumn("_sub", F.lit(0).cast("bigint"))
-            .checkpoint(eager=True))
+            .withColumn("_sub", F.lit(0).cast("bigint")))
+    rows = stage(rows, f"reload-{table}")
     wh.load(table, rows, load_time)
     after = {r["table_name"]: r["row_count"] for r in wh.row_counts().collect()}
     report = [(t.name, int(before.get(t.name, 0)), int(after.get(t.name, 0))) for t in TABLES]
