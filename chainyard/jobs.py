@@ -539,3 +539,8 @@ def route_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     from chainyard.sources.feeds import read_table
 
     return plan(read_aug_feed(spark, data_dir), read_table(spark, data_dir, "warehouse_list"))
+
+
+def carrier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-carrier shipments, deliveries, on-time share, mean delay and cost."""
+    return _analytics().carrier_performance(read_aug_feed(spark, data_dir))

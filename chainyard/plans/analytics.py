@@ -287,3 +287,40 @@ def heavy_skus(aug: DataFrame, top: int = 20) -> DataFrame:
     counts = aug.filter(F.col("sku_id").isNotNull()).groupBy("sku_id").agg(
         F.count(F.lit(1)).cast("double").alias("approx_rows"))
     return counts.orderBy(F.desc("approx_rows"), F.asc("sku_id")).limit(top)
+
+
+def carrier_performance(aug: DataFrame) -> DataFrame:
+    """Per carrier: shipments, deliveries, on-time share, mean delay and mean cost.
+
+    A shipment counts for the carrier of its latest row (by event time);
+    delivered shipments are those whose latest status is exactly delivered
+    or delayed with both delivery and promised dates; delay and cost means
+    cover the carrier's rows with non-negative values.
+    """
+    carriers = aug.filter(F.col("shipping_carrier").isNotNull()).groupBy("shipping_carrier").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.avg(F.when(F.col("delay_hours") >= 0, F.col("delay_hours"))).alias("mean_delay_hours"),
+        F.avg(F.when(F.col("shipping_cost") >= 0, F.col("shipping_cost"))).alias("mean_shipping_cost"),
+    )
+    latest = (
+        aug.filter(F.col("shipment_id").isNotNull()).groupBy("shipment_id")
+        .agg(F.max(_latest_struct("shipping_carrier", "status", "actual_delivery_date",
+                                  "promised_delivery_date")).alias("_l"))
+        .select("_l.shipping_carrier", "_l.status", "_l.actual_delivery_date", "_l.promised_delivery_date")
+        .filter(F.col("shipping_carrier").isNotNull())
+    )
+    outcomes = latest.groupBy("shipping_carrier").agg(
+        F.count(F.lit(1)).alias("shipments"),
+        F.count_if(F.col("status").isin("delivered", "delayed") & F.col("actual_delivery_date").isNotNull()
+                   & F.col("promised_delivery_date").isNotNull()).alias("delivered"),
+        F.count_if(F.col("status").isin("delivered", "delayed")
+                   & (F.col("actual_delivery_date") <= F.col("promised_delivery_date"))).alias("_on_time"),
+    )
+    joined = carriers.join(outcomes, "shipping_carrier", "left")
+    return joined.select(
+        "shipping_carrier", "rows",
+        F.coalesce(F.col("shipments"), F.lit(0)).cast("bigint").alias("shipments"),
+        F.coalesce(F.col("delivered"), F.lit(0)).cast("bigint").alias("delivered"),
+        (F.col("_on_time") / F.col("delivered")).alias("on_time_rate"),
+        "mean_delay_hours", "mean_shipping_cost",
+    )
