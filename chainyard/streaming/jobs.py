@@ -36,9 +36,20 @@ def _stream(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return feed_stream(spark, paths.source, paths.file_pattern, paths.max_files_per_trigger)
 
 
+# Every this many micro-batches, a changelog is compacted into a base partition.
+COMPACT_EVERY = 50
+
+
 def _run_changelog(agg: DataFrame, table: ChangelogTable, checkpoint: str) -> None:
+    every = COMPACT_EVERY
+
+    def sink(changes: DataFrame, batch_id: int) -> None:
+        table.write_batch(changes, batch_id)
+        if every and batch_id > 0 and batch_id % every == 0:
+            table.compact(batch_id)
+
     query = (agg.writeStream.outputMode("update")
-             .foreachBatch(lambda df, batch_id: table.write_batch(df, batch_id))
+             .foreachBatch(sink)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     run_to_end(query)

@@ -41,7 +41,8 @@ def _arrive(files, landing, upto):
                     os.link(os.path.join(folder, name), target)
 
 
-def test_restarts_end_with_batch_answers(spark, sf001, tmp_path):
+def test_restarts_end_with_batch_answers(spark, sf001, tmp_path, monkeypatch):
+    monkeypatch.setattr(streams, "COMPACT_EVERY", 1)  # compact after every batch, to exercise it
     files = _split_feed(spark, sf001, str(tmp_path / "parts"))
     landing = tmp_path / "landing"
     landing.mkdir()
@@ -93,3 +94,23 @@ def test_orphan_stream_appends_each_row_once(spark, sf001, tmp_path):
         .select("feed_row", "shipment_id", "order_id")
     ok, detail = same_rows(spark_rows(out), spark_rows(expected))
     assert ok, detail
+
+
+def test_changelog_compaction_keeps_state(spark, tmp_path):
+    from chainyard.streaming.feeds import ChangelogTable
+
+    table = ChangelogTable(spark, str(tmp_path / "log"), ["k"])
+    schema = "k string, v bigint"
+    table.write_batch(spark.createDataFrame([("a", 1), ("b", 1)], schema), 0)
+    table.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
+    table.compact(1)
+    assert sorted(map(tuple, table.current(schema).collect())) == [("a", 2), ("b", 1)]
+    table.write_batch(spark.createDataFrame([("b", 3), ("c", 1)], schema), 2)
+    got = sorted(map(tuple, table.current(schema).collect()))
+    assert got == [("a", 2), ("b", 3), ("c", 1)]
+    # A replayed batch overwrites its own partition only.
+    table.write_batch(spark.createDataFrame([("b", 4), ("c", 1)], schema), 2)
+    assert sorted(map(tuple, table.current(schema).collect())) == [("a", 2), ("b", 4), ("c", 1)]
+    # Replaying the compacted batch drops its base; the older batches still give the state.
+    table.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
+    assert sorted(map(tuple, table.current(schema).collect())) == [("a", 2), ("b", 4), ("c", 1)]
