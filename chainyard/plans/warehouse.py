@@ -72,22 +72,30 @@ class LoadReport:
     skipped: bool = False
 
 
-def write_all_extracts(spark: SparkSession, aug: DataFrame, pos: DataFrame, out_dir: str) -> DataFrame:
+def write_all_extracts(spark: SparkSession, aug: DataFrame, pos: DataFrame, out_dir: str,
+                       fmt: str = "parquet") -> DataFrame:
     """Write the seven extracts under ``out_dir``, one folder each, replacing old copies.
 
     Each extract's write is one job that reads only the columns it needs
     (Parquet column pruning), so together they read about one scan's worth
     of the feed without persisting it. Rows are counted while they are
     written (an observed metric), not by reading the folders back. Returns
-    one row per extract with the rows written.
+    one row per extract with the rows written. ``fmt`` is "parquet" or
+    "csv" (headered, NULL as an empty field, order columns included).
     """
     from pyspark.sql import Observation
 
+    from chainyard.sources.csv import write_csv
+
     counts = []
     for name, df in build_extracts(aug, pos).items():
         path = f"{out_dir.rstrip('/')}/{name}"
         seen = Observation(f"rows_{name}")
-        write_extract(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+        observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
+        if fmt == "csv":
+            write_csv(observed, path)
+        else:
+            write_extract(observed, path)
         counts.append((name, int(seen.get["rows"])))
     return spark.createDataFrame(counts, "extract string, rows_written bigint")
 
@@ -196,11 +204,12 @@ class Warehouse:
         self.overwrite(table, staged.filter(kept))
         return LoadReport(table, summary["rows"], summary["dups"], summary["orphans"], summary["kept"], emptied)
 
-    def build(self, extract_dir: str, recreate: bool = False,
-              load_time: dt.datetime | None = None) -> tuple[DataFrame, list[LoadReport]]:
+    def build(self, extract_dir: str, recreate: bool = False, load_time: dt.datetime | None = None,
+              fmt: str = "parquet") -> tuple[DataFrame, list[LoadReport]]:
         """Create (or drop and recreate) the tables and load all seven, parents first.
 
-        A missing extract folder is skipped with a warning. The first load that
+        Extracts are folders named after the extract, in ``fmt`` ("parquet"
+        or "csv"). A missing extract folder is skipped with a warning. The first load that
         fails stops the build and raises; tables loaded before it keep their
         new rows. Returns the row counts and one report per table.
         """
@@ -211,7 +220,8 @@ class Warehouse:
         reports = []
         for spec in TABLES:
             path = f"{extract_dir.rstrip('/')}/{TABLE_EXTRACT[spec.name]}"
-            reports.append(self.load(spec.name, read_extract(self.spark, path), load_time))
+            extract = read_extract(self.spark, path, fmt, spec.columns)
+            reports.append(self.load(spec.name, extract, load_time))
         return self.row_counts(), reports
 
     # ---------------------------------------------------------------- inspection

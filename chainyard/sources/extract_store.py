@@ -19,14 +19,45 @@ def write_extract(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def read_extract(spark: SparkSession, path: str) -> DataFrame | None:
-    """The extract at ``path``, or None when the folder does not exist."""
+def _missing(exc: AnalysisException) -> bool:
+    return "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc)
+
+
+def read_extract(spark: SparkSession, path: str, fmt: str = "parquet",
+                 columns: tuple[tuple[str, str], ...] = ()) -> DataFrame | None:
+    """The extract at ``path``, or None when it does not exist.
+
+    ``fmt`` is "parquet" or "csv". A CSV extract is read by header name:
+    the declared ``columns`` it holds get their types, order columns are
+    bigint, and any other column is kept as text (so a load can reject it).
+    Without order columns, rows are ordered as stored.
+    """
+    if fmt == "parquet":
+        try:
+            return spark.read.parquet(path)
+        except AnalysisException as exc:
+            if _missing(exc):
+                return None
+            raise
+    if fmt != "csv":
+        raise ValueError(f"unknown extract format {fmt!r}")
+    from pyspark.sql import types as T
+
+    from chainyard.sources.csv import read_csv
+    from chainyard.sources.feeds import SPARK_TYPES, with_stored_order
+
     try:
-        return spark.read.parquet(path)
+        header = spark.read.option("header", "true").option("inferSchema", "false").csv(path).columns
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
+        if _missing(exc):
             return None
         raise
+    declared = dict(columns) | {c: "bigint" for c in ORDER_COLUMNS}
+    schema = T.StructType([T.StructField(c, SPARK_TYPES[declared.get(c, "string")], True) for c in header])
+    rows = read_csv(spark, path, schema)
+    if all(c in header for c in ORDER_COLUMNS):
+        return rows
+    return with_stored_order(rows, row_index=False)
 
 
 def without_order(df: DataFrame) -> DataFrame:

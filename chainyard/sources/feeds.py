@@ -76,15 +76,23 @@ def column_check(spark: SparkSession, feeds: dict[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
-def with_stored_order(df: DataFrame) -> DataFrame:
-    """Add ``_ord`` (rank of the file by path) and ``_sub`` (row position in it).
-
-    For Parquet sources, whose files keep their row order. The file ranking
-    runs over the distinct file paths only, a list as long as the number of
-    files.
+def with_stored_order(df: DataFrame, row_index: bool = True) -> DataFrame:
+    """Add ``_ord`` and ``_sub``, which order rows as they are stored: files by path, rows by position.
+
+    With ``row_index`` (Parquet), ``_ord`` ranks the file and ``_sub`` is the
+    row's index in it. Otherwise (CSV and other text files, which have no
+    row index) ``_ord`` ranks the (file, block) a row was read from and
+    ``_sub`` is a monotonically increasing id, which grows with the
+    position inside a block. Only the distinct files or blocks are ranked,
+    a list as long as the number of files or blocks.
     """
-    tagged = df.select("*", F.col("_metadata.file_path").alias("_file"),
-                       F.col("_metadata.row_index").alias(SUB_ORDER))
-    files = tagged.select("_file").distinct()
-    ranked = files.withColumn(ORDER, F.row_number().over(Window.orderBy("_file")).cast("bigint"))
-    return tagged.join(ranked, "_file").drop("_file")
+    if row_index:
+        tagged = df.select("*", F.col("_metadata.file_path").alias("_file"), F.lit(0).cast("bigint").alias("_block"),
+                           F.col("_metadata.row_index").alias(SUB_ORDER))
+    else:
+        tagged = df.select("*", F.col("_metadata.file_path").alias("_file"),
+                           F.col("_metadata.file_block_start").alias("_block"),
+                           F.monotonically_increasing_id().alias(SUB_ORDER))
+    parts = tagged.select("_file", "_block").distinct()
+    ranked = parts.withColumn(ORDER, F.row_number().over(Window.orderBy("_file", "_block")).cast("bigint"))
+    return tagged.join(ranked, ["_file", "_block"]).drop("_file", "_block")

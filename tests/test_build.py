@@ -67,3 +67,30 @@ def test_shipped_lists_load_in_stored_order(spark, tmp_path):
     wh.recreate()
     wh.load("product", ordered, LOAD_TIME)
     assert sorted((r["sku_id"], r["product_type"]) for r in wh.read("product").collect()) == [("S1", "a"), ("S2", "b")]
+
+
+def test_csv_extracts_build_the_same_tables(spark, tmp_path):
+    feed, orders = _clean_feeds(spark)
+    tables = {}
+    for fmt in ("parquet", "csv"):
+        folder = str(tmp_path / f"extracts-{fmt}")
+        write_all_extracts(spark, feed, orders, folder, fmt=fmt)
+        wh = Warehouse(spark, database=f"c_{uuid.uuid4().hex[:8]}", location=str(tmp_path / f"db-{fmt}"))
+        wh.build(folder, load_time=LOAD_TIME, fmt=fmt)
+        tables[fmt] = {t: sorted(map(tuple, wh.read(t).collect())) for t in wh.table_names()}
+    assert tables["csv"] == tables["parquet"]
+
+
+def test_csv_without_order_columns_keeps_file_order(spark, tmp_path):
+    folder = tmp_path / "products"
+    folder.mkdir()
+    # A made-up extract as a spreadsheet tool would write it: no order columns.
+    (folder / "products_data.csv").write_text("sku_id,product_type\nS2,b\nS1,a\nS2,z\nS1,NA\n", encoding="utf-8")
+    wh = Warehouse(spark, database=f"o_{uuid.uuid4().hex[:8]}", location=str(tmp_path / "db"))
+    wh.create_tables()
+    from chainyard.sources.extract_store import read_extract
+    from chainyard.schema import PRODUCT
+
+    report = wh.load("product", read_extract(spark, str(folder), "csv", PRODUCT.columns), LOAD_TIME)
+    assert sorted((r["sku_id"], r["product_type"]) for r in wh.read("product").collect()) == [("S1", "a"), ("S2", "b")]
+    assert report.duplicates_dropped == 2
