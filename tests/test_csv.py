@@ -26,3 +26,26 @@ def test_reading_hand_written_csv(spark, tmp_path):
     back = read_csv(spark, str(folder), spark.createDataFrame([], "name string, qty bigint").schema)
     assert sorted(map(tuple, back.collect()), key=str) == sorted([(None, 5), ('a"b', None), (None, 7)], key=str)
     assert os.path.exists(folder / "part.csv")
+
+
+def test_stored_order_does_not_depend_on_split_size(spark, tmp_path):
+    from chainyard.operators.dedup import keep_first
+    from chainyard.sources.feeds import with_stored_order
+
+    folder = tmp_path / "many"
+    folder.mkdir()
+    # Made-up rows: keys repeat so that the first row of each key depends on file order.
+    lines = ["k,v"] + [f"K{i % 7},{i}" for i in range(400)]
+    (folder / "a.csv").write_text("\n".join(lines[:201]) + "\n", encoding="utf-8")
+    (folder / "b.csv").write_text("\n".join(["k,v"] + lines[201:]) + "\n", encoding="utf-8")
+    schema = spark.createDataFrame([], "k string, v bigint").schema
+    expected = {f"K{i}": i for i in range(7)}
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size in ("128MB", "256"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows = with_stored_order(read_csv(spark, str(folder), schema, multiline=False), row_index=False)
+            got = {r["k"]: r["v"] for r in keep_first(rows, ["k"]).collect()}
+            assert got == expected
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
