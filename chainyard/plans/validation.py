@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from chainyard.operators.columns import null_safe_key
 from chainyard.operators.quality import FAILED, apply_defaults, explode_violations, flag_rules, staged_rows
 from chainyard.schema import TABLE_EXTRACT, TABLES, TableSpec
+from chainyard.session import run_together
 from chainyard.sources.staging import stage
 from chainyard.sources.feeds import ORDER, SUB_ORDER
 
@@ -41,15 +42,28 @@ def stage_all(extracts: dict[str, DataFrame], materialize: bool = True) -> tuple
     staged: dict[str, DataFrame] = {}
     keys: dict[str, DataFrame] = {}
     referenced = {fk.parent: fk.parent_column for t in TABLES for fk in t.foreign_keys}
+
+    def key_set(name: str) -> DataFrame:
+        column = referenced[name]
+        return candidates_of(staged[name]).select(column).where(F.col(column).isNotNull()).distinct()
+
+    # Parents' key sets do not depend on each other: stage them together.
     for spec in TABLES:
+        if spec.name in referenced:
+            extract = apply_defaults(extracts[TABLE_EXTRACT[spec.name]], spec)
+            staged[spec.name] = staged_rows(extract, spec, None)
+    parents = [name for name in referenced]
+    if materialize:
+        written = run_together([lambda n=n: stage(key_set(n), f"keys-{n}") for n in parents])
+        keys = dict(zip(parents, written))
+    else:
+        keys = {n: key_set(n) for n in parents}
+    for spec in TABLES:
+        if spec.name in staged:
+            continue
         extract = apply_defaults(extracts[TABLE_EXTRACT[spec.name]], spec)
         kept_orders = keys.get(spec.orphan_filter.parent) if spec.orphan_filter is not None else None
-        rows = staged_rows(extract, spec, kept_orders)
-        staged[spec.name] = rows
-        if spec.name in referenced:
-            column = referenced[spec.name]
-            key_set = candidates_of(rows).select(column).where(F.col(column).isNotNull()).distinct()
-            keys[spec.name] = stage(key_set, f"keys-{spec.name}") if materialize else key_set
+        staged[spec.name] = staged_rows(extract, spec, kept_orders)
     return staged, keys
 
 

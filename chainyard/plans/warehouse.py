@@ -44,6 +44,7 @@ from chainyard.operators.quality import (
 )
 from chainyard.plans.extracts import build_extracts
 from chainyard.schema import TABLE_BY_NAME, TABLE_EXTRACT, TABLES, TableSpec, descendants_of
+from chainyard.session import run_together
 from chainyard.sources.staging import stage
 from chainyard.sources.extract_store import read_extract, write_extract
 from chainyard.sources.feeds import ORDER_COLUMNS
@@ -87,8 +88,7 @@ def write_all_extracts(spark: SparkSession, aug: DataFrame, pos: DataFrame, out_
 
     from chainyard.sources.csv import write_csv
 
-    counts = []
-    for name, df in build_extracts(aug, pos).items():
+    def write_one(name: str, df: DataFrame) -> tuple[str, int]:
         path = f"{out_dir.rstrip('/')}/{name}"
         seen = Observation(f"rows_{name}")
         observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
@@ -96,7 +96,10 @@ def write_all_extracts(spark: SparkSession, aug: DataFrame, pos: DataFrame, out_
             write_csv(observed, path)
         else:
             write_extract(observed, path)
-        counts.append((name, int(seen.get["rows"])))
+        return name, int(seen.get["rows"])
+
+    # The seven writes are independent jobs; they run together.
+    counts = run_together([lambda n=n, d=d: write_one(n, d) for n, d in build_extracts(aug, pos).items()])
     return spark.createDataFrame(counts, "extract string, rows_written bigint")
 
 
@@ -304,8 +307,8 @@ class Warehouse:
         load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.create_tables()
         loaded: dict[str, DataFrame] = {}
-        out = []
-        for spec in TABLES:
+
+        def load_one(spec: TableSpec) -> DataFrame:
             extract = apply_defaults(extracts[TABLE_EXTRACT[spec.name]], spec, load_time)
             orders = loaded.get(spec.orphan_filter.parent) if spec.orphan_filter is not None else None
             staged = staged_rows(extract, spec, orders)
@@ -318,13 +321,22 @@ class Warehouse:
                        .otherwise(F.array_sort(F.array_distinct(F.col(FAILED)))))
             # Both writes below read these rows, so they are staged once.
             marked = stage(flagged.withColumn("reasons", reasons), f"marked-{spec.name}")
-            self.overwrite(spec.name, marked.filter(kept & (F.size("reasons") == 0)))
-            loaded[spec.name] = self.read(spec.name)
             rejected = marked.filter(F.size("reasons") > 0).drop("_first", "_orphan", FAILED)
             target = f"{quarantine_path.rstrip('/')}/{spec.name}"
-            rejected.write.mode("overwrite").parquet(target)
-            out.append(self.spark.read.parquet(target).select(
-                F.lit(spec.name).alias("table_name"), null_safe_key(spec.key).alias("row_key"), "reasons"))
+            run_together([lambda: self.overwrite(spec.name, marked.filter(kept & (F.size("reasons") == 0))),
+                          lambda: rejected.write.mode("overwrite").parquet(target)])
+            return self.spark.read.parquet(target).select(
+                F.lit(spec.name).alias("table_name"), null_safe_key(spec.key).alias("row_key"), "reasons")
+
+        # Tables whose parents are all loaded go together, level by level.
+        out = []
+        pending = list(TABLES)
+        while pending:
+            ready = [t for t in pending if all(fk.parent in loaded for fk in t.foreign_keys)]
+            out += run_together([lambda t=t: load_one(t) for t in ready])
+            for t in ready:
+                loaded[t.name] = self.read(t.name)
+            pending = [t for t in pending if t not in ready]
         return reduce(lambda a, b: a.unionByName(b), out)
 
 

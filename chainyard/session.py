@@ -66,3 +66,19 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     if not root:
         root = checkpoint_dir(spark).rstrip("/") + "/chainyard-work"
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def run_together(tasks, workers: int = 8) -> list:
+    """Run independent Spark actions from driver threads, so their jobs share the cluster.
+
+    Each task is a function of no arguments that triggers its own job(s);
+    results come back in task order, and the first failure is raised.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]
