@@ -165,7 +165,7 @@ class Warehouse:
     # ---------------------------------------------------------------- loads
 
     def stage(self, spec: TableSpec, extract: DataFrame, load_time: dt.datetime) -> DataFrame:
-        """All extract rows marked for a load, with rule flags, checkpointed."""
+        """All extract rows marked for a load, with rule flags, staged as Parquet."""
         odd = unknown_columns(extract, spec, ORDER_COLUMNS)
         if odd:
             raise LoadRejected(spec.name, {f"unknown_column:{c}": 1 for c in odd})
@@ -187,14 +187,14 @@ class Warehouse:
         load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         staged = self.stage(spec, extract, load_time)
         kept = F.col("_first") & ~F.col("_orphan")
-        summary = staged.agg(
+        counts = staged.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(~F.col("_first")).alias("dups"),
             F.count_if(F.col("_orphan")).alias("orphans"),
             F.count_if(kept).alias("kept"),
-        ).first()
-        breaches = (staged.filter(kept).select(F.explode(FAILED).alias("rule"))
-                    .groupBy("rule").count().collect())
+        )
+        by_rule = staged.filter(kept).select(F.explode(FAILED).alias("rule")).groupBy("rule").count()
+        summary, breaches = run_together([lambda: counts.first(), by_rule.collect])
         if breaches:
             raise LoadRejected(table, {r["rule"]: r["count"] for r in breaches})
         if summary["dups"]:
@@ -261,7 +261,7 @@ class Warehouse:
 
         ``keys`` holds the parent's key columns. Each affected table's removed
         keys are computed from the rows removed from its parents; remaining
-        rows are staged by checkpoint before the table is overwritten.
+        rows are staged as Parquet before the table is overwritten.
         Returns rows removed per table, zero included.
         """
         spec = TABLE_BY_NAME[table]
@@ -343,7 +343,7 @@ class Warehouse:
 def reload_from_stored(wh: Warehouse, table: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Reload ``table`` from the rows it holds and report rows per table before and after.
 
-    The stored rows are staged by checkpoint first, since the load replaces
+    The stored rows are staged as Parquet first, since the load replaces
     the table they come from. Every dependant table is emptied by the
     cascade, even though the same keys return.
     """
