@@ -140,7 +140,7 @@ def predict_delays(aug: DataFrame, cutoff: dt.datetime = DELAY_CUTOFF, seed: int
     pipeline = Pipeline(stages=[
         StringIndexer(inputCol="f_carrier", outputCol="f_carrier_index", handleInvalid="keep"),
         VectorAssembler(inputCols=DELAY_FEATURES, outputCol="features"),
-        GBTRegressor(featuresCol="features", labelCol="delay_hours", lossType="absolute", maxIter=60,
+        GBTRegressor(featuresCol="features", labelCol="delay_hours", lossType="absolute", maxIter=40,
                      maxDepth=5, stepSize=0.2, seed=seed, maxBins=64),
     ])
     fitted = pipeline.fit(frame.filter(~F.col("_test")))
