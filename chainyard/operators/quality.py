@@ -64,18 +64,26 @@ def parent_keys(df: DataFrame, column: str) -> DataFrame:
     return df.select(F.col(column).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
 
 
+def key_may_repeat(spec: TableSpec) -> bool:
+    """After keep-first, can two kept rows share a key? Only if date coercion changed a key column."""
+    return any(k in spec.date_columns for k in spec.key)
+
+
 def flag_rules(df: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame] | None = None,
                families: tuple[str, ...] = ("primary_key", "foreign_key", "not_null", "check"),
-               within: Column | None = None) -> DataFrame:
+               within: Column | None = None, first_per_key: bool = False) -> DataFrame:
     """Add ``_failed``: the names of the rules each row breaks; NULL operands pass.
 
     ``parents`` maps a parent table name to a frame holding its rows; a
     foreign key without an entry is not checked. ``within`` restricts the
     primary-key count to the rows it selects (for instance the kept rows).
+    With ``first_per_key`` the rows were reduced to the first of each key
+    before dates were cut, so keys can repeat only where a key column is a
+    cut date; the primary-key count (a shuffle) is skipped elsewhere.
     """
     flags: list[Column] = []
     out = df
-    if "primary_key" in families:
+    if "primary_key" in families and (not first_per_key or key_may_repeat(spec)):
         scope = F.lit(True) if within is None else within
         # Rows outside the scope get a partition of their own (their order
         # value), so only kept rows, unique per key, share a window partition.

@@ -75,7 +75,8 @@ def flagged_candidates(extracts: dict[str, DataFrame],
                        families=("primary_key", "foreign_key", "not_null", "check")) -> dict[str, DataFrame]:
     """Candidates of every table with ``_failed``; foreign keys judged against parent candidates."""
     staged, keys = stage_all(extracts)
-    return {spec.name: flag_rules(candidates_of(staged[spec.name]), spec, keys, families) for spec in TABLES}
+    return {spec.name: flag_rules(candidates_of(staged[spec.name]), spec, keys, families, first_per_key=True)
+            for spec in TABLES}
 
 
 def violations(extracts: dict[str, DataFrame], families: tuple[str, ...]) -> DataFrame:

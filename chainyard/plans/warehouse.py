@@ -175,7 +175,7 @@ class Warehouse:
         parents = {fk.parent: self.read(fk.parent) for fk in spec.foreign_keys
                    if spec.orphan_filter is None or fk != spec.orphan_filter}
         kept = F.col("_first") & ~F.col("_orphan")
-        flagged = flag_rules(staged, spec, parents, within=kept)
+        flagged = flag_rules(staged, spec, parents, within=kept, first_per_key=True)
         return stage(flagged, f"load-{spec.name}")
 
     def load(self, table: str, extract: DataFrame | None, load_time: dt.datetime | None = None) -> LoadReport:

@@ -184,3 +184,15 @@ def test_preview_in_key_order_nulls_last(spark, wh):
                                [(None, "z"), ("S2", "a"), ("S10", "b")]), LOAD_TIME)
     rows = [(r["row_no"], r["row_key"]) for r in wh.preview().filter("table_name = 'product'").orderBy("row_no").collect()]
     assert rows == [(1, "S10"), (2, "S2"), (3, "")]
+
+
+def test_keys_that_collide_after_date_cut_are_rejected(spark, wh):
+    wh.load("product", products(spark, "S1"), LOAD_TIME)
+    # Two readings of one SKU at different times of the same day: both are first of their
+    # (timestamp, sku) key, and become one key once the date is cut.
+    dem = "date timestamp_ntz, sku_id string, price double, discount_percent double, competitor_price double, " \
+          "web_traffic bigint, units_sold bigint"
+    rows = [(ts("2024-01-01 08:00:00"), "S1", 1.0, 0.0, 1.0, 1, 1), (ts("2024-01-01 09:00:00"), "S1", 1.0, 0.0, 1.0, 1, 2)]
+    with pytest.raises(LoadRejected) as err:
+        wh.load("demand", extract(spark, dem, rows), LOAD_TIME)
+    assert err.value.breaches == {"primary_key": 2}
