@@ -7,7 +7,7 @@ from storage: files by path, rows by position within a file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -79,20 +79,18 @@ def column_check(spark: SparkSession, feeds: dict[str, DataFrame]) -> DataFrame:
 def with_stored_order(df: DataFrame, row_index: bool = True) -> DataFrame:
     """Add ``_ord`` and ``_sub``, which order rows as they are stored: files by path, rows by position.
 
-    With ``row_index`` (Parquet), ``_ord`` ranks the file and ``_sub`` is the
-    row's index in it. Otherwise (CSV and other text files, which have no
-    row index) ``_ord`` ranks the (file, block) a row was read from and
-    ``_sub`` is a monotonically increasing id, which grows with the
-    position inside a block. Only the distinct files or blocks are ranked,
-    a list as long as the number of files or blocks.
+    ``_ord`` is the (file path, block start) a row was read from, a struct
+    that compares field by field. With ``row_index`` (Parquet) ``_sub`` is
+    the row's index in its file; otherwise (CSV and other text files, which
+    have no row index) it is a monotonically increasing id, which grows with
+    the position inside a block. Both are plain column expressions: no
+    shuffle, window or join.
     """
     if row_index:
-        tagged = df.select("*", F.col("_metadata.file_path").alias("_file"), F.lit(0).cast("bigint").alias("_block"),
-                           F.col("_metadata.row_index").alias(SUB_ORDER))
+        block = F.lit(0).cast("bigint")
+        position = F.col("_metadata.row_index")
     else:
-        tagged = df.select("*", F.col("_metadata.file_path").alias("_file"),
-                           F.col("_metadata.file_block_start").alias("_block"),
-                           F.monotonically_increasing_id().alias(SUB_ORDER))
-    parts = tagged.select("_file", "_block").distinct()
-    ranked = parts.withColumn(ORDER, F.row_number().over(Window.orderBy("_file", "_block")).cast("bigint"))
-    return tagged.join(ranked, ["_file", "_block"]).drop("_file", "_block")
+        block = F.col("_metadata.file_block_start")
+        position = F.monotonically_increasing_id()
+    return df.select("*", F.struct(F.col("_metadata.file_path").alias("file"), block.alias("block")).alias(ORDER),
+                     position.alias(SUB_ORDER))
