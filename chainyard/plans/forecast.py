@@ -149,7 +149,11 @@ def predict_delays(aug: DataFrame, cutoff: dt.datetime = DELAY_CUTOFF, seed: int
 
 
 def delay_baseline_error(aug: DataFrame, predictions: DataFrame, cutoff: dt.datetime = DELAY_CUTOFF) -> DataFrame:
-    """Mean absolute error of the predictions and of the per-carrier training median."""
+    """Mean absolute error of the predictions and of the per-carrier training median.
+
+    For evaluation: the baseline is defined by the exact median, which keeps
+    each carrier's distinct delay values in one aggregation buffer.
+    """
     frame = delay_frame(aug, cutoff)
     train = frame.filter(~F.col("_test"))
     medians = train.groupBy("shipping_carrier").agg(F.median("delay_hours").alias("_carrier_median"))

@@ -30,7 +30,7 @@ def replenishment_policy(aug: DataFrame, pos: DataFrame, service_z: float = 1.65
       feed has demand per SKU only).
     - Lead time per SKU: median promised lead time of its purchase orders,
       else the median vendor lead time on its feed rows, else the overall
-      median.
+      median (medians from a quantile sketch).
     - Current stock: each pair's latest inventory reading by event time.
     - safety = z * sigma * sqrt(lead); reorder point = rate * lead + safety;
       order up to reorder point + rate * review_days when the stock
@@ -47,10 +47,12 @@ def replenishment_policy(aug: DataFrame, pos: DataFrame, service_z: float = 1.65
 
     promised = pos.filter(F.col("sku_id").isNotNull()).select(
         "sku_id", F.datediff("promised_delivery_date", "po_date").alias("_lead")).filter("_lead >= 0")
-    po_lead = promised.groupBy("sku_id").agg(F.median("_lead").alias("_po_lead"))
+    # Medians come from a fixed-size quantile sketch, combined map-side, so a SKU
+    # with a large share of the rows never holds all its values in one task.
+    po_lead = promised.groupBy("sku_id").agg(F.percentile_approx("_lead", 0.5, 10_000).alias("_po_lead"))
     vendor_lead = (aug.filter(F.col("sku_id").isNotNull() & (F.col("lead_time_days") >= 0))
-                   .groupBy("sku_id").agg(F.median("lead_time_days").alias("_vendor_lead")))
-    overall_lead = promised.agg(F.median("_lead")).first()[0] or 0.0
+                   .groupBy("sku_id").agg(F.percentile_approx("lead_time_days", 0.5, 10_000).alias("_vendor_lead")))
+    overall_lead = promised.agg(F.percentile_approx("_lead", 0.5, 10_000)).first()[0] or 0.0
 
     latest = (aug.filter(F.col("warehouse_id").isNotNull() & F.col("sku_id").isNotNull()
                          & F.col("stock_available").isNotNull())
@@ -149,7 +151,7 @@ def vendor_risk_alerts(aug: DataFrame, pos: DataFrame, min_on_time: float = 0.5,
     else:
         rise = None
     stated = (vendors.filter(F.col("lead_time_days") >= 0).groupBy("vendor_id")
-              .agg(F.median("lead_time_days").alias("_stated")))
+              .agg(F.percentile_approx("lead_time_days", 0.5, 10_000).alias("_stated")))
     promises = (pos.filter(F.col("vendor_id").isNotNull()).join(stated, "vendor_id")
                 .withColumn("_late", F.datediff("promised_delivery_date", "po_date") > F.col("_stated"))
                 .filter(F.col("_late").isNotNull())
