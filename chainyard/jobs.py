@@ -4,7 +4,8 @@ The folder holds ``aug_feed``, ``po_feed``, ``product_list`` and
 ``warehouse_list`` as Parquet. Jobs that write (extract folders, warehouse
 tables, stream outputs) place their outputs in a fresh folder under the
 session's work root (see ``chainyard.session.work_dir``) and return a
-DataFrame describing the result; nothing is collected on the driver.
+DataFrame describing the result. Only small values (counts, bounds, the
+latest date) are read on the Spark driver; rows stay distributed.
 """
 
 from __future__ import annotations
