@@ -39,3 +39,19 @@ def test_haversine_symmetric_and_zero(spark):
     one = spark.createDataFrame([(0.0, 0.0, 1.0, 0.0)], "a double, b double, c double, e double")
     got = one.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("e"))).first()[0]
     assert abs(got - 111.19492664455873) < 1e-6
+
+
+def test_feed_column_check_reports_missing_and_wrong_types(spark):
+    from chainyard.sources.feeds import column_check
+
+    # A made-up PO feed: po_qty stored as text, promised_delivery_date absent, one extra column.
+    pos = spark.createDataFrame([(1, "PO1", "S", "V", d("2024-01-01"), "5", "x")],
+                                "feed_row bigint, po_id string, sku_id string, vendor_id string, po_date date, "
+                                "po_qty string, note string")
+    rows = {(r["feed"], r["column_name"]): (r["actual_type"], r["status"])
+            for r in column_check(spark, {"po_feed": pos}).collect()}
+    assert rows[("po_feed", "po_qty")] == ("string", "wrong_type")
+    assert rows[("po_feed", "promised_delivery_date")] == (None, "missing")
+    assert rows[("po_feed", "po_id")] == ("string", "ok")
+    assert ("po_feed", "note") not in rows
+    assert all(status == "missing" for (feed, _), (_, status) in rows.items() if feed == "aug_feed")
