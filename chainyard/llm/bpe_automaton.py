@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,12 @@ from chainyard.llm.texts import PieceEncoder, split_at_spaces, text_slices, toke
 from chainyard.sources.feeds import read_table
 
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: printable ones stand for themselves."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    return {b: chr(b) for b in plain} | {b: chr(256 + n) for n, b in enumerate(sorted(set(range(256)) - set(plain)))}
+
+
 class BpeAutomaton:
     """Automaton of a ``tokenizers`` BPE file whose model has no unknown token, dropout or byte fallback."""
 
@@ -49,8 +56,13 @@ class BpeAutomaton:
         self.added = {a["content"]: a["id"] for a in spec["added_tokens"]}
         self.special = re.compile("(" + "|".join(special) + ")") if special else None
         library = Tokenizer.from_file(path)
-        self.normalize = library.normalizer.normalize_str if library.normalizer else str
-        self.pre_tokenize = library.pre_tokenizer.pre_tokenize_str
+        split, letters = spec["pre_tokenizer"]["pretokenizers"]
+        if not (split["behavior"] == "Removed" and split["invert"] and letters["type"] == "ByteLevel"
+                and spec["normalizer"]["normalizers"][-1]["type"] == "Lowercase"):
+            raise ValueError("this vocabulary file splits words in a way that is not supported")
+        self.normalize = library.normalizer.normalize_str
+        self.words_of = regex.compile(split["pattern"]["Regex"]).findall
+        self.letter_of = _byte_letters()
         self._compile(model["vocab"], [m.split(" ") if isinstance(m, str) else m for m in model["merges"]])
 
     def _compile(self, vocab: dict[str, int], merges: list[list[str]]) -> None:
@@ -139,12 +151,13 @@ class BpeAutomaton:
             if part in self.added:
                 ids.append(self.added[part])
             elif part:
-                for word, _ in self.pre_tokenize(self.normalize(part)):
+                for word in self.words_of(part.lower() if part.isascii() else self.normalize(part)):
                     known = self.words.get(word)
                     if known is None:
                         if len(self.words) >= self.MOST_WORDS:
                             self.words.clear()
-                        known = self.words[word] = self.encode_word(word)
+                        letters = word.encode().decode("latin-1").translate(self.letter_of)
+                        known = self.words[word] = self.encode_word(letters)
                     ids += known
         return ids
 

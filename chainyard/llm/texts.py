@@ -67,9 +67,13 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 _SPACE_BEFORE_WORD = re.compile(r" (?=\S)")
 
 
+#: Separators that Python counts as white space and Unicode's property does not.
+_PYTHON_ONLY_SPACE = re.compile("[\x1c-\x1f]")
+
+
 def split_at_spaces(text: str) -> list[str]:
-    """Pieces between single spaces, for tokenizers that drop white space."""
-    return text.split(" ")
+    """Pieces between white space, for tokenizers that drop white space."""
+    return text.split(" ") if _PYTHON_ONLY_SPACE.search(text) else text.split()
 
 
 def split_before_words(text: str) -> list[str]:
