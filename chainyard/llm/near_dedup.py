@@ -9,8 +9,8 @@ Jaccard similarity of their weighted shingles.
 
 Documents that agree in a band of registers are candidates. Candidates are
 verified on their whole sets of shingles. To keep a large group of copies from
-becoming all its pairs, each band bucket is first compared with one member;
-what is then not yet connected is compared with the rest of its bucket.
+becoming all its pairs, a bucket's documents are compared with one of them at a
+time; the few that stay unconnected are then matched by their rarest shingles.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainyard.llm.components import components
@@ -36,6 +36,8 @@ SIMILARITY = 0.8
 REGISTERS = 128
 #: 21 bands of 6: a pair at similarity 0.8 is missed once in 600, one at 0.9 once in ten million.
 BAND = 6
+#: How often a bucket is compared with one of its documents before the rest is compared in full.
+PIVOT_TURNS = 2
 
 _U = np.uint64
 
@@ -161,17 +163,14 @@ def shingle_sets(rows: DataFrame, wanted: np.ndarray) -> DataFrame:
     return rows.mapInArrow(sets, "id bigint, shingles binary").dropDuplicates(["id"])
 
 
-def similar_pairs(pairs: DataFrame, rows: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+def similar_pairs(pairs: DataFrame, sets: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Those of the (a, b) whose sets of shingles have at least this Jaccard similarity."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
-    sets = stage(shingle_sets(rows, bit_map(ids, "id")), "shingles")
-
     @F.pandas_udf("boolean")
     def similar(left: pd.Series, right: pd.Series) -> pd.Series:
         out = []
         for x, y in zip(left, right):
             low, high = sorted((len(x), len(y)))
-            if low < similarity * high:
+            if low < similarity * high - 1e-6:
                 out.append(False)
                 continue
             both = np.sort(np.concatenate([np.frombuffer(x, "<u4"), np.frombuffer(y, "<u4")]), kind="stable")
@@ -184,6 +183,73 @@ def similar_pairs(pairs: DataFrame, rows: DataFrame, similarity: float = SIMILAR
             .where(similar("of_a", "of_b")).select("a", "b"))
 
 
+def rare_first_pairs(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) in different parts that may be similar, at least one of them ``outside``.
+
+    ``members`` holds ``node, part, outside``. With shingles in one order for
+    all, two sets can only be similar if they share one of their first
+    (1 - similarity) * size + 1. The order puts the rarest first, so a document
+    whose own changes fill that beginning meets nobody, however large the group
+    that it resembles.
+    """
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                packed = [np.frombuffer(x, "<u4").astype(np.int64) for x in part.column("shingles").to_pylist()]
+                sizes = [len(x) for x in packed]
+                repeat = lambda c: pa.array(np.repeat(part.column(c).to_numpy(zero_copy_only=False), sizes))
+                yield pa.RecordBatch.from_arrays(
+                    [repeat("node"), repeat("part"), repeat("outside"), pa.array(np.repeat(sizes, sizes).astype(np.int64)),
+                     pa.array(np.concatenate([np.zeros(0, np.int64), *packed]))], names=["node", "part", "outside", "size", "shingle"])
+
+    rows = stage(members.join(sets, members["node"] == sets["id"]).select("node", "part", "outside", "shingles").mapInArrow(
+        unpack, "node bigint, part bigint, outside boolean, size bigint, shingle bigint"), "members")
+    counts = rows.groupBy(F.col("shingle").alias("_shingle")).agg(F.count(F.lit(1)).alias("documents")).where("documents > 1")
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.coalesce("documents", F.lit(1)), "shingle"))
+    begin = (rows.join(counts, F.struct("shingle") == F.struct("_shingle"), "left").withColumn("place", place)
+             .where((F.col("place") <= F.floor((1 - similarity) * F.col("size") + 1e-9) + 1) & (F.col("documents") > 1)))
+    begin = stage(begin.select("node", "part", "outside", "shingle", "size", "place"), "beginnings")
+    apart = begin.where("outside").select("shingle", F.col("node").alias("x"), F.col("part").alias("of_x"),
+                                          F.col("size").alias("size_x"), F.col("place").alias("place_x"))
+    # From the first shared shingle on, at most the shorter rest can be shared too.
+    shared = 1 + F.least(F.col("size") - F.col("place"), F.col("size_x") - F.col("place_x"))
+    needed = similarity / (1 + similarity) * (F.col("size") + F.col("size_x"))
+    return (apart.join(begin, "shingle").where((F.col("part") != F.col("of_x")) & (shared >= needed - 1e-6))
+            .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct())
+
+
+def _connect(bands: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Components of the similar pairs among documents that share a band: ``node, component``.
+
+    In each turn the documents outside their bucket's largest component are
+    compared with one document inside it, which connects most. After the last
+    turn the rest is compared with all that ``rare_first_pairs`` finds.
+    """
+    found = links = None
+    for turn in range(PIVOT_TURNS + 1):
+        placed = bands.withColumn("part", F.col("node")) if found is None else bands.join(found, "node", "left").select(
+            "band", "node", F.coalesce("component", "node").alias("part"))
+        placed = stage(placed, "placed")
+        parts = placed.groupBy("band", "part").agg(
+            F.count(F.lit(1)).alias("n"), F.min_by("node", F.xxhash64("node", F.lit(turn))).alias("pivot"))
+        mixed = (parts.groupBy("band").agg(F.max(F.struct("n", "part", "pivot")).alias("top"), F.sum("n").alias("size"))
+                 .where("size > top.n").select("band", F.col("top.part").alias("largest"), F.col("top.pivot").alias("pivot")))
+        left = stage(placed.join(mixed, "band"), "mixed")  # buckets whose documents are not all connected
+        if left.isEmpty():
+            break
+        if turn < PIVOT_TURNS:
+            pairs = left.where("part <> largest").select(
+                F.least("pivot", "node").alias("a"), F.greatest("pivot", "node").alias("b")).distinct()
+        else:
+            members = left.groupBy("node", "part").agg(F.max(F.col("part") != F.col("largest")).alias("outside"))
+            pairs = rare_first_pairs(members, sets, similarity)
+        similar = stage(similar_pairs(pairs, sets, similarity), "links")
+        links = similar if links is None else links.unionByName(similar)
+        found = components(links)
+    return bands.select("node", F.col("node").alias("component")).limit(0) if found is None else found
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                     similarity: float = SIMILARITY) -> DataFrame:
     """Class of every document: ``key, class_id, kept``.
@@ -199,24 +265,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     bands = stage(equal.select("node", F.explode("bands").alias("band"))
                   .join(signed.select(F.explode("bands").alias("band")).groupBy("band").agg(F.count(F.lit(1)).alias("n"))
                         .where("n > 1").select("band"), "band", "left_semi"), "bands")
-    first = bands.groupBy("band").agg(F.min("node").alias("a"))
-    tested = stage(bands.join(first.withColumnRenamed("band", "_band"), F.struct("band") == F.struct("_band"))
-                   .where("a <> node").select("a", F.col("node").alias("b")).distinct(), "pairs")
-    links = stage(similar_pairs(tested, rows, similarity), "links")
-    found = components(links)
-
-    # Pairs that may still connect two components: all that are not inside a bucket's largest component.
-    placed = stage(bands.join(found, "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("component")), "placed")
-    mixed = (placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"))
-             .groupBy("band").agg(F.max_by("component", F.struct("n", "component")).alias("largest"),
-                                  F.count(F.lit(1)).alias("parts")).where("parts > 1").select("band", "largest"))
-    others = placed.join(mixed, "band").where("component <> largest")
-    rest = (others.select("band", F.col("node").alias("x"), F.col("component").alias("of_x"))
-            .join(placed, "band").where("component <> of_x")
-            .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct()
-            .join(tested, ["a", "b"], "left_anti"))
-    found = components(links.unionByName(similar_pairs(stage(rest, "pairs"), rows, similarity)))
+    sets = stage(shingle_sets(rows, bit_map(bands, "node")), "shingles")
+    found = _connect(bands, sets, similarity)
 
     nodes = equal.select(F.col("words").alias("_words"), "node").join(found, "node", "left").select(
         "_words", F.coalesce("component", "node").alias("class_id"))
