@@ -28,7 +28,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainyard.llm.texts import PieceEncoder, split_at_spaces, text_slices, tokenizer_file
+from chainyard.llm.texts import PieceEncoder, listed, split_at_spaces, text_slices, tokenizer_file
 from chainyard.sources.feeds import read_table
 
 
@@ -186,7 +186,7 @@ def encode_documents(docs: DataFrame, path: str, text: str = "text", into: str =
 
 
 def _piecewise(automaton: BpeAutomaton):
-    return lambda pieces: [automaton.encode(p) for p in pieces]
+    return lambda pieces: listed([automaton.encode(p) for p in pieces])
 
 
 def document_token_digests(spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json",

@@ -34,10 +34,10 @@ def hash_bits(*columns: str):
 
 
 def build_directory(sizes: DataFrame, limit: int) -> DataFrame:
-    """Shards as ``prefix, bytes, rows`` from rows of ``bits`` and ``bytes``.
+    """Shards as ``prefix, bytes`` from rows of ``bits`` and ``bytes``.
 
     No prefix is the start of another. A shard stays over ``limit`` only when
-    all 64 bits of its rows agree.
+    all its rows have the same hash, as a single long document does.
     """
     total = sizes.agg(F.sum("bytes")).first()[0] or 0
     depth = min(HASH_BITS, max(0, math.ceil(math.log2(max(1, total / limit)))))
@@ -45,17 +45,17 @@ def build_directory(sizes: DataFrame, limit: int) -> DataFrame:
     while True:
         deepest = min(HASH_BITS, depth + STEP)
         fine = left.groupBy(_prefix(F.col("bits"), deepest).alias("fine")).agg(
-            F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("rows"))
+            F.sum("bytes").alias("bytes"), F.min("bits").alias("low"), F.max("bits").alias("high"))
         levels = F.explode(F.sequence(F.lit(depth), F.lit(deepest))).alias("depth")
         tried = (fine.select("*", levels).groupBy("depth", F.expr("substring(fine, 1, depth)").alias("prefix"))
-                 .agg(F.sum("bytes").alias("bytes"), F.sum("rows").alias("rows")))
-        parents = tried.where(F.col("bytes") > limit).select(
+                 .agg(F.sum("bytes").alias("bytes"), F.min("low").alias("low"), F.max("high").alias("high")))
+        fits = (F.col("bytes") <= limit) | (F.col("low") == F.col("high"))
+        parents = tried.where(~fits).select(
             (F.col("depth") + 1).alias("depth"), F.col("prefix").alias("parent"))
-        fits = (F.col("bytes") <= limit) | (F.col("depth") == HASH_BITS)
         split = tried.withColumn("parent", F.expr("substring(prefix, 1, depth - 1)")).join(
             parents, ["depth", "parent"], "left_semi")
         found = (tried.where(F.col("depth") == depth).unionByName(split.select(tried.columns))
-                 .where(fits).select("prefix", "bytes", "rows").checkpoint())
+                 .where(fits).select("prefix", "bytes").checkpoint())
         shards = found if shards is None else shards.unionByName(found)
         over = tried.where((F.col("depth") == deepest) & ~fits).select(F.col("prefix").alias("_over")).checkpoint()
         if deepest == HASH_BITS or over.isEmpty():
@@ -79,18 +79,12 @@ def assign_shards(df: DataFrame, key: list[str], text: str = "text", limit: int
     bits = hash_bits(*key)
     shards = build_directory(df.select(bits.alias("bits"),
                                        F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes")), limit)
-    lengths = [r[0] for r in shards.select(F.length("prefix")).distinct().collect()]
-    if not lengths:
-        return df.withColumns({"shard": F.lit("b"), "shard_bytes": F.lit(0).cast("long")})
-    most = max(lengths)
-    # The full directory: a shard of depth d answers for every pointer of ``most`` bits that begins with its prefix.
-    pointers = shards.select(
-        F.concat(F.lit("b"), "prefix").alias("shard"), F.col("bytes").alias("shard_bytes"),
-        F.explode(F.expr(f"""CASE WHEN length(prefix) = {most} THEN array(prefix)
-            ELSE transform(sequence(0L, shiftleft(1L, {most} - length(prefix)) - 1),
-                           x -> concat(prefix, lpad(bin(x), {most} - length(prefix), '0'))) END""")).alias("_pointer"))
-    return (df.withColumn("_bits", _prefix(bits, most)).join(pointers, F.col("_bits") == F.col("_pointer"))
-            .drop("_bits", "_pointer"))
+    least = shards.agg(F.min(F.length("prefix"))).first()[0] or 0
+    shards = shards.select("prefix", F.concat(F.lit("b"), "prefix").alias("shard"), F.col("bytes").alias("shard_bytes"))
+    # All shards share the directory's first bits; those that were split further are told apart by the rest.
+    df = df.withColumn("_bits", bits)
+    return df.join(shards, (_prefix(F.col("_bits"), least) == _prefix(F.col("prefix"), least))
+                   & F.col("_bits").startswith(F.col("prefix"))).drop("_bits", "prefix")
 
 
 def write_shards(df: DataFrame, path: str) -> None:

@@ -8,9 +8,11 @@ memory does not grow with the corpus.
 
 from __future__ import annotations
 
+import base64
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -89,27 +91,33 @@ def split_before_words(text: str) -> list[str]:
 class PieceEncoder:
     """Token ids of whole texts, with each distinct piece encoded once.
 
-    ``encode`` gives the ids of a list of pieces. The table of known pieces is
-    dropped when it holds ``most_pieces`` or ``most_chars``.
+    ``encode`` gives the ids of a list of pieces in a row, and how many each has.
+    When the table of known pieces holds ``most_pieces`` or ``most_chars``, its
+    first half stays: frequent pieces are met early.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], split: Callable[[str], list[str]],
-                 most_pieces: int = 600_000, most_chars: int = 32 << 20):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], split: Callable[[str], list[str]],
+                 most_pieces: int = 800_000, most_chars: int = 32 << 20):
         self.encode, self.split = encode, split
         self.most_pieces, self.most_chars = most_pieces, most_chars
-        self._reset()
-
-    def _reset(self) -> None:
         self.known, self.chars = PieceNumbers(), 0
         self.starts, self.lengths, self.ids = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32))
 
+    def _forget(self) -> None:
+        half = len(self.known) // 2 if self.chars <= self.most_chars else 0
+        kept = list(islice(self.known, half))
+        self.known = PieceNumbers()
+        self.known.update(zip(kept, range(half)))
+        self.chars = sum(map(len, kept))
+        self.starts, self.lengths = self.starts[:half], self.lengths[:half]
+        self.ids = self.ids[:int(self.lengths.sum())]
+
     def _learn(self) -> None:
         new, self.known.new = self.known.new, []
         if not new:
             return
-        encoded = self.encode(new)
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        ids = np.fromiter((i for piece in encoded for i in piece), np.uint32, int(lengths.sum()))
+        parts = [self.encode(new[at: at + LEARN_PIECES]) for at in range(0, len(new), LEARN_PIECES)]
+        ids, lengths = (np.concatenate(x) for x in zip(*parts))
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
         self.lengths = np.concatenate([self.lengths, lengths])
         self.ids = np.concatenate([self.ids, ids])
@@ -118,7 +126,7 @@ class PieceEncoder:
     def __call__(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` in a row, and the position where each text's ids begin (one more at the end)."""
         if len(self.known) > self.most_pieces or self.chars > self.most_chars:
-            self._reset()
+            self._forget()
         pieces: list[str] = []
         ends = np.zeros(len(texts) + 1, np.int64)
         for i, text in enumerate(texts):
@@ -131,15 +139,61 @@ class PieceEncoder:
         return ids, np.concatenate([[0], np.cumsum(lengths)])[ends]
 
 
+LEARN_PIECES = 20_000
+
+
+def listed(encoded: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    """Ids in a row and the number of each piece, from one list per piece."""
+    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
+    return np.fromiter((i for piece in encoded for i in piece), np.uint32, int(lengths.sum())), lengths
+
+
 def library_encoder(path: str, split: Callable[[str], list[str]]) -> PieceEncoder:
-    """Encoder over a ``tokenizers`` file, without special tokens, truncation or padding."""
+    """Encoder over a ``tokenizers`` file, without special tokens, truncation or padding.
+
+    Pieces are encoded many at a time with the file's own special token between
+    them: the library encodes what stands between special tokens separately.
+    """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
+    special = {token.content: number for number, token in tokenizer.get_added_tokens_decoder().items()}
+    between, mark = next(iter(special.items()))
 
-    def encode(pieces: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+
+    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if any(token in piece for piece in pieces for token in special if token[0] in piece):
+            return listed([ids_of(piece).tolist() for piece in pieces])
+        ids = ids_of(between.join(pieces))
+        marks = np.flatnonzero(ids == mark)
+        return ids[ids != mark], np.diff(marks, prepend=-1, append=len(ids)) - 1
 
     return PieceEncoder(encode, split)
+
+
+#: How the byte-level vocabulary files split texts.
+BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
+
+
+def rank_encoder(path: str) -> PieceEncoder:
+    """Encoder over a ``tiktoken`` rank file: the same ids as the ``tokenizers`` file of that vocabulary, several times faster."""
+    import tiktoken
+
+    with open(path, "rb") as f:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
+    mark = len(ranks)
+    encoding = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: mark})
+
+    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if any(END_OF_TEXT in piece for piece in pieces):
+            return listed([encoding.encode(piece, allowed_special="all") for piece in pieces])
+        ids = np.array(encoding.encode(END_OF_TEXT.join(pieces), allowed_special="all"), np.uint32)
+        marks = np.flatnonzero(ids == mark)
+        return ids[ids != mark], np.diff(marks, prepend=-1, append=len(ids)) - 1
+
+    return PieceEncoder(encode, split_before_words)
