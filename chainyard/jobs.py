@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from chainyard.plans import extracts as ex
 from chainyard.session import work_dir
 from chainyard.sources.extract_store import without_order, write_extract
-from chainyard.sources.feeds import column_check, read_aug_feed, read_po_feed
+from chainyard.sources.feeds import column_check, read_aug_feed, read_po_feed, table_path
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -446,8 +446,11 @@ def _stream_paths(spark: SparkSession, data_dir: str, purpose: str):
     from chainyard.streaming.jobs import StreamPaths
 
     root = work_dir(spark, purpose)
-    return StreamPaths(source=data_dir, output=f"{root}/output", checkpoint=f"{root}/checkpoint",
-                       file_pattern="aug_feed.parquet")
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "aug_feed"))
+    folder = path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).isDirectory()
+    # A stream reads a folder: the feed's own, or for a single file the one it lies in.
+    return StreamPaths(source=path.toString() if folder else data_dir, output=f"{root}/output",
+                       checkpoint=f"{root}/checkpoint", file_pattern=None if folder else "aug_feed.parquet")
 
 
 def stream_shipment_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

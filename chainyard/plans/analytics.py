@@ -321,6 +321,6 @@ def carrier_performance(aug: DataFrame) -> DataFrame:
         "shipping_carrier", "rows",
         F.coalesce(F.col("shipments"), F.lit(0)).cast("bigint").alias("shipments"),
         F.coalesce(F.col("delivered"), F.lit(0)).cast("bigint").alias("delivered"),
-        (F.col("_on_time") / F.col("delivered")).alias("on_time_rate"),
+        F.try_divide("_on_time", "delivered").alias("on_time_rate"),
         "mean_delay_hours", "mean_shipping_cost",
     )

@@ -98,7 +98,7 @@ def _clean(col: Column) -> Column:
 
 def vendor_risk_alerts(aug: DataFrame, pos: DataFrame, min_on_time: float = 0.5, max_defect_rate: float = 0.02,
                        max_fail_share: float = 0.15, max_cost_rise: float = 0.10, max_late_share: float = 0.3,
-                       min_observations: int = 20, recent_days: int = 90) -> DataFrame:
+                       recent_days: int = 90) -> DataFrame:
     """One row per vendor and triggered alert: alert, metric, threshold, observations.
 
     Alerts (thresholds are parameters):
@@ -112,7 +112,7 @@ def vendor_risk_alerts(aug: DataFrame, pos: DataFrame, min_on_time: float = 0.5,
     - ``late_promises``: share of the vendor's PO feed rows promising
       delivery later than the vendor's median stated lead time above
       ``max_late_share``.
-    Alerts need at least ``min_observations`` observations.
+    ``observations`` says how much an alert rests on; small vendors are not left out.
     """
     vendors = aug.filter(F.col("vendor_id").isNotNull())
     latest = (vendors.filter(F.col("shipment_id").isNotNull()).groupBy("shipment_id")
@@ -146,8 +146,8 @@ def vendor_risk_alerts(aug: DataFrame, pos: DataFrame, min_on_time: float = 0.5,
             F.avg(F.when(~recent, F.col("manufacturing_costs"))).alias("_old"),
             F.count_if(recent).alias("n"))
             .select("vendor_id", F.lit("cost_rise").alias("alert"),
-                    (F.col("_new") / F.col("_old") - 1).alias("m"), F.lit(max_cost_rise).alias("t"), "n",
-                    (F.col("_new") / F.col("_old") - 1 > F.lit(max_cost_rise)).alias("hit")))
+                    (F.try_divide("_new", "_old") - 1).alias("m"), F.lit(max_cost_rise).alias("t"), "n",
+                    (F.try_divide("_new", "_old") - 1 > F.lit(max_cost_rise)).alias("hit")))
     else:
         rise = None
     stated = (vendors.filter(F.col("lead_time_days") >= 0).groupBy("vendor_id")
@@ -162,7 +162,7 @@ def vendor_risk_alerts(aug: DataFrame, pos: DataFrame, min_on_time: float = 0.5,
     alerts = parts[0]
     for p in parts[1:]:
         alerts = alerts.unionByName(p)
-    return (alerts.filter(F.col("hit") & (F.col("n") >= min_observations))
+    return (alerts.filter(F.col("hit"))
             .select("vendor_id", "alert", F.col("m").alias("metric"), F.col("t").alias("threshold"),
                     F.col("n").cast("bigint").alias("observations")))
 

@@ -201,10 +201,10 @@ class Warehouse:
             log.warning("%s: dropped %d rows after the first of their key", table, summary["dups"])
         if summary["orphans"]:
             log.warning("%s: dropped %d rows whose parent row is missing", table, summary["orphans"])
+        self.overwrite(table, staged.filter(kept))
         emptied = descendants_of(table)
         for child in emptied:
             self.truncate(child)
-        self.overwrite(table, staged.filter(kept))
         return LoadReport(table, summary["rows"], summary["dups"], summary["orphans"], summary["kept"], emptied)
 
     def build(self, extract_dir: str, recreate: bool = False, load_time: dt.datetime | None = None,
@@ -250,7 +250,7 @@ class Warehouse:
                 F.lit(spec.name).alias("table_name"),
                 F.row_number().over(Window.partitionBy(F.lit(spec.name)).orderBy(*order)).cast("int").alias("row_no"),
                 null_safe_key(spec.key).alias("row_key"),
-                F.to_json(F.struct(*[F.col(c) for c, _ in spec.all_columns])).alias("row_json"),
+                F.to_json(F.struct(*[F.col(c) for c, _ in spec.all_columns]), {"ignoreNullFields": "false"}).alias("row_json"),
             ))
         return reduce(lambda a, b: a.unionByName(b), frames)
 
