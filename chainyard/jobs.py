@@ -183,6 +183,21 @@ def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.approx_key_cardinality(_extracts(spark, data_dir))
 
 
+def dropped_duplicates_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five rows that each load drops as repeats of a key."""
+    from chainyard.plans import validation
+
+    return validation.dropped_duplicates(_extracts(spark, data_dir))
+
+
+def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the feed with consistent text, possible values and no repeated rows; return the written feed."""
+    from chainyard.plans.cleaning import clean_feed as clean
+    from chainyard.sources.staging import stage
+
+    return stage(clean(read_aug_feed(spark, data_dir)), "clean-feed")
+
+
 # ---------------------------------------------------------------- analytics
 
 
@@ -387,6 +402,26 @@ def load_shipped_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.row_counts()
 
 
+def csv_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the extracts as CSV, load a warehouse from them, and account for every row read."""
+    from chainyard.plans.warehouse import build_from_csv, write_all_extracts
+
+    folder = work_dir(spark, "csv-extracts")
+    write_all_extracts(spark, *_feeds(spark, data_dir), folder, fmt="csv")
+    return build_from_csv(fresh_warehouse(spark), folder, work_dir(spark, "quarantine"))
+
+
+def load_order_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the PO feed into a table without a key, for listed SKUs and known vendors only."""
+    from chainyard.sources.feeds import ORDER, read_table
+
+    wh = fresh_warehouse(spark)
+    wh.load_unkeyed("order_book", read_po_feed(spark, data_dir).withColumnRenamed("feed_row", ORDER), [
+        ("sku_id", read_table(spark, data_dir, "product_list").select("sku_id")),
+        ("vendor_id", read_aug_feed(spark, data_dir).select("vendor_id"))])
+    return wh.read("order_book").select("po_id", "sku_id", "vendor_id", "po_date", "po_qty", "promised_delivery_date")
+
+
 def _passing_warehouse(spark: SparkSession, data_dir: str):
     """A fresh warehouse holding the rule-passing rows of the extracts; also the quarantine rows."""
     wh = fresh_warehouse(spark)
@@ -520,9 +555,32 @@ def delay_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     return predict_delays(read_aug_feed(spark, data_dir))
 
 
+def forecast_learning_loop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly units per SKU, each forecast from the months before and buffered by earlier misses."""
+    from chainyard.plans.sales import monthly_forecasts
+    from chainyard.sources.feeds import read_table
+
+    return monthly_forecasts(read_table(spark, data_dir, "warehouse_demand"))
+
+
 # ---------------------------------------------------------------- planning
 
 
+def sales_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Units and revenue by month and product type, with all subtotals."""
+    from chainyard.plans.sales import sales_breakdown as breakdown
+
+    return breakdown(read_aug_feed(spark, data_dir))
+
+
+def replay_stock_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where stock runs out when recorded demand meets the reorder points in force, for three lead times."""
+    from chainyard.plans.sales import replay_stock
+    from chainyard.sources.feeds import read_table
+
+    return replay_stock(read_aug_feed(spark, data_dir), read_table(spark, data_dir, "warehouse_demand"))
+
+
 def replenishment_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommended safety stock, reorder point and order quantity per warehouse and SKU."""
     from chainyard.plans.planning import replenishment_policy as plan

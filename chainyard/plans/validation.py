@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainyard.operators.columns import null_safe_key
+from chainyard.operators.dedup import first_duplicates
 from chainyard.operators.quality import FAILED, apply_defaults, explode_violations, flag_rules, staged_rows
 from chainyard.schema import TABLE_EXTRACT, TABLES, TableSpec
 from chainyard.session import run_together
@@ -138,6 +139,20 @@ def duplicate_report(extracts: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
+def dropped_duplicates(extracts: dict[str, DataFrame], rows: int = 5) -> DataFrame:
+    """The first ``rows`` rows of each extract that its load drops as repeats of a key, whole, in extract order."""
+    frames = []
+    for spec in TABLES:
+        top = first_duplicates(extracts[TABLE_EXTRACT[spec.name]], spec.key, rows=rows)
+        columns = [F.col(c) for c in top.columns if c not in (ORDER, SUB_ORDER)]
+        number = F.row_number().over(Window.partitionBy(F.lit(spec.name)).orderBy(ORDER, SUB_ORDER))
+        frames.append(top.select(
+            F.lit(spec.name).alias("table_name"), number.cast("int").alias("sample_no"),
+            null_safe_key(spec.key).alias("row_key"),
+            F.to_json(F.struct(*columns), {"ignoreNullFields": "false"}).alias("row_json")))
+    return _union(frames)
+
+
 def _collisions(ext: DataFrame, spec: TableSpec) -> DataFrame:
     cols = [c for c in ext.columns if c not in (ORDER, SUB_ORDER)]
     others = [c for c in cols if c not in spec.key]

@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -34,6 +35,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chainyard.operators.columns import null_safe_key
+from chainyard.operators.dedup import first_duplicates
+from chainyard.operators.joins import fk_filter
 from chainyard.operators.quality import (
     FAILED,
     apply_defaults,
@@ -45,6 +48,7 @@ from chainyard.operators.quality import (
 from chainyard.plans.extracts import build_extracts
 from chainyard.schema import TABLE_BY_NAME, TABLE_EXTRACT, TABLES, TableSpec, descendants_of
 from chainyard.session import run_together
+from chainyard.sources.csv import MISSING_VALUES
 from chainyard.sources.staging import stage
 from chainyard.sources.extract_store import read_extract, write_extract
 from chainyard.sources.feeds import ORDER_COLUMNS
@@ -73,6 +77,14 @@ class LoadReport:
     skipped: bool = False
 
 
+@dataclass
+class UnkeyedReport:
+    table: str
+    repeated_rows: int
+    first_repeats: list
+    dropped: dict[str, int] = field(default_factory=dict)
+
+
 def write_all_extracts(spark: SparkSession, aug: DataFrame, pos: DataFrame, out_dir: str,
                        fmt: str = "parquet") -> DataFrame:
     """Write the seven extracts under ``out_dir``, one folder each, replacing old copies.
@@ -227,6 +239,34 @@ class Warehouse:
             reports.append(self.load(spec.name, extract, load_time))
         return self.row_counts(), reports
 
+    def load_unkeyed(self, table: str, rows: DataFrame,
+                     filters: Sequence[tuple[str, DataFrame]] = ()) -> UnkeyedReport:
+        """Replace a table that declares no key, keeping the rows that pass every filter.
+
+        Whole repeated rows are reported but kept. A filter is a column and a
+        one-column frame of its allowed values; NULL passes none, and a filter
+        on an absent column is skipped. ``rows`` may carry order columns.
+        """
+        current = stage(rows, f"load-{table}")
+        names = [c for c in current.columns if c not in ORDER_COLUMNS]
+        repeats = current.groupBy(*names).agg((F.count(F.lit(1)) - 1).alias("n")).agg(F.sum("n")).first()[0] or 0
+        report = UnkeyedReport(table, repeats, first_duplicates(current).collect() if repeats else [])
+        held = current.count()
+        for column, allowed in filters:
+            if column not in names:
+                continue
+            current = fk_filter(current, column, allowed, allowed.columns[0])
+            left = current.count()
+            report.dropped[column] = report.dropped.get(column, 0) + held - left
+            held = left
+        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in current.schema if f.name in names)
+        self.create_database()
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({ddl}) USING parquet")
+        current.select(*self.read(table).columns).write.insertInto(self.qualified(table), overwrite=True)
+        log.warning("%s: %d repeated rows kept, first %s; rows dropped per filter %s", table, repeats,
+                    report.first_repeats, report.dropped)
+        return report
+
     # ---------------------------------------------------------------- inspection
 
     def row_counts(self) -> DataFrame:
@@ -340,6 +380,26 @@ class Warehouse:
         return reduce(lambda a, b: a.unionByName(b), out)
 
 
+def build_from_csv(wh: Warehouse, folder: str, quarantine_path: str) -> DataFrame:
+    """Load the CSV extracts under ``folder``, set bad rows aside, and account for every row read.
+
+    One row per table: rows read, duplicates, orphans, rejected rows and rows held.
+    """
+    extracts = {TABLE_EXTRACT[t.name]: read_extract(wh.spark, f"{folder.rstrip('/')}/{TABLE_EXTRACT[t.name]}", "csv",
+                                                    t.columns, MISSING_VALUES) for t in TABLES}
+    aside = wh.load_passing(extracts, quarantine_path)
+    read = reduce(lambda a, b: a.unionByName(b), [
+        extracts[TABLE_EXTRACT[t.name]].agg(F.lit(t.name).alias("table_name"), F.count(F.lit(1)).alias("rows_read"))
+        for t in TABLES])
+    duplicate, orphan = F.array_contains("reasons", "duplicate"), F.array_contains("reasons", "orphan")
+    causes = aside.groupBy("table_name").agg(
+        F.count_if(duplicate).alias("duplicates"), F.count_if(orphan).alias("orphans"),
+        F.count_if(~duplicate & ~orphan).alias("rejected"))
+    return (read.join(causes, "table_name", "left").join(wh.row_counts(), "table_name")
+            .fillna(0, ["duplicates", "orphans", "rejected"])
+            .select("table_name", "rows_read", "duplicates", "orphans", "rejected", "row_count"))
+
+
 def reload_from_stored(wh: Warehouse, table: str, load_time: dt.datetime | None = None) -> DataFrame:
     """Reload ``table`` from the rows it holds and report rows per table before and after.
 

@@ -7,7 +7,7 @@ quotes escaped by doubling, dates and timestamps in ISO form.
 Reading: every column is read as text and bound by its header name (an
 explicit Spark schema would bind by position), the usual missing-value
 tokens become NULL, and each column is cast to its declared type; an
-integer written as ``5.0`` reads as 5. ``multiLine`` keeps quoted line
+integer written as ``5.0`` reads as 5 and a number written as ``NaN`` as NULL. ``multiLine`` keeps quoted line
 breaks intact; it reads each part file in one task, which the writer's
 partitioning already bounds.
 """
@@ -22,6 +22,9 @@ from pyspark.sql import types as T
 
 # Text tokens read as missing values.
 NULL_TOKENS = ("NA", "N/A", "null", "None")
+# The wider set of tokens, the empty text included, that data-frame tools take for missing values.
+MISSING_VALUES = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>",
+                  "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 _OPTIONS = {
@@ -55,6 +58,8 @@ def _cast(text: Column, dtype: T.DataType) -> Column:
         return F.to_date(text)
     if isinstance(dtype, T.StringType):
         return text
+    if isinstance(dtype, (T.DoubleType, T.FloatType)):
+        return F.nanvl(text.cast(dtype), F.lit(None).cast(dtype))
     return text.cast(dtype)
 
 

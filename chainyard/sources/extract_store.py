@@ -24,7 +24,8 @@ def _missing(exc: AnalysisException) -> bool:
 
 
 def read_extract(spark: SparkSession, path: str, fmt: str = "parquet",
-                 columns: tuple[tuple[str, str], ...] = ()) -> DataFrame | None:
+                 columns: tuple[tuple[str, str], ...] = (),
+                 null_tokens: tuple[str, ...] | None = None) -> DataFrame | None:
     """The extract at ``path``, or None when it does not exist.
 
     ``fmt`` is "parquet" or "csv". A CSV extract is read by header name:
@@ -43,7 +44,7 @@ def read_extract(spark: SparkSession, path: str, fmt: str = "parquet",
         raise ValueError(f"unknown extract format {fmt!r}")
     from pyspark.sql import types as T
 
-    from chainyard.sources.csv import read_csv
+    from chainyard.sources.csv import NULL_TOKENS, read_csv
     from chainyard.sources.feeds import SPARK_TYPES, with_stored_order
 
     try:
@@ -54,7 +55,7 @@ def read_extract(spark: SparkSession, path: str, fmt: str = "parquet",
         raise
     declared = dict(columns) | {c: "bigint" for c in ORDER_COLUMNS}
     schema = T.StructType([T.StructField(c, SPARK_TYPES[declared.get(c, "string")], True) for c in header])
-    rows = read_csv(spark, path, schema)
+    rows = read_csv(spark, path, schema, NULL_TOKENS if null_tokens is None else null_tokens)
     if all(c in header for c in ORDER_COLUMNS):
         return rows
     return with_stored_order(rows, row_index=False)
