@@ -306,17 +306,27 @@ def fresh_warehouse(spark: SparkSession):
                      location=work_dir(spark, "warehouse"))
 
 
-def _load_through(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Load the parents of ``table`` and then ``table`` itself into a fresh warehouse, strictly."""
+def _load_through(spark: SparkSession, data_dir: str, table: str, passing_parents: bool = False) -> DataFrame:
+    """Load the parents of ``table`` and then ``table`` itself, strictly, into a fresh warehouse.
+
+    With ``passing_parents`` the parents take their rule-passing rows only, so that
+    their faults don't keep ``table`` from its own load. Only the feeds needed are read.
+    """
     from chainyard.schema import TABLE_EXTRACT, TABLES
 
-    extracts = _extracts(spark, data_dir)
+    needed = [t.name for t in TABLES if t.name in {table} | _ancestors(table)]
+    aug = read_aug_feed(spark, data_dir)
+    pos = read_po_feed(spark, data_dir) if "purchase_order" in needed else None
+    extracts = {TABLE_EXTRACT[t]: ex.EXTRACTS[TABLE_EXTRACT[t]](aug, pos) for t in needed}
     wh = fresh_warehouse(spark)
     wh.create_tables()
-    needed = {table} | _ancestors(table)
-    for spec in TABLES:
-        if spec.name in needed:
-            wh.load(spec.name, extracts[TABLE_EXTRACT[spec.name]])
+    if passing_parents:
+        own = extracts.pop(TABLE_EXTRACT[table])
+        wh.load_passing(extracts, work_dir(spark, "quarantine"))
+        wh.load(table, own)
+    else:
+        for name in needed:
+            wh.load(name, extracts[TABLE_EXTRACT[name]])
     return wh.read(table)
 
 
@@ -359,8 +369,8 @@ def load_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the parents, then refresh shipment with orphans dropped; raises LoadRejected on any breach."""
-    return _load_through(spark, data_dir, "shipment")
+    """Fill the parents with passing rows, then refresh shipment, orphans dropped; raises LoadRejected on any breach."""
+    return _load_through(spark, data_dir, "shipment", passing_parents=True)
 
 
 def load_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -585,7 +595,8 @@ def replenishment_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recommended safety stock, reorder point and order quantity per warehouse and SKU."""
     from chainyard.plans.planning import replenishment_policy as plan
 
-    return plan(*_feeds(spark, data_dir))
+    aug = read_aug_feed(spark, data_dir)
+    return plan(aug, aug.select("po_id", "sku_id", "po_date", "promised_delivery_date").distinct())
 
 
 def vendor_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

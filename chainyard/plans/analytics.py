@@ -195,11 +195,9 @@ def unmatched_purchase_orders(aug: DataFrame, pos: DataFrame) -> DataFrame:
     a = aug.groupBy("po_id").agg(F.count(F.lit(1)).alias("_aug_rows"))
     p = pos.groupBy(F.col("po_id").alias("_p_id")).agg(F.count(F.lit(1)).alias("_po_rows"))
     both = a.join(p, a["po_id"].eqNullSafe(p["_p_id"]), "full")
-    only_po = both.filter(F.col("_aug_rows").isNull()).select(
-        F.col("_p_id").alias("po_id"), F.lit("po_feed_only").alias("side"), F.col("_po_rows").alias("rows"))
-    only_aug = both.filter(F.col("_po_rows").isNull()).select(
-        "po_id", F.lit("aug_feed_only").alias("side"), F.col("_aug_rows").alias("rows"))
-    return only_po.unionByName(only_aug)
+    side = F.when(F.col("_aug_rows").isNull(), "po_feed_only").when(F.col("_po_rows").isNull(), "aug_feed_only")
+    return both.select(F.coalesce("po_id", "_p_id").alias("po_id"), side.alias("side"),
+                       F.coalesce("_aug_rows", "_po_rows").alias("rows")).filter(F.col("side").isNotNull())
 
 
 def warehouse_location_mismatch(aug: DataFrame, warehouse_list: DataFrame) -> DataFrame:

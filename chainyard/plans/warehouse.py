@@ -13,13 +13,13 @@ table from its extract:
 6. check not-NULL, value, foreign-key (against the stored parents) and
    primary-key rules in one aggregate; any breach raises ``LoadRejected``
    and leaves the stored table as it was;
-7. empty every table that depends on this one (a full refresh deletes every
-   parent row, so every dependant row goes, as ON DELETE CASCADE would);
-8. overwrite the table.
+7. write the new rows to a new folder and point the table at it;
+8. empty every table that depends on this one (a full refresh deletes every
+   parent row, so every dependant row goes, as ON DELETE CASCADE would).
 
-Neither the overwrite nor the cascade is atomic: a failure during steps 7-8
-can leave dependants emptied or the table partially written. Rerunning the
-load, or the whole build, restores a consistent state.
+A write that fails leaves the table and its dependants as they were. The
+cascade is not atomic: a failure during step 8 can leave some dependants
+filled; rerunning the load restores a consistent state.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -169,10 +170,20 @@ class Warehouse:
         self.spark.sql(f"TRUNCATE TABLE {self.qualified(table)}")
 
     def overwrite(self, table: str, rows: DataFrame) -> None:
-        """Replace a table's rows; ``rows`` must not read the table itself."""
-        spec = TABLE_BY_NAME[table]
-        rows.select(*[F.col(c).cast(t).alias(c) for c, t in spec.all_columns]).write.insertInto(
-            self.qualified(table), overwrite=True)
+        """Replace the rows of one of the seven tables."""
+        self.replace_rows(table, rows.select(*[F.col(c).cast(t).alias(c) for c, t in TABLE_BY_NAME[table].all_columns]))
+
+    def replace_rows(self, table: str, rows: DataFrame) -> None:
+        """Write ``rows`` to a new folder, then point the table at it.
+
+        A write that fails leaves the old rows in place. Superseded folders stay
+        under the database's folder for readers that still use them.
+        """
+        home = self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
+        folder = f"{home}/{_safe_name(table)}-{uuid.uuid4().hex[:12]}"
+        rows.write.parquet(folder)
+        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{folder}'")
+        self.spark.catalog.refreshTable(self.qualified(table))
 
     # ---------------------------------------------------------------- loads
 
@@ -262,7 +273,7 @@ class Warehouse:
         ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in current.schema if f.name in names)
         self.create_database()
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({ddl}) USING parquet")
-        current.select(*self.read(table).columns).write.insertInto(self.qualified(table), overwrite=True)
+        self.replace_rows(table, current.select(*self.read(table).columns))
         log.warning("%s: %d repeated rows kept, first %s; rows dropped per filter %s", table, repeats,
                     report.first_repeats, report.dropped)
         return report
@@ -342,7 +353,8 @@ class Warehouse:
         shipment whose order is not a loaded PO), and each rule it breaks,
         foreign keys judged against the parents' loaded rows. Quarantined
         rows are written whole under ``quarantine_path/<table>`` with their
-        reasons. Returns one row per quarantined row.
+        reasons. Tables without an extract are left alone; a table's parents
+        must be among the extracts. Returns one row per quarantined row.
         """
         load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.create_tables()
@@ -370,7 +382,7 @@ class Warehouse:
 
         # Tables whose parents are all loaded go together, level by level.
         out = []
-        pending = list(TABLES)
+        pending = [t for t in TABLES if TABLE_EXTRACT[t.name] in extracts]
         while pending:
             ready = [t for t in pending if all(fk.parent in loaded for fk in t.foreign_keys)]
             out += run_together([lambda t=t: load_one(t) for t in ready])
