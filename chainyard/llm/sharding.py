@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from chainyard.session import work_dir
 from chainyard.sources.feeds import read_table
+from chainyard.sources.staging import stage
 
 SHARD_BYTES = 64 << 20
 #: Bits tried in one pass over the sizes.
@@ -79,6 +80,8 @@ def assign_shards(df: DataFrame, key: list[str], text: str = "text", limit: int
     bits = hash_bits(*key)
     shards = build_directory(df.select(bits.alias("bits"),
                                        F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("bytes")), limit)
+    # Spark knows the size of a written table, so it can join a small directory without shuffling the texts.
+    shards = stage(shards, "shard-directory")
     least = shards.agg(F.min(F.length("prefix"))).first()[0] or 0
     shards = shards.select("prefix", F.concat(F.lit("b"), "prefix").alias("shard"), F.col("bytes").alias("shard_bytes"))
     # All shards share the directory's first bits; those that were split further are told apart by the rest.
