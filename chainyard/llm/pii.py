@@ -7,16 +7,19 @@ pointwise mutual information log2(p(e|t) / p(e)), here as a share of all there
 is to know, log2(1 / p(e)). Terms above one threshold are generalised, above a
 higher one removed.
 
-Probabilities come from the whole corpus. Copies of a passage count once: what
-is counted for a pair is the number of different contexts, and a term needs
-several before it counts as evidence at all.
+Probabilities come from the whole corpus and are all shares of its different
+texts, so copies of a document change none of them. A passage that many texts
+share counts in each. A term must stand near an identifier in several texts
+before it counts as evidence at all.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -46,7 +49,7 @@ _NOT_DIGIT = re.compile("[^0-9]")
 _WORD = re.compile(r"[^\W\d_]{3,}")
 
 CONTEXT_CHARS = 100
-LEAST_CONTEXTS = 3
+LEAST_TEXTS = 3
 GENERALISE_AT = 0.8
 REMOVE_AT = 0.95
 
@@ -93,30 +96,37 @@ def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
-def nearby_terms(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int, int]]:
-    """Words within reach of each identifier: (identifier, context, term, start, end), the first three as hashes."""
+def nearby_terms(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
+    """Words within reach of each identifier: (identifier, term, start, end), the first two as hashes.
+
+    Each identifier also comes once by itself, with None for the rest.
+    """
     found = []
     for start, kind, end in spans:
         entity = _hash(f"{KINDS[kind]}:{text[start:end].lower()}")
+        found.append((entity, None, None, None))
         low, high = max(0, start - CONTEXT_CHARS), min(len(text), end + CONTEXT_CHARS)
-        context = _hash(text[low:start] + "\0" + text[end:high])
         for m in _WORD.finditer(text, low, high):
             a, b = m.span()
             cut = a == low > 0 and text[a - 1].isalpha() or b == high < len(text) and text[b].isalpha()
             if not cut and not any(a < e and s < b for s, _, e in spans):
-                found.append((entity, context, _hash(m[0].lower()), a, b))
+                found.append((entity, _hash(m[0].lower()), a, b))
     return found
 
 
 FOUND_SCHEMA = ("doc_id bigint, text_hash bigint, spans array<struct<start:int,kind:int,end:int>>, "
-                "near array<struct<entity:bigint,context:bigint,term:bigint,start:int,end:int>>")
+                "near array<struct<entity:bigint,term:bigint,start:int,end:int>>")
+
+
+def _hashed(docs: DataFrame, key: str, text: str) -> DataFrame:
+    whole = F.col(text).cast("string")
+    return docs.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64(whole).alias("text_hash"), whole.alias("text"))
 
 
 def find_direct(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Direct identifiers of every whole text and the terms near them, one row per document."""
     span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-    near = pa.list_(pa.struct([("entity", pa.int64()), ("context", pa.int64()), ("term", pa.int64()),
-                               ("start", pa.int32()), ("end", pa.int32())]))
+    near = pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
@@ -128,51 +138,80 @@ def find_direct(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
                 [rows.column("doc_id"), rows.column("text_hash"), named(span, spans), named(near, terms)],
                 names=["doc_id", "text_hash", "spans", "near"])
 
-    return docs.select(F.col(key).cast("long").alias("doc_id"), F.xxhash64(F.col(text).cast("string")).alias("text_hash"),
-                       F.col(text).cast("string").alias("text")).mapInArrow(find, FOUND_SCHEMA)
+    return _hashed(docs, key, text).mapInArrow(find, FOUND_SCHEMA)
+
+
+class TermFinder:
+    """Words of a text whose hash ``wanted`` may hold; each distinct piece between white space is read once."""
+
+    def __init__(self, wanted: np.ndarray):
+        self.wanted = wanted
+        self.known, self.words = PieceNumbers(), []
 
+    def __call__(self, text: str) -> dict[str, int]:
+        """The words as written, with their hashes in lower case."""
+        if len(self.known) > 1_000_000:
+            self.known, self.words = PieceNumbers(), []
+        pieces = {self.known[p] for p in text.split()}
+        new, self.known.new = self.known.new, []
+        if new:
+            words = [_WORD.findall(p) for p in new]
+            hashes = np.fromiter((_hash(w.lower()) for ws in words for w in ws), np.int64)
+            found = zip(hashes.tolist(), may_hold(self.wanted, hashes).tolist())
+            self.words += [[(w, h) for w, (h, held) in [(w, next(found)) for w in ws] if held] for ws in words]
+        return dict(chain.from_iterable(map(self.words.__getitem__, pieces)))
+
+
+def count_terms(docs: DataFrame, wanted: np.ndarray, repeated: np.ndarray, text: str = "text") -> DataFrame:
+    """In how many different texts each term occurs, for terms that ``wanted`` may hold: ``term, texts``.
+
+    ``repeated`` holds the hashes of texts that several documents have. Their
+    terms are passed on by text, to be counted once; all others are added up on
+    the spot.
+    """
+    schema = pa.schema([("text_hash", pa.int64()), ("terms", pa.list_(pa.int64())), ("texts", pa.int64())])
 
-def count_terms(docs: DataFrame, wanted: np.ndarray, text: str = "text") -> DataFrame:
-    """In how many documents each term occurs, for terms that ``wanted`` may hold: ``term, documents``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, totals = PieceNumbers(), {}
-        terms: list[list[int]] = []
-        for _, texts in text_slices(batches):
-            if len(known) > 1_000_000:
-                known, terms = PieceNumbers(), []
-            for t in texts:
-                pieces = {known[p] for p in t.split()}
-                new, known.new = known.new, []
-                if new:
-                    words = [[_hash(w.lower()) for w in _WORD.findall(p)] for p in new]
-                    flat = np.fromiter((h for ws in words for h in ws), np.int64)
-                    keep = iter(may_hold(wanted, flat).tolist())
-                    terms += [[h for h in ws if next(keep)] for ws in words]
-                for h in {h for p in pieces if terms[p] for h in terms[p]}:
-                    totals[h] = totals.get(h, 0) + 1
+        find, totals = TermFinder(wanted), Counter()
+
+        def added_up() -> pa.RecordBatch:
+            single = pa.ListArray.from_arrays(np.arange(len(totals) + 1, dtype=np.int32), pa.array(list(totals), pa.int64()))
+            return pa.RecordBatch.from_arrays([pa.nulls(len(totals), pa.int64()), single, pa.array(list(totals.values()), pa.int64())],
+                                              schema=schema)
+
+        for rows, texts in text_slices(batches):
+            hashes, copies = rows.column("text_hash").to_numpy(), {}
+            for t, number, copied in zip(texts, hashes.tolist(), may_hold(repeated, hashes).tolist()):
+                if not copied:
+                    totals.update(set(find(t).values()))
+                elif number not in copies:
+                    copies[number] = list(set(find(t).values()))
+            yield pa.RecordBatch.from_arrays([pa.array(list(copies), pa.int64()), pa.array(list(copies.values()), pa.list_(pa.int64())),
+                                              pa.array([1] * len(copies), pa.int64())], schema=schema)
             if len(totals) > 1_000_000:
-                yield pa.RecordBatch.from_arrays([pa.array(totals.keys(), pa.int64()), pa.array(totals.values(), pa.int64())],
-                                                 names=["term", "documents"])
-                totals = {}
-        yield pa.RecordBatch.from_arrays([pa.array(list(totals), pa.int64()), pa.array(list(totals.values()), pa.int64())],
-                                         names=["term", "documents"])
+                yield added_up()
+                totals = Counter()
+        yield added_up()
 
-    return (docs.select(F.col(text).cast("string").alias("text")).mapInArrow(count, "term bigint, documents bigint")
-            .groupBy("term").agg(F.sum("documents").alias("documents")))
+    counted = stage(docs.select(F.xxhash64(F.col(text).cast("string")).alias("text_hash"), F.col(text).cast("string").alias("text"))
+                    .mapInArrow(count, "text_hash bigint, terms array<bigint>, texts bigint"), "term-counts")
+    once = counted.where("text_hash IS NULL").unionByName(counted.where("text_hash IS NOT NULL").dropDuplicates(["text_hash"]))
+    return once.select(F.explode("terms").alias("term"), "texts").groupBy("term").agg(F.sum("texts").alias("texts"))
 
 
-def revealing_pairs(docs: DataFrame, found: DataFrame, text: str = "text", least_contexts: int = LEAST_CONTEXTS,
+def revealing_pairs(docs: DataFrame, found: DataFrame, text: str = "text", least_texts: int = LEAST_TEXTS,
                     generalise_at: float = GENERALISE_AT, remove_at: float = REMOVE_AT) -> DataFrame:
     """Identifiers and the terms that disclose them: ``entity, term, kind`` (a position in the kinds of span)."""
-    near = found.select(F.explode("near").alias("n")).select("n.entity", "n.context", "n.term").distinct()
-    pairs = near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together")).where(
-        F.col("together") >= least_contexts)
-    pairs = stage(pairs, "term-pairs")
-    entities = (near.select("entity", "context").distinct().groupBy("entity").agg(F.count(F.lit(1)).alias("mentions")))
-    terms = count_terms(docs, bit_map(pairs, "term"), text)
-    total = docs.count()
+    near = found.select("text_hash", F.explode("near").alias("n")).select("text_hash", "n.entity", "n.term").distinct()
+    counts = stage(near.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
+                   .where(F.col("term").isNull() | (F.col("together") >= least_texts)), "term-pairs")
+    pairs = counts.where("term IS NOT NULL")
+    entities = counts.where("term IS NULL").select("entity", F.col("together").alias("mentions"))
+    copies = found.groupBy("text_hash").agg(F.count(F.lit(1)).alias("n"))
+    terms = count_terms(docs, bit_map(pairs, "term"), bit_map(copies.where("n > 1"), "text_hash"), text)
+    total = copies.count()
     known = -F.log2(F.col("mentions") / F.lit(float(max(total, 1))))
-    told = known + F.log2(F.least(F.lit(1.0), F.col("together") / F.col("documents")))
+    told = known + F.log2(F.least(F.lit(1.0), F.col("together") / F.col("texts")))
     share = F.when(known > 0, told / known).otherwise(0.0)
     return (pairs.join(entities, "entity").join(terms, "term").withColumn("share", share)
             .where(F.col("share") >= generalise_at)

@@ -87,6 +87,33 @@ def test_revealing_terms_are_found_and_removed(spark, nothing):
     assert personal_spans(nothing).count() == 0
 
 
+def test_copies_do_not_change_which_terms_are_revealing(spark):
+    # Names and addresses are made up for the test.
+    rows = [f"{prose(i, 30)} write Zorblatt at agent@mail.example.com {prose(i + 100, 30)}" for i in range(3)]
+    rows += [f"{prose(i, 30)} Quendrix {prose(i + 50, 30)}" for i in range(200, 206)]
+    rows += [f"{prose(i, 30)} call Quendrix at other@mail.example.com {prose(i + 50, 30)}" for i in range(300, 303)]
+    rows += [f"write or call about {prose(i, 20)}" for i in range(1000, 1060)]
+
+    def labels(texts):
+        frame = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+        return [{texts[r["doc_id"]][s["start"]:s["end"]] for s in r["spans"] if s["kind"] > 3}
+                for r in personal_spans(frame).orderBy("doc_id").collect()]
+
+    plain = labels(rows)
+    assert plain[0] == {"Zorblatt"} and plain[9] == set()
+    for copied in (0, 9, 20):
+        assert labels(rows + [rows[copied]] * 400)[:len(rows)] == plain
+
+
+def test_terms_of_a_shared_passage_are_examined(spark):
+    # Name and address are made up for the test.
+    block = f"{prose(1, 30)} write Zorblatt at agent@mail.example.com {prose(2, 30)}"
+    rows = [(i, f"{prose(i, 20)} {block} {prose(i + 50, 20)}") for i in range(100, 110)]
+    rows += [(i, f"write at {prose(i, 200)}") for i in range(1000, 1100)]
+    clean = {r["doc_id"]: r["text"] for r in sanitise(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert all("Zorblatt" not in text for text in clean.values())
+
+
 def test_cut_and_best_fit():
     assert cut(1, 4) == [(0, 1)] and cut(8, 4) == [(0, 4), (4, 4)] and cut(9, 4) == [(0, 1), (1, 4), (5, 4)]
     lengths = np.random.default_rng(3).integers(1, 101, 500)
