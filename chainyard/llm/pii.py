@@ -5,7 +5,8 @@ by their form. Removing them is not enough when a word near one is known from
 elsewhere to go with it. How much a term t tells about an identifier e is the
 pointwise mutual information log2(p(e|t) / p(e)), here as a share of all there
 is to know, log2(1 / p(e)). Terms above one threshold are generalised, above a
-higher one removed.
+higher one removed, wherever they stand: far from the identifier or in a text
+without it they disclose it all the same.
 
 Probabilities come from the whole corpus and are all shares of its different
 texts, so copies of a document change none of them. A passage that many texts
@@ -96,26 +97,23 @@ def _hash(text: str) -> int:
     return xxhash.xxh64_intdigest(text) - (1 << 63)
 
 
-def nearby_terms(text: str, spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int, int]]:
-    """Words within reach of each identifier: (identifier, term, start, end), the first two as hashes.
-
-    Each identifier also comes once by itself, with None for the rest.
-    """
-    found = []
+def nearby_terms(text: str, spans: list[tuple[int, int, int]]) -> set[tuple[int, int | None]]:
+    """Hashes of each identifier and of every word within its reach; each identifier also comes once with None."""
+    found = set()
     for start, kind, end in spans:
         entity = _hash(f"{KINDS[kind]}:{text[start:end].lower()}")
-        found.append((entity, None, None, None))
+        found.add((entity, None))
         low, high = max(0, start - CONTEXT_CHARS), min(len(text), end + CONTEXT_CHARS)
         for m in _WORD.finditer(text, low, high):
             a, b = m.span()
             cut = a == low > 0 and text[a - 1].isalpha() or b == high < len(text) and text[b].isalpha()
             if not cut and not any(a < e and s < b for s, _, e in spans):
-                found.append((entity, _hash(m[0].lower()), a, b))
+                found.add((entity, _hash(m[0].lower())))
     return found
 
 
 FOUND_SCHEMA = ("doc_id bigint, text_hash bigint, spans array<struct<start:int,kind:int,end:int>>, "
-                "near array<struct<entity:bigint,term:bigint,start:int,end:int>>")
+                "near array<struct<entity:bigint,term:bigint>>")
 
 
 def _hashed(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -126,7 +124,7 @@ def _hashed(docs: DataFrame, key: str, text: str) -> DataFrame:
 def find_direct(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Direct identifiers of every whole text and the terms near them, one row per document."""
     span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
-    near = pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
+    near = pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64())]))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
@@ -218,20 +216,47 @@ def revealing_pairs(docs: DataFrame, found: DataFrame, text: str = "text", least
             .select("entity", "term", F.when(F.col("share") >= remove_at, len(KINDS) + 1).otherwise(len(KINDS)).alias("kind")))
 
 
+def find_terms(docs: DataFrame, wanted: np.ndarray, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Every place of the terms that ``wanted`` may hold, outside direct identifiers: ``doc_id, text_hash, term, start, end``."""
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms = TermFinder(wanted)
+        for rows, texts in text_slices(batches):
+            owner, places = [], []
+            for i, t in enumerate(texts):
+                words = terms(t)
+                if not words:
+                    continue
+                spans, at, covered = direct_spans(t), 0, 0
+                for m in _WORD.finditer(t):
+                    if m[0] in words:
+                        a, b = m.span()
+                        while at < len(spans) and spans[at][0] < b:
+                            covered = max(covered, spans[at][2])
+                            at += 1
+                        if covered <= a:
+                            owner.append(i)
+                            places.append((words[m[0]], a, b))
+            found = rows.select(["doc_id", "text_hash"]).take(pa.array(owner, pa.int64()))
+            term, start, end = zip(*places) if places else ((), (), ())
+            yield pa.RecordBatch.from_arrays([*found.columns, pa.array(term, pa.int64()), pa.array(start, pa.int32()), pa.array(end, pa.int32())],
+                                             names=["doc_id", "text_hash", "term", "start", "end"])
+
+    return _hashed(docs, key, text).mapInArrow(find, "doc_id bigint, text_hash bigint, term bigint, start int, end int")
+
+
 def personal_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", **thresholds) -> DataFrame:
     """All spans of every document: ``doc_id, text_hash, direct, spans``.
 
-    ``direct`` and ``spans`` (which adds the revealing terms) are arrays of
-    (start, kind, end) in that order, in code points, end exclusive. NULL and
+    ``direct`` and ``spans`` (which adds the revealing terms, in all texts) are
+    arrays of (start, kind, end) in that order, in code points, end exclusive. NULL and
     empty texts have none.
     """
     found = stage(find_direct(docs, key, text), "identifiers")
-    near = found.select("doc_id", "text_hash", F.explode("near").alias("n")).select(
-        "doc_id", "text_hash", "n.entity", "n.term", "n.start", "n.end")
-    added = (near.join(revealing_pairs(docs, found, text, **thresholds), ["entity", "term"])
-             .groupBy("doc_id", "text_hash", "start", "end").agg(F.max("kind").cast("int").alias("kind"))
+    terms = stage(revealing_pairs(docs, found, text, **thresholds).groupBy("term").agg(F.max("kind").cast("int").alias("kind")),
+                  "revealing-terms")
+    added = (find_terms(docs, bit_map(terms, "term"), key, text).join(terms, "term")
              .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-             .agg(F.collect_list(F.struct("start", "kind", "end")).alias("added")))
+             .agg(F.collect_set(F.struct("start", "kind", "end")).alias("added")))
     rows = found.join(added, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
     return rows.select("doc_id", "text_hash", F.col("spans").alias("direct"), F.when(
         F.col("added").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", "added"))).alias("spans"))

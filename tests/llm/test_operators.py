@@ -114,6 +114,16 @@ def test_terms_of_a_shared_passage_are_examined(spark):
     assert all("Zorblatt" not in text for text in clean.values())
 
 
+def test_revealing_terms_are_removed_in_all_texts(spark):
+    # Names and addresses are made up for the test.
+    rows = [(i, f"{prose(i, 3)} write Zorblatt at agent@mail.example.com {prose(i + 100, 60)} ZORBLATT, zorblatt@mail.example.com") for i in range(5)]
+    rows += [(5, f"{prose(5, 20)} (Zorblatt) {prose(6, 20)}")]
+    rows += [(i, f"write about {prose(i, 20)}") for i in range(10, 200)]
+    clean = {r["doc_id"]: r["text"] for r in sanitise(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert all("zorblatt" not in text.lower() for text in clean.values())
+    assert clean[0].count("[EMAIL]") == 2 and clean[5].startswith(prose(5, 20)) and clean[10] == rows[6][1]
+
+
 def test_cut_and_best_fit():
     assert cut(1, 4) == [(0, 1)] and cut(8, 4) == [(0, 4), (4, 4)] and cut(9, 4) == [(0, 1), (1, 4), (5, 4)]
     lengths = np.random.default_rng(3).integers(1, 101, 500)
