@@ -7,6 +7,11 @@ document is done when every process has passed its latest register, long before
 most processes end. Two documents agree in a register with the probability
 Jaccard similarity of their weighted shingles.
 
+Where one version of a text repeats lines, that is far below the similarity of
+the sets. So a document with repeated shingles has a second signature, in which
+all weigh the same; without repeats both are equal. Of any two documents the
+equal-weight signatures agree with the probability that their sets are similar.
+
 Documents that agree in a band of registers are candidates. Candidates are
 verified on their whole sets of shingles. To keep a large group of copies from
 becoming all its pairs, a bucket's documents are compared with one of them at a
@@ -126,6 +131,18 @@ def band_keys(signatures: np.ndarray, band: int = BAND) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def document_bands(shingles: np.ndarray, owner: np.ndarray, texts: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct band keys of both signatures of every text, and where each text's keys begin (one more at the end)."""
+    shingles, owner, weight = weighted(shingles, owner)
+    keys = band_keys(prob_min_hash(shingles, owner, weight, texts))
+    repeating = np.unique(owner[weight > 1])
+    on = np.isin(owner, repeating)
+    even = band_keys(prob_min_hash(shingles[on], np.searchsorted(repeating, owner[on]), np.ones(on.sum()), len(repeating)))
+    of = np.repeat(np.concatenate([np.arange(texts), repeating]), keys.shape[1])
+    of, keys = np.unique(np.stack([of, np.concatenate([keys, even]).ravel()]), axis=1)
+    return keys, np.searchsorted(of, np.arange(texts + 1)).astype(np.int32)
+
+
 def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
     """``id`` and ``text``; a document without id goes by a hash of its text."""
     whole = F.col(text).cast("string")
@@ -137,11 +154,10 @@ def signatures(rows: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for part, texts in text_slices(batches, most=8 << 20):
-            keys = band_keys(prob_min_hash(*weighted(*shingler(texts)), len(texts)))
-            at = np.arange(len(texts) + 1, dtype=np.int32) * keys.shape[1]
+            keys, at = document_bands(*shingler(texts), len(texts))
             words = [xxhash.xxh128_digest(" ".join(t.lower().split())) for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [part.column("id"), pa.array(words, pa.binary()), pa.ListArray.from_arrays(at, keys.ravel())],
+                [part.column("id"), pa.array(words, pa.binary()), pa.ListArray.from_arrays(at, keys)],
                 names=["id", "words", "bands"])
 
     return rows.mapInArrow(sign, "id bigint, words binary, bands array<bigint>")

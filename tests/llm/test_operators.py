@@ -189,6 +189,16 @@ def test_near_duplicates(docs, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+def test_near_copies_with_repeated_lines(spark):
+    rows = []
+    for i in range(30):
+        line, rest = prose(2 * i, 40), prose(2 * i + 1, 80).split()
+        rows.append((2 * i, " ".join([line, *rest])))
+        rows.append((2 * i + 1, " ".join([line] * 20 + rest[:40] + ["other"] + rest[41:])))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert all(r["class_id"] == r["doc_id"] // 2 * 2 for r in found)
+
+
 def test_similar_embeddings(spark):
     r = np.random.default_rng(2)
     centre = r.normal(size=(40, 16))
