@@ -63,10 +63,15 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", k
 
 def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                           keep: str = "largest") -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
+    """One row of every set of equal texts, with all its columns.
+
+    Of rows that repeat both id and text, any one stays.
+    """
     marks = exact_duplicates(docs.select(key, text), key, text, keep)
-    kept = marks.where("kept").select(F.col(key).alias("_kept_id")).distinct()
-    return docs.join(kept, F.col(key).eqNullSafe(F.col("_kept_id")), "left_semi")
+    kept = marks.where("kept").select(F.struct(F.col(key).alias("id"), F.col("text_sha256").alias("digest")).alias("_kept")).distinct()
+    digest = F.sha2(F.coalesce(F.col(text).cast("string"), F.lit("")), 256)
+    return (docs.withColumn("_row", F.struct(F.col(key).alias("id"), digest.alias("digest")))
+            .join(kept, F.col("_row") == F.col("_kept"), "left_semi").dropDuplicates(["_row"]).drop("_row"))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

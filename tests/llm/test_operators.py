@@ -60,6 +60,12 @@ def test_exact_duplicates(docs, nothing):
     assert exact_duplicates(nothing).count() == 0
 
 
+def test_one_row_stays_of_equal_texts_with_repeated_or_missing_ids(spark):
+    rows = [(1, "a"), (1, "a"), (2, "b"), (None, "b"), (None, "c"), (None, "c"), (3, "d"), (3, "e")]
+    kept = drop_exact_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert Counter(map(tuple, kept)) == Counter([(1, "a"), (2, "b"), (None, "c"), (3, "d"), (3, "e")])
+
+
 def test_shards_fit_their_limit(docs, nothing):
     rows = assign_shards(docs, ["doc_id"], limit=2000).collect()
     size = Counter()
