@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainyard.llm.texts import rank_encoder, text_slices, tokenizer_file
+from chainyard.llm.texts import byte_level_encoder, text_slices, tokenizer_file
 from chainyard.sources.feeds import read_table
 from chainyard.sources.staging import stage
 
@@ -47,7 +47,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, folder: str | None = None, key
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = rank_encoder(tokenizer_file(tokenizer, folder))
+        encode = byte_level_encoder(tokenizer_file(tokenizer, folder), special_tokens=True)
         for rows, texts in text_slices(batches):
             ids, at = encode(texts)
             ids = np.insert(ids, at[1:], end_id).astype("<u4")
@@ -135,7 +135,7 @@ def assemble(placed: DataFrame, pieces: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("offset", "ids"))), lambda p: p["ids"])).alias("ids"))
 
 
-def pack_documents(docs: DataFrame, tokenizer: str = "byte_bpe_50k.tiktoken", folder: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json", folder: str | None = None) -> DataFrame:
     """Cut and pack all documents into sequences of 1024 tokens: one row per piece with its place."""
     return pack(stage(token_pieces(docs, tokenizer, folder), "pieces"))
 

@@ -8,7 +8,7 @@ memory does not grow with the corpus.
 
 from __future__ import annotations
 
-import base64
+import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
@@ -180,18 +180,38 @@ BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N
 END_OF_TEXT = "<|endoftext|>"
 
 
-def rank_encoder(path: str) -> PieceEncoder:
-    """Encoder over a ``tiktoken`` rank file: the same ids as the ``tokenizers`` file of that vocabulary, several times faster."""
+def byte_level_tokens(path: str) -> list[bytes]:
+    """The bytes of every id of a byte-level ``tokenizers`` file; none for its special tokens."""
+    with open(path, encoding="utf-8") as f:
+        file = json.load(f)
+    # Such files write bytes as characters: visible Latin-1 ones as themselves, the others in order from U+0100.
+    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(sorted(set(range(256)) - set(visible)))}
+    vocabulary, special = file["model"]["vocab"], {token["id"] for token in file["added_tokens"]}
+    tokens = [b""] * (max([*vocabulary.values(), *special]) + 1)
+    for token, number in vocabulary.items():
+        if number not in special:
+            tokens[number] = bytes(map(byte.__getitem__, token))
+    return tokens
+
+
+def byte_level_encoder(path: str, special_tokens: bool = False) -> PieceEncoder:
+    """Encoder with the ids of a byte-level ``tokenizers`` file, through ``tiktoken``, which is several times faster.
+
+    The end-of-text token's name inside a text gives its id with
+    ``special_tokens``, and is plain text otherwise.
+    """
     import tiktoken
 
-    with open(path, "rb") as f:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, f)}
-    mark = len(ranks)
-    encoding = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: mark})
+    tokens = byte_level_tokens(path)
+    encoding = tiktoken.Encoding("ranks", pat_str=BYTE_LEVEL_WORDS, special_tokens={END_OF_TEXT: len(tokens) - 1},
+                                 mergeable_ranks={token: number for number, token in enumerate(tokens) if token})
+    mark = len(tokens) - 1
+    one = (lambda piece: encoding.encode(piece, allowed_special="all")) if special_tokens else encoding.encode_ordinary
 
     def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         if any(END_OF_TEXT in piece for piece in pieces):
-            return listed([encoding.encode(piece, allowed_special="all") for piece in pieces])
+            return listed([one(piece) for piece in pieces])
         ids = np.array(encoding.encode(END_OF_TEXT.join(pieces), allowed_special="all"), np.uint32)
         marks = np.flatnonzero(ids == mark)
         return ids[ids != mark], np.diff(marks, prepend=-1, append=len(ids)) - 1

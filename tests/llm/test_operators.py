@@ -143,7 +143,7 @@ def test_cut_and_best_fit():
 
 
 def test_packed_ids_match_the_library(spark, docs, nothing):
-    pieces = token_pieces(docs.where("doc_id IS NOT NULL"), "byte_bpe_50k.tiktoken", most=64, with_ids=True).cache()
+    pieces = token_pieces(docs.where("doc_id IS NOT NULL"), "byte_bpe_50k.json", most=64, with_ids=True).cache()
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
     whole = {}
     for r in sorted(pieces.collect(), key=lambda r: (r["doc_id"], r["piece"])):
@@ -153,7 +153,7 @@ def test_packed_ids_match_the_library(spark, docs, nothing):
         assert whole[r["doc_id"]] == library.encode(r["text"] or "", add_special_tokens=False).ids + [2]
     packed = assemble(pack(pieces, tokens=64), pieces).collect()
     assert sum(len(r["ids"]) for r in packed) == sum(map(len, whole.values())) and all(len(r["ids"]) <= 64 for r in packed)
-    assert pack(token_pieces(nothing, "byte_bpe_50k.tiktoken")).count() == 0
+    assert pack(token_pieces(nothing, "byte_bpe_50k.json")).count() == 0
 
 
 def test_key_index():
