@@ -31,6 +31,8 @@ from chainyard.sources.staging import stage
 #: A template subtree stands on at least so many pages of a host, and on more than this share of them.
 LEAST_PAGES = 8
 SHARE = 0.5
+#: Tasks among which the pages of one host are dealt when Spark has to shuffle them.
+HOST_PARTS = 64
 
 # Elements whose content is not text of the page, up to their end tag whatever stands between.
 RAW = ("script", "style", "title", "textarea", "noscript", "iframe", "template", "svg", "math")
@@ -248,10 +250,13 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
                 names=[key, "url", "text", "n_chars"])
 
     rows = pages.select(F.col(key).alias("key"), F.col(url).cast("string").alias("url"),
-                        F.col(html).cast("string").alias("html"), _host(url).alias("host"))
-    templates = site_templates(pages, url, html, least_pages, share)
+                        F.col(html).cast("string").alias("html"), _host(url).alias("host"),
+                        F.pmod(F.xxhash64(key, url), F.lit(HOST_PARTS)).cast("int").alias("part"))
+    # Stored, the templates have a known size: Spark sends them to every task if they are small, and else shuffles.
+    templates = stage(site_templates(pages, url, html, least_pages, share), "site-templates").select(
+        "*", F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("part"))
     kind = pages.schema[key].dataType.simpleString()
-    return (rows.join(templates, "host", "left").select("key", "url", "html", "template")
+    return (rows.join(templates, ["host", "part"], "left").select("key", "url", "html", "template")
             .mapInArrow(texts_of, f"`{key}` {kind}, url string, text string, n_chars bigint"))
 
 
