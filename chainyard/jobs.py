@@ -1,10 +1,10 @@
 """Runnable jobs: each takes a SparkSession and the folder holding the tables.
 
 The folder holds ``aug_feed``, ``po_feed``, ``product_list`` and
-``warehouse_list`` as Parquet. Jobs that write (extract folders, warehouse
-tables, stream outputs) place their outputs in a fresh folder under the
-session's work root (see ``chainyard.session.work_dir``) and return a
-DataFrame describing the result. Only small values (counts, bounds, the
+``warehouse_list`` as Parquet. Jobs that write extracts or warehouse tables keep
+them under fixed names (see ``chainyard.session.output_dir``), where the next run
+replaces them, and return a DataFrame describing the result; what a DataFrame
+reads stays as it is. Streams write to a fresh folder. Only small values (counts, bounds, the
 latest date) are read on the Spark driver; rows stay distributed.
 """
 
@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainyard.plans import extracts as ex
-from chainyard.session import work_dir
-from chainyard.sources.extract_store import without_order, write_extract
+from chainyard.session import output_dir, work_dir
+from chainyard.sources.extract_store import without_order
 from chainyard.sources.feeds import column_check, read_aug_feed, read_po_feed, table_path
+from chainyard.sources.store import TableStore
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -54,42 +55,43 @@ def extract_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_order(ex.extract_demand(read_aug_feed(spark, data_dir)))
 
 
-def _write_and_read_back(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    path = work_dir(spark, purpose)
-    write_extract(df, path)
-    return spark.read.parquet(path)
+def _publish(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Replace the output table ``name`` and return the rows it holds."""
+    outputs = TableStore(spark, output_dir(spark, "tables"))
+    outputs.replace({name: df})
+    return outputs.read(name)
 
 
 def logistics_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every feed row as a logistics record; return the written folder."""
-    written = _write_and_read_back(spark, ex.logistics_extract(read_aug_feed(spark, data_dir)), "logistics")
+    written = _publish(spark, ex.logistics_extract(read_aug_feed(spark, data_dir)), "logistics_extract")
     return without_order(written)
 
 
 def vendor_po_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the vendor/PO extract (one row per PO feed row); return the written folder."""
-    written = _write_and_read_back(spark, ex.vendor_po_extract(*_feeds(spark, data_dir)), "vendor-po")
+    written = _publish(spark, ex.vendor_po_extract(*_feeds(spark, data_dir)), "vendor_po_extract")
     return without_order(written)
 
 
 def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sorted product dimension; return it read back in sorted order."""
-    written = _write_and_read_back(spark, ex.product_dimension(read_aug_feed(spark, data_dir)), "product-dim")
+    written = _publish(spark, ex.product_dimension(read_aug_feed(spark, data_dir)), "product_dimension")
     return written.orderBy(F.col("sku_id").asc_nulls_last(), F.col("product_type").asc_nulls_last())
 
 
 def warehouse_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the sorted warehouse dimension; return it read back in sorted order."""
-    written = _write_and_read_back(spark, ex.warehouse_dimension(read_aug_feed(spark, data_dir)), "wh-dim")
+    written = _publish(spark, ex.warehouse_dimension(read_aug_feed(spark, data_dir)), "warehouse_dimension")
     return written.orderBy("warehouse_id", "location")
 
 
 def extract_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the seven extracts to a fresh folder; one row per extract with rows written."""
+    """Replace the seven written extracts; one row per extract with rows written."""
     from chainyard.plans.warehouse import write_all_extracts
 
     aug, pos = _feeds(spark, data_dir)
-    return write_all_extracts(spark, aug, pos, work_dir(spark, "extracts"))
+    return write_all_extracts(spark, aug, pos, output_dir(spark, "extracts"))
 
 
 def last_row_per_po(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,9 +195,8 @@ def dropped_duplicates_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the feed with consistent text, possible values and no repeated rows; return the written feed."""
     from chainyard.plans.cleaning import clean_feed as clean
-    from chainyard.sources.staging import stage
 
-    return stage(clean(read_aug_feed(spark, data_dir)), "clean-feed")
+    return _publish(spark, clean(read_aug_feed(spark, data_dir)), "clean_feed")
 
 
 # ---------------------------------------------------------------- analytics
@@ -296,21 +297,17 @@ def approx_heavy_skus(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- warehouse
 
 
-def fresh_warehouse(spark: SparkSession):
-    """A new, empty warehouse database in its own folder under the work root."""
-    import uuid
-
+def stored_warehouse(spark: SparkSession, database: str = "supply_chain"):
+    """The warehouse database that every job refreshes."""
     from chainyard.plans.warehouse import Warehouse
 
-    return Warehouse(spark, database=f"supply_chain_{uuid.uuid4().hex[:10]}",
-                     location=work_dir(spark, "warehouse"))
+    return Warehouse(spark, database, output_dir(spark, database))
 
 
-def _load_through(spark: SparkSession, data_dir: str, table: str, passing_parents: bool = False) -> DataFrame:
-    """Load the parents of ``table`` and then ``table`` itself, strictly, into a fresh warehouse.
+def _load_through(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """Fill the parents of ``table`` with their rule-passing rows, then refresh ``table`` by its own rules.
 
-    With ``passing_parents`` the parents take their rule-passing rows only, so that
-    their faults don't keep ``table`` from its own load. Only the feeds needed are read.
+    Only the feeds needed are read.
     """
     from chainyard.schema import TABLE_EXTRACT, TABLES
 
@@ -318,15 +315,12 @@ def _load_through(spark: SparkSession, data_dir: str, table: str, passing_parent
     aug = read_aug_feed(spark, data_dir)
     pos = read_po_feed(spark, data_dir) if "purchase_order" in needed else None
     extracts = {TABLE_EXTRACT[t]: ex.EXTRACTS[TABLE_EXTRACT[t]](aug, pos) for t in needed}
-    wh = fresh_warehouse(spark)
+    own = extracts.pop(TABLE_EXTRACT[table])
+    wh = stored_warehouse(spark)
     wh.create_tables()
-    if passing_parents:
-        own = extracts.pop(TABLE_EXTRACT[table])
-        wh.load_passing(extracts, work_dir(spark, "quarantine"))
-        wh.load(table, own)
-    else:
-        for name in needed:
-            wh.load(name, extracts[TABLE_EXTRACT[name]])
+    if extracts:
+        wh.load_passing(extracts)
+    wh.load(table, own)
     return wh.read(table)
 
 
@@ -359,22 +353,22 @@ def load_vendor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_purchase_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load product and vendor, then refresh purchase_order; raises LoadRejected on any breach."""
+    """Fill product and vendor, then refresh purchase_order; rows that break a rule are set aside."""
     return _load_through(spark, data_dir, "purchase_order")
 
 
 def load_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load warehouse and product, then refresh inventory; raises LoadRejected on any breach."""
+    """Fill warehouse and product, then refresh inventory; raises LoadRejected on any breach."""
     return _load_through(spark, data_dir, "inventory")
 
 
 def load_shipment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the parents with passing rows, then refresh shipment, orphans dropped; raises LoadRejected on any breach."""
-    return _load_through(spark, data_dir, "shipment", passing_parents=True)
+    """Fill the parents, then refresh shipment, orphans dropped; raises LoadRejected on any breach."""
+    return _load_through(spark, data_dir, "shipment")
 
 
 def load_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load product, then refresh demand; raises LoadRejected on any breach."""
+    """Fill product, then refresh demand; raises LoadRejected on any breach."""
     return _load_through(spark, data_dir, "demand")
 
 
@@ -382,9 +376,9 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the extracts, then create missing tables and load all seven, parents first."""
     from chainyard.plans.warehouse import write_all_extracts
 
-    folder = work_dir(spark, "extracts")
-    write_all_extracts(spark, *_feeds(spark, data_dir), folder).collect()
-    counts, _ = fresh_warehouse(spark).build(folder)
+    folder = output_dir(spark, "extracts")
+    write_all_extracts(spark, *_feeds(spark, data_dir), folder)
+    counts, _ = stored_warehouse(spark).build(folder)
     return counts
 
 
@@ -392,23 +386,23 @@ def recreate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the extracts, drop every table, recreate the seven and load them."""
     from chainyard.plans.warehouse import write_all_extracts
 
-    folder = work_dir(spark, "extracts")
-    write_all_extracts(spark, *_feeds(spark, data_dir), folder).collect()
-    counts, _ = fresh_warehouse(spark).build(folder, recreate=True)
+    folder = output_dir(spark, "extracts")
+    write_all_extracts(spark, *_feeds(spark, data_dir), folder)
+    counts, _ = stored_warehouse(spark).build(folder, recreate=True)
     return counts
 
 
 def load_shipped_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fresh build from the two shipped lists only; the five other loads are skipped."""
+    """Fresh build from the two shipped lists only, bad rows set aside; the five other loads are skipped."""
     from chainyard.schema import TABLES
     from chainyard.sources.feeds import read_table, with_stored_order
 
-    wh = fresh_warehouse(spark)
+    wh = stored_warehouse(spark)
     wh.recreate()
     lists = {"product": with_stored_order(read_table(spark, data_dir, "product_list")),
              "warehouse": with_stored_order(read_table(spark, data_dir, "warehouse_list"))}
     for spec in TABLES:
-        wh.load(spec.name, lists.get(spec.name))
+        wh.load(spec.name, lists.get(spec.name), strict=False)
     return wh.row_counts()
 
 
@@ -416,16 +410,18 @@ def csv_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the extracts as CSV, load a warehouse from them, and account for every row read."""
     from chainyard.plans.warehouse import build_from_csv, write_all_extracts
 
-    folder = work_dir(spark, "csv-extracts")
+    folder = output_dir(spark, "csv_extracts")
     write_all_extracts(spark, *_feeds(spark, data_dir), folder, fmt="csv")
-    return build_from_csv(fresh_warehouse(spark), folder, work_dir(spark, "quarantine"))
+    wh = stored_warehouse(spark)
+    wh.recreate()
+    return build_from_csv(wh, folder)
 
 
 def load_order_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the PO feed into a table without a key, for listed SKUs and known vendors only."""
     from chainyard.sources.feeds import ORDER, read_table
 
-    wh = fresh_warehouse(spark)
+    wh = stored_warehouse(spark, "procurement")
     wh.load_unkeyed("order_book", read_po_feed(spark, data_dir).withColumnRenamed("feed_row", ORDER), [
         ("sku_id", read_table(spark, data_dir, "product_list").select("sku_id")),
         ("vendor_id", read_aug_feed(spark, data_dir).select("vendor_id"))])
@@ -433,10 +429,9 @@ def load_order_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _passing_warehouse(spark: SparkSession, data_dir: str):
-    """A fresh warehouse holding the rule-passing rows of the extracts; also the quarantine rows."""
-    wh = fresh_warehouse(spark)
-    quarantined = wh.load_passing(_extracts(spark, data_dir), work_dir(spark, "quarantine"))
-    return wh, quarantined
+    """The warehouse, refilled with the rule-passing rows of the extracts; also the rows set aside."""
+    wh = stored_warehouse(spark)
+    return wh, wh.load_passing(_extracts(spark, data_dir))
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,15 +11,17 @@ table from its extract:
    the write read the same rows and the write never reads the table it
    replaces;
 6. check not-NULL, value, foreign-key (against the stored parents) and
-   primary-key rules in one aggregate; any breach raises ``LoadRejected``
-   and leaves the stored table as it was;
-7. write the new rows to a new folder and point the table at it;
-8. empty every table that depends on this one (a full refresh deletes every
-   parent row, so every dependant row goes, as ON DELETE CASCADE would).
-
-A write that fails leaves the table and its dependants as they were. The
-cascade is not atomic: a failure during step 8 can leave some dependants
-filled; rerunning the load restores a consistent state.
+   primary-key rules in one aggregate. In a strict load any breach raises
+   ``LoadRejected`` and leaves everything as it was; otherwise the rows that
+   break a rule are set aside whole, with their reasons;
+7. replace the table, empty every table that depends on it (a full refresh
+   deletes every parent row, so every dependant row goes, as ON DELETE CASCADE
+   would) and put the rows set aside in place, all at once.
+
+A ``TableStore`` in the database's folder names the current rows of every table,
+so a load or cascade that stops midway leaves all tables as they were. The
+catalog's tables follow it for use in SQL; they are pointed at the new folders
+one after another, and a run that stops there is made good by the next one.
 """
 
 from __future__ import annotations
@@ -27,8 +29,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import re
-import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -50,12 +51,16 @@ from chainyard.plans.extracts import build_extracts
 from chainyard.schema import TABLE_BY_NAME, TABLE_EXTRACT, TABLES, TableSpec, descendants_of
 from chainyard.session import run_together
 from chainyard.sources.csv import MISSING_VALUES
-from chainyard.sources.staging import stage
-from chainyard.sources.extract_store import read_extract, write_extract
+from chainyard.sources.extract_store import current_extracts, read_extract
 from chainyard.sources.feeds import ORDER_COLUMNS
+from chainyard.sources.staging import stage
+from chainyard.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+#: Before a table's name: the rows that its last load set aside.
+ASIDE = "_aside_"
+
 
 class LoadRejected(RuntimeError):
     """A load found rule violations and wrote nothing."""
@@ -76,6 +81,8 @@ class LoadReport:
     rows_written: int = 0
     emptied: list[str] = field(default_factory=list)
     skipped: bool = False
+    #: Rows set aside, by the rule they break; a row may break several.
+    set_aside: dict[str, int] = field(default_factory=dict)
 
 
 @dataclass
@@ -88,7 +95,7 @@ class UnkeyedReport:
 
 def write_all_extracts(spark: SparkSession, aug: DataFrame, pos: DataFrame, out_dir: str,
                        fmt: str = "parquet") -> DataFrame:
-    """Write the seven extracts under ``out_dir``, one folder each, replacing old copies.
+    """Write the seven extracts under ``out_dir``, then replace the old copies together.
 
     Each extract's write is one job that reads only the columns it needs
     (Parquet column pruning), so together they read about one scan's worth
@@ -101,19 +108,15 @@ def write_all_extracts(spark: SparkSession, aug: DataFrame, pos: DataFrame, out_
 
     from chainyard.sources.csv import write_csv
 
-    def write_one(name: str, df: DataFrame) -> tuple[str, int]:
-        path = f"{out_dir.rstrip('/')}/{name}"
-        seen = Observation(f"rows_{name}")
-        observed = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-        if fmt == "csv":
-            write_csv(observed, path)
-        else:
-            write_extract(observed, path)
-        return name, int(seen.get["rows"])
-
-    # The seven writes are independent jobs; they run together.
-    counts = run_together([lambda n=n, d=d: write_one(n, d) for n, d in build_extracts(aug, pos).items()])
-    return spark.createDataFrame(counts, "extract string, rows_written bigint")
+    extracts = build_extracts(aug, pos)
+    seen = {name: Observation(f"rows_{name}") for name in extracts}
+    observed = {name: df.observe(seen[name], F.count(F.lit(1)).alias("rows")) for name, df in extracts.items()}
+    store = TableStore(spark, out_dir)
+    if fmt == "csv":
+        store.replace(observed, write_csv)
+    else:
+        store.replace(observed)
+    return spark.createDataFrame([(name, int(seen[name].get["rows"])) for name in extracts], "extract string, rows_written bigint")
 
 
 def _safe_name(name: str) -> str:
@@ -143,11 +146,32 @@ class Warehouse:
         where = f" LOCATION '{self.location}'" if self.location else ""
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`{where}")
 
+    @property
+    def store(self) -> TableStore:
+        """Which folder holds the current rows of each table."""
+        return TableStore(self.spark, self.spark.catalog.getDatabase(self.database).locationUri)
+
     def create_tables(self) -> None:
         """Create any of the seven tables that is missing; existing ones are kept."""
         self.create_database()
-        for spec in TABLES:
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(spec.name)} ({spec.ddl()}) USING parquet")
+        held = self.store.folders().keys() | set(self.table_names())
+        missing = [spec for spec in TABLES if spec.name not in held]
+        if missing:
+            self.store.replace({spec.name: self.spark.createDataFrame([], spec.ddl()) for spec in missing})
+        self.publish()
+
+    def publish(self) -> None:
+        """Let the catalog's tables show the current rows."""
+        known = set(self.table_names())
+        for name, folder in self.store.folders().items():
+            if name.startswith(ASIDE):
+                continue
+            if name not in known:
+                ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in self.spark.read.parquet(folder).schema)
+                self.spark.sql(f"CREATE TABLE {self.qualified(name)} ({ddl}) USING parquet LOCATION '{folder}'")
+            else:
+                self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{folder}'")
+                self.spark.catalog.refreshTable(self.qualified(name))
 
     def table_names(self) -> list[str]:
         """User tables of the database, by name (temporary views excluded)."""
@@ -156,6 +180,7 @@ class Warehouse:
     def drop_all_tables(self) -> None:
         """Drop every table of the database, whatever it holds."""
         self.create_database()
+        self.store.commit(dict.fromkeys(self.store.folders()))
         for name in self.table_names():
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
 
@@ -164,26 +189,28 @@ class Warehouse:
         self.create_tables()
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.table(self.qualified(table))
+        """The rows the table holds now; later loads don't touch them."""
+        folder = self.store.folders().get(table)
+        return self.spark.read.parquet(folder) if folder else self.spark.table(self.qualified(table))
 
-    def truncate(self, table: str) -> None:
-        self.spark.sql(f"TRUNCATE TABLE {self.qualified(table)}")
+    def set_aside(self, table: str) -> DataFrame | None:
+        """The rows that the table's last load set aside, whole, with their ``reasons``; None if it never did."""
+        folder = self.store.folders().get(ASIDE + table)
+        return self.spark.read.parquet(folder) if folder else None
 
-    def overwrite(self, table: str, rows: DataFrame) -> None:
-        """Replace the rows of one of the seven tables."""
-        self.replace_rows(table, rows.select(*[F.col(c).cast(t).alias(c) for c, t in TABLE_BY_NAME[table].all_columns]))
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the rows of several tables at once; if a write fails, all keep their old rows."""
+        self.store.replace({name: self._typed(name, rows) for name, rows in tables.items()})
+        self.publish()
 
-    def replace_rows(self, table: str, rows: DataFrame) -> None:
-        """Write ``rows`` to a new folder, then point the table at it.
+    @staticmethod
+    def _typed(table: str, rows: DataFrame) -> DataFrame:
+        spec = TABLE_BY_NAME.get(table)
+        return rows.select(*[F.col(c).cast(t).alias(c) for c, t in spec.all_columns]) if spec else rows
 
-        A write that fails leaves the old rows in place. Superseded folders stay
-        under the database's folder for readers that still use them.
-        """
-        home = self.spark.catalog.getDatabase(self.database).locationUri.rstrip("/")
-        folder = f"{home}/{_safe_name(table)}-{uuid.uuid4().hex[:12]}"
-        rows.write.parquet(folder)
-        self.spark.sql(f"ALTER TABLE {self.qualified(table)} SET LOCATION '{folder}'")
-        self.spark.catalog.refreshTable(self.qualified(table))
+    def overwrite(self, table: str, rows: DataFrame) -> None:
+        """Replace the rows of one table."""
+        self.replace_all({_safe_name(table): rows})
 
     # ---------------------------------------------------------------- loads
 
@@ -201,8 +228,13 @@ class Warehouse:
         flagged = flag_rules(staged, spec, parents, within=kept, first_per_key=True)
         return stage(flagged, f"load-{spec.name}")
 
-    def load(self, table: str, extract: DataFrame | None, load_time: dt.datetime | None = None) -> LoadReport:
-        """Refresh one table from its extract; see the module notes for the steps."""
+    def load(self, table: str, extract: DataFrame | None, load_time: dt.datetime | None = None,
+             strict: bool | None = None) -> LoadReport:
+        """Refresh one table from its extract; see the module notes for the steps.
+
+        ``strict`` says whether a row that breaks a rule fails the load or is set
+        aside; left out, the table's own setting holds.
+        """
         spec = TABLE_BY_NAME[table]
         if extract is None:
             log.warning("extract for %s not found; skipping its load", table)
@@ -210,32 +242,38 @@ class Warehouse:
         load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         staged = self.stage(spec, extract, load_time)
         kept = F.col("_first") & ~F.col("_orphan")
+        sound = kept & (F.size(FAILED) == 0)
         counts = staged.agg(
             F.count(F.lit(1)).alias("rows"),
             F.count_if(~F.col("_first")).alias("dups"),
             F.count_if(F.col("_orphan")).alias("orphans"),
-            F.count_if(kept).alias("kept"),
+            F.count_if(sound).alias("sound"),
         )
         by_rule = staged.filter(kept).select(F.explode(FAILED).alias("rule")).groupBy("rule").count()
-        summary, breaches = run_together([lambda: counts.first(), by_rule.collect])
-        if breaches:
-            raise LoadRejected(table, {r["rule"]: r["count"] for r in breaches})
+        summary, broken = run_together([lambda: counts.first(), by_rule.collect])
+        breaches = {r["rule"]: r["count"] for r in broken}
+        if breaches and (spec.strict if strict is None else strict):
+            raise LoadRejected(table, breaches)
         if summary["dups"]:
             log.warning("%s: dropped %d rows after the first of their key", table, summary["dups"])
         if summary["orphans"]:
             log.warning("%s: dropped %d rows whose parent row is missing", table, summary["orphans"])
-        self.overwrite(table, staged.filter(kept))
+        if breaches:
+            log.warning("%s: set rows aside that break rules: %s", table, breaches)
         emptied = descendants_of(table)
-        for child in emptied:
-            self.truncate(child)
-        return LoadReport(table, summary["rows"], summary["dups"], summary["orphans"], summary["kept"], emptied)
+        aside = staged.filter(kept & ~sound).withColumn("reasons", F.array_sort(F.array_distinct(FAILED)))
+        self.replace_all({table: staged.filter(sound), ASIDE + table: aside.drop("_first", "_orphan", FAILED, *ORDER_COLUMNS)}
+                         | {child: staged.sparkSession.createDataFrame([], TABLE_BY_NAME[child].ddl()) for child in emptied})
+        return LoadReport(table, summary["rows"], summary["dups"], summary["orphans"], summary["sound"], emptied,
+                          set_aside=breaches)
 
     def build(self, extract_dir: str, recreate: bool = False, load_time: dt.datetime | None = None,
-              fmt: str = "parquet") -> tuple[DataFrame, list[LoadReport]]:
+              fmt: str = "parquet", strict: bool | None = None) -> tuple[DataFrame, list[LoadReport]]:
         """Create (or drop and recreate) the tables and load all seven, parents first.
 
-        Extracts are folders named after the extract, in ``fmt`` ("parquet"
-        or "csv"). A missing extract folder is skipped with a warning. The first load that
+        Extracts are those that ``write_all_extracts`` left in ``extract_dir``, or
+        folders there named after the extract, in ``fmt`` ("parquet" or "csv").
+        ``strict`` is passed to every load. A missing extract folder is skipped with a warning. The first load that
         fails stops the build and raises; tables loaded before it keep their
         new rows. Returns the row counts and one report per table.
         """
@@ -243,11 +281,10 @@ class Warehouse:
             self.recreate()
         else:
             self.create_tables()
-        reports = []
+        reports, folders = [], current_extracts(self.spark, extract_dir)
         for spec in TABLES:
-            path = f"{extract_dir.rstrip('/')}/{TABLE_EXTRACT[spec.name]}"
-            extract = read_extract(self.spark, path, fmt, spec.columns)
-            reports.append(self.load(spec.name, extract, load_time))
+            extract = read_extract(self.spark, folders(TABLE_EXTRACT[spec.name]), fmt, spec.columns)
+            reports.append(self.load(spec.name, extract, load_time, strict))
         return self.row_counts(), reports
 
     def load_unkeyed(self, table: str, rows: DataFrame,
@@ -270,10 +307,8 @@ class Warehouse:
             left = current.count()
             report.dropped[column] = report.dropped.get(column, 0) + held - left
             held = left
-        ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in current.schema if f.name in names)
         self.create_database()
-        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.qualified(table)} ({ddl}) USING parquet")
-        self.replace_rows(table, current.select(*self.read(table).columns))
+        self.overwrite(table, current.select(*[F.col(f"`{c}`") for c in names]))
         log.warning("%s: %d repeated rows kept, first %s; rows dropped per filter %s", table, repeats,
                     report.first_repeats, report.dropped)
         return report
@@ -311,12 +346,13 @@ class Warehouse:
         """Delete the rows of ``table`` whose key is in ``keys``, and their dependants, transitively.
 
         ``keys`` holds the parent's key columns. Each affected table's removed
-        keys are computed from the rows removed from its parents; remaining
-        rows are staged as Parquet before the table is overwritten.
+        keys are computed from the rows removed from its parents; all tables
+        then change at once.
         Returns rows removed per table, zero included.
         """
         spec = TABLE_BY_NAME[table]
         removed: dict[str, DataFrame] = {}
+        remaining: dict[str, DataFrame] = {}
         counts: dict[str, int] = {t.name: 0 for t in TABLES}
         cond_keys = keys.select(*spec.key).distinct()
         affected = [table] + descendants_of(table)
@@ -335,71 +371,67 @@ class Warehouse:
                 continue
             doomed = stage(reduce(lambda a, b: a.union(b), marks).distinct(), f"removed-{name}")
             same_key = [current[k].eqNullSafe(doomed[k]) for k in tspec.key]
-            remaining = stage(current.join(doomed, same_key, "left_anti"), f"remaining-{name}")
             counts[name] = doomed.count()
             removed[name] = doomed
             if counts[name]:
-                self.overwrite(name, remaining)
+                remaining[name] = current.join(doomed, same_key, "left_anti")
+        self.replace_all(remaining)
         rows = [(t.name, counts[t.name]) for t in TABLES]
         return self.spark.createDataFrame(rows, "table_name string, rows_removed bigint")
 
     # ---------------------------------------------------------------- quarantine
 
-    def load_passing(self, extracts: dict[str, DataFrame], quarantine_path: str,
-                     load_time: dt.datetime | None = None) -> DataFrame:
+    def load_passing(self, extracts: dict[str, DataFrame], load_time: dt.datetime | None = None) -> DataFrame:
         """Load every extract row that passes, parents first; set the others aside with reasons.
 
         Reasons: 'duplicate' (after the first of its key), 'orphan' (a kept
         shipment whose order is not a loaded PO), and each rule it breaks,
-        foreign keys judged against the parents' loaded rows. Quarantined
-        rows are written whole under ``quarantine_path/<table>`` with their
-        reasons. Tables without an extract are left alone; a table's parents
-        must be among the extracts. Returns one row per quarantined row.
+        foreign keys judged against the parents' loaded rows. ``set_aside`` gives
+        the other rows whole. Tables without an extract are left alone; a table's
+        parents must be among the extracts. Returns one row per row set aside.
         """
         load_time = load_time or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         self.create_tables()
         loaded: dict[str, DataFrame] = {}
 
-        def load_one(spec: TableSpec) -> DataFrame:
+        def mark(spec: TableSpec) -> DataFrame:
             extract = apply_defaults(extracts[TABLE_EXTRACT[spec.name]], spec, load_time)
             orders = loaded.get(spec.orphan_filter.parent) if spec.orphan_filter is not None else None
             staged = staged_rows(extract, spec, orders)
             parents = {fk.parent: loaded[fk.parent] for fk in spec.foreign_keys
                        if fk.parent in loaded and (spec.orphan_filter is None or fk != spec.orphan_filter)}
-            kept = F.col("_first") & ~F.col("_orphan")
             flagged = flag_rules(staged, spec, parents, ("foreign_key", "not_null", "check"))
             reasons = (F.when(~F.col("_first"), F.array(F.lit("duplicate")))
                        .when(F.col("_orphan"), F.array(F.lit("orphan")))
                        .otherwise(F.array_sort(F.array_distinct(F.col(FAILED)))))
-            # Both writes below read these rows, so they are staged once.
-            marked = stage(flagged.withColumn("reasons", reasons), f"marked-{spec.name}")
-            rejected = marked.filter(F.size("reasons") > 0).drop("_first", "_orphan", FAILED)
-            target = f"{quarantine_path.rstrip('/')}/{spec.name}"
-            run_together([lambda: self.overwrite(spec.name, marked.filter(kept & (F.size("reasons") == 0))),
-                          lambda: rejected.write.mode("overwrite").parquet(target)])
-            return self.spark.read.parquet(target).select(
-                F.lit(spec.name).alias("table_name"), null_safe_key(spec.key).alias("row_key"), "reasons")
+            # The passing and the other rows are both read from here, so they are staged once.
+            return stage(flagged.withColumn("reasons", reasons).drop("_first", "_orphan", FAILED), f"marked-{spec.name}")
 
         # Tables whose parents are all loaded go together, level by level.
         out = []
         pending = [t for t in TABLES if TABLE_EXTRACT[t.name] in extracts]
         while pending:
             ready = [t for t in pending if all(fk.parent in loaded for fk in t.foreign_keys)]
-            out += run_together([lambda t=t: load_one(t) for t in ready])
+            marked = dict(zip([t.name for t in ready], run_together([lambda t=t: mark(t) for t in ready])))
+            self.replace_all({name: rows.where(F.size("reasons") == 0) for name, rows in marked.items()}
+                             | {ASIDE + name: rows.where(F.size("reasons") > 0) for name, rows in marked.items()})
             for t in ready:
                 loaded[t.name] = self.read(t.name)
+                out.append(self.set_aside(t.name).select(
+                    F.lit(t.name).alias("table_name"), null_safe_key(t.key).alias("row_key"), "reasons"))
             pending = [t for t in pending if t not in ready]
         return reduce(lambda a, b: a.unionByName(b), out)
 
 
-def build_from_csv(wh: Warehouse, folder: str, quarantine_path: str) -> DataFrame:
+def build_from_csv(wh: Warehouse, folder: str) -> DataFrame:
     """Load the CSV extracts under ``folder``, set bad rows aside, and account for every row read.
 
     One row per table: rows read, duplicates, orphans, rejected rows and rows held.
     """
-    extracts = {TABLE_EXTRACT[t.name]: read_extract(wh.spark, f"{folder.rstrip('/')}/{TABLE_EXTRACT[t.name]}", "csv",
-                                                    t.columns, MISSING_VALUES) for t in TABLES}
-    aside = wh.load_passing(extracts, quarantine_path)
+    folders = current_extracts(wh.spark, folder)
+    extracts = {TABLE_EXTRACT[t.name]: read_extract(wh.spark, folders(TABLE_EXTRACT[t.name]), "csv", t.columns, MISSING_VALUES)
+                for t in TABLES}
+    aside = wh.load_passing(extracts)
     read = reduce(lambda a, b: a.unionByName(b), [
         extracts[TABLE_EXTRACT[t.name]].agg(F.lit(t.name).alias("table_name"), F.count(F.lit(1)).alias("rows_read"))
         for t in TABLES])

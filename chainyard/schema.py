@@ -122,6 +122,8 @@ class TableSpec:
     date_columns: tuple[str, ...] = ()
     # A foreign key whose orphans are dropped and counted instead of rejected.
     orphan_filter: ForeignKey | None = None
+    # Whether a row that breaks a rule fails the load; if not, such rows are set aside.
+    strict: bool = True
 
     @property
     def column_names(self) -> tuple[str, ...]:
@@ -185,6 +187,7 @@ PURCHASE_ORDER = TableSpec(
         Check("promised_delivery_date", "promised_delivery_date >= po_date"),
     ),
     date_columns=("po_date", "promised_delivery_date"),
+    strict=False,
 )
 
 INVENTORY_COUNTS = ("stock_available", "on_hand_qty", "in_transit_qty", "reorder_point", "safety_stock")

@@ -57,7 +57,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for one job's outputs, under the shared work root.
+    """A fresh folder for one job's intermediate rows, under the shared work root.
 
     The root is ``spark.chainyard.workDir`` when set, else a folder beside the
     session's checkpoints. Every call returns a new, unused path.
@@ -68,6 +68,17 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def output_dir(spark: SparkSession, name: str) -> str:
+    """The folder of an output that later runs replace: the same path in every session with the same settings.
+
+    It lies under ``spark.chainyard.workDir`` when set, else under
+    ``spark.checkpoint.dir``. A local session without either keeps its outputs
+    beside its own checkpoints.
+    """
+    root = spark.conf.get(WORK_DIR_CONF, None) or spark.conf.get("spark.checkpoint.dir", None)
+    return f"{(root or checkpoint_dir(spark)).rstrip('/')}/chainyard-outputs/{name}"
+
+
 def run_together(tasks, workers: int = 8) -> list:
     """Run independent Spark actions from driver threads, so their jobs share the cluster.
 

@@ -43,8 +43,8 @@ _OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Replace the CSV folder at ``path`` with ``df``."""
-    df.write.mode("overwrite").options(**_OPTIONS).csv(path)
+    """Write ``df`` as a new CSV folder."""
+    df.write.options(**_OPTIONS).csv(path)
 
 
 def _cast(text: Column, dtype: T.DataType) -> Column:

@@ -2,21 +2,24 @@
 
 An extract is written as a folder of Parquet part files that keeps its order
 columns (``_ord``, ``_sub``) beside the data, so that a later load can tell
-the first row of a key. Writes replace the folder: a rerun after a stop
-midway overwrites partial output.
+the first row of a key. All extracts of one run become current together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from chainyard.sources.feeds import ORDER_COLUMNS
+from chainyard.sources.store import TableStore
 
 
-def write_extract(df: DataFrame, path: str) -> None:
-    """Replace the extract folder at ``path`` with ``df``, order columns included."""
-    df.write.mode("overwrite").parquet(path)
+def current_extracts(spark: SparkSession, folder: str) -> Callable[[str], str]:
+    """Path of an extract by name: its current version, or else a plain folder of that name."""
+    versions = TableStore(spark, folder).folders()
+    return lambda name: versions.get(name, f"{folder.rstrip('/')}/{name}")
 
 
 def _missing(exc: AnalysisException) -> bool:

@@ -17,7 +17,7 @@ def test_loaded_tables_pass_every_rule(spark, odd_dir, tmp_path):
     pos = spark.read.parquet(f"{odd_dir}/po_feed.parquet")
     extracts = build_extracts(aug, pos)
     wh = Warehouse(spark, database=f"i_{uuid.uuid4().hex[:8]}", location=str(tmp_path / "db"))
-    quarantined = wh.load_passing(extracts, str(tmp_path / "quarantine")).cache()
+    quarantined = wh.load_passing(extracts).cache()
     stored = {spec.name: wh.read(spec.name) for spec in TABLES}
     for spec in TABLES:
         flagged = flag_rules(stored[spec.name].withColumn("_ord", F.lit(0)), spec, stored)

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainyard.plans.warehouse import LoadRejected, Warehouse, reload_from_stored
-from chainyard.sources.extract_store import write_extract
 from tests.builders import d, ts
 
 LOAD_TIME = dt.datetime(2024, 6, 1, 12, 0, 0)
@@ -127,7 +126,7 @@ def test_check_bounds(spark, wh):
     wh.load("product", products(spark, "S1"), LOAD_TIME)
     po = orders(spark, ("PO1", "S1", "A")).withColumn("po_qty", F.lit(0.0))
     with pytest.raises(LoadRejected) as err:
-        wh.load("purchase_order", po.replace("pass", "Pass", subset=["inspection_results"]), LOAD_TIME)
+        wh.load("purchase_order", po.replace("pass", "Pass", subset=["inspection_results"]), LOAD_TIME, strict=True)
     assert err.value.breaches == {"check:po_qty": 1, "check:inspection_results": 1}
 
 
@@ -162,8 +161,8 @@ def test_cascade_delete_is_transitive(spark, wh):
 
 def test_build_with_only_two_extracts(spark, wh, tmp_path):
     folder = str(tmp_path / "extracts")
-    write_extract(products(spark, "S1", "S2"), f"{folder}/products")
-    write_extract(extract(spark, "warehouse_id string, location string", [("W1", "x")]), f"{folder}/warehouses")
+    products(spark, "S1", "S2").write.parquet(f"{folder}/products")
+    extract(spark, "warehouse_id string, location string", [("W1", "x")]).write.parquet(f"{folder}/warehouses")
     counts, reports = wh.build(folder, load_time=LOAD_TIME)
     got = {r["table_name"]: r["row_count"] for r in counts.collect()}
     assert got == {"product": 2, "warehouse": 1, "vendor": 0, "purchase_order": 0, "inventory": 0,
