@@ -9,7 +9,7 @@ explicit Spark schema would bind by position), the usual missing-value
 tokens become NULL, and each column is cast to its declared type; an
 integer written as ``5.0`` reads as 5 and a number written as ``NaN`` as NULL. ``multiLine`` keeps quoted line
 breaks intact; it reads each part file in one task, which the writer's
-partitioning already bounds.
+partitioning already bounds. ``large_csv`` reads a single large file in many.
 """
 
 from __future__ import annotations
@@ -49,7 +49,9 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def _cast(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.LongType, T.IntegerType, T.ShortType, T.ByteType)):
-        return text.cast("decimal(38,10)").cast(dtype)
+        number = text.cast("decimal(38,10)")
+        # A fraction does not fit: casting its text fails, where casting the number would cut it off.
+        return F.when(number % 1 == 0, number.cast(dtype)).otherwise(text.cast(dtype))
     if isinstance(dtype, T.TimestampNTZType):
         return F.to_timestamp_ntz(text)
     if isinstance(dtype, T.TimestampType):
@@ -63,19 +65,19 @@ def _cast(text: Column, dtype: T.DataType) -> Column:
     return text.cast(dtype)
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType,
-             null_tokens: Iterable[str] = NULL_TOKENS, multiline: bool = True) -> DataFrame:
-    """Read headered CSV, binding columns by header name and casting to ``schema``'s types.
+#: An unquoted empty field is NULL and a quoted one ("") the empty string: the
+#: parser reports the first as its null value, so that value must not be "".
+PARSER_OPTIONS = {**_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
 
-    A declared column absent from the header is an error, as is a value
-    that does not parse as its type.
-    """
-    # An unquoted empty field is NULL and a quoted one ("") the empty string: the
-    # parser reports the first as its null value, so that value must not be "".
-    options = {**_OPTIONS, "nullValue": "\u0000", "emptyValue": ""}
-    raw = (spark.read.options(**options).option("multiLine", str(multiline).lower())
-           .option("inferSchema", "false").option("enforceSchema", "false").csv(path))
-    tokens = list(null_tokens) + ["\u0000"]
+
+def header_of(spark: SparkSession, path: str) -> list[str]:
+    """Column names in the first record."""
+    return spark.read.options(**PARSER_OPTIONS).option("multiLine", "true").option("inferSchema", "false").csv(path).columns
+
+
+def typed_columns(raw: DataFrame, schema: T.StructType, null_tokens: Iterable[str], path: str) -> DataFrame:
+    """Text columns bound by name to ``schema`` and cast to its types, with ``null_tokens`` as NULL."""
+    tokens = [*null_tokens, "\u0000"]
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
@@ -85,3 +87,15 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType,
         text = F.when(text.isin(tokens), F.lit(None)).otherwise(text)
         cols.append(_cast(text, f.dataType).alias(f.name))
     return raw.select(*cols)
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType,
+             null_tokens: Iterable[str] = NULL_TOKENS, multiline: bool = True) -> DataFrame:
+    """Read headered CSV, binding columns by header name and casting to ``schema``'s types.
+
+    A declared column absent from the header is an error, as is a value
+    that does not parse as its type.
+    """
+    raw = (spark.read.options(**PARSER_OPTIONS).option("multiLine", str(multiline).lower())
+           .option("inferSchema", "false").option("enforceSchema", "false").csv(path))
+    return typed_columns(raw, schema, null_tokens, path)
