@@ -417,6 +417,22 @@ def csv_warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_from_csv(wh, folder)
 
 
+def load_csv_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Take the augmented feed in from one large CSV file; return the typed table that replaces the old one."""
+    from chainyard.sources.csv import MISSING_VALUES
+    from chainyard.sources.feeds import AUG_FEED_SCHEMA
+    from chainyard.sources.large_csv import read_large_csv
+
+    return _publish(spark, read_large_csv(spark, path, AUG_FEED_SCHEMA, MISSING_VALUES), "aug_feed")
+
+
+def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh extracts and tables with three growing deliveries of the feeds; what each added, removed and changed."""
+    from chainyard.plans.refresh import refresh_in_deliveries
+
+    return refresh_in_deliveries(stored_warehouse(spark), *_feeds(spark, data_dir), output_dir(spark, "extracts"))
+
+
 def load_order_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the PO feed into a table without a key, for listed SKUs and known vendors only."""
     from chainyard.sources.feeds import ORDER, read_table

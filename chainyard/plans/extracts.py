@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from chainyard.functions.calendar import days_between
 from chainyard.operators.columns import backfill_column, conform_columns, project_existing
 from chainyard.operators.dedup import distinct_rows, keep_last
-from chainyard.operators.joins import left_enrich
+from chainyard.operators.joins import left_enrich, split_left_enrich
 from chainyard.operators.sort import sort_rows
 from chainyard.schema import AUG_TYPES, PO_FEED_COLUMNS, SHIPMENT_COLUMNS
 from chainyard.sources.feeds import ORDER, SUB_ORDER
@@ -81,7 +81,7 @@ def extract_purchase_orders(aug: DataFrame, pos: DataFrame) -> DataFrame:
     """
     triples = aug.groupBy(*PO_TRIPLE_COLUMNS).agg(F.min("feed_row").alias(SUB_ORDER))
     base = pos.select(*[c for c, _ in PO_FEED_COLUMNS if c != "feed_row"], F.col("feed_row").alias(ORDER))
-    joined = left_enrich(base, triples, ["po_id"])
+    joined = split_left_enrich(base, triples, "po_id")
     return joined.select(
         "po_id", "sku_id", "vendor_id", "po_date", "po_qty", "promised_delivery_date",
         "inspection_results", "manufacturing_costs",
