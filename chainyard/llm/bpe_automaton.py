@@ -28,7 +28,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainyard.llm.texts import PieceEncoder, listed, split_at_spaces, text_slices, tokenizer_file
+from chainyard.llm.texts import listed, PieceEncoder, releasing, split_at_spaces, text_slices, tokenizer_file
 from chainyard.sources.feeds import read_table
 
 
@@ -175,6 +175,7 @@ def encode_documents(docs: DataFrame, path: str, text: str = "text", into: str =
     docs = docs.drop(into)
     schema = docs.select("*", F.array().cast("array<int>").alias(into)).schema
 
+    @releasing
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = PieceEncoder(_piecewise(BpeAutomaton(path)), split_at_spaces)
         for rows, texts in text_slices(batches, text):
@@ -194,6 +195,7 @@ def document_token_digests(spark: SparkSession, data_dir: str, tokenizer: str =
     """Encode and decode every whole document; digests of its ids and of its decoded text."""
     schema = "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"
 
+    @releasing
     def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = BpeAutomaton(tokenizer_file(tokenizer, folder))
         encoder = PieceEncoder(_piecewise(automaton), split_at_spaces)

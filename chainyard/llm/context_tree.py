@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainyard.llm.texts import PieceNumbers, text_slices
+from chainyard.llm.texts import PieceNumbers, releasing, text_slices
 from chainyard.sources.feeds import read_table
 from chainyard.sources.staging import stage
 
@@ -46,6 +46,7 @@ def _key(word: bytes) -> int:
 
 def count_words(rows: DataFrame) -> DataFrame:
     """``key, word, n`` for all words of rows of ``text, learn``; ``n`` counts only rows to learn from."""
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, totals = PieceNumbers(), np.zeros(0, np.int64)
 
@@ -103,6 +104,7 @@ def count_events(rows: DataFrame, depth: int = DEPTH) -> DataFrame:
     Events that only other rows hold come with a count of zero, which leaves
     every estimate as it is.
     """
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for part, texts in text_slices(batches):
@@ -239,6 +241,7 @@ def add_sums(rows: DataFrame, lookups: list[Lookup]) -> DataFrame:
     names = [v for x in lookups for v in x.values]
     rests = [f"rest_{i}" for i in range(len(lookups))]
 
+    @releasing
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         entries = [(keys_of, Head(keys), values) for keys_of, keys, values in held]
         for part, texts in text_slices(batches, most=2 << 20):

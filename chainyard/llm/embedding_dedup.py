@@ -2,9 +2,11 @@
 
 A rotation is learned on a bounded sample so that the signs of the rotated
 coordinates lose as little as possible (iterative quantisation). The signs are
-a vector's binary code. The code is cut into eight chunks, one hash table each:
-two codes that differ in fewer bits than there are tables agree in a chunk.
-Vectors that meet in a table are ranked by their original coordinates.
+a vector's binary code. Hash tables file the code under some of its bits each, so
+codes that differ in few bits agree in some table. The more vectors share a label,
+the more bits a table takes, which keeps its buckets small, and the more tables
+there are, which keeps the pairs found. Vectors that meet in a table are ranked by
+their original coordinates.
 
 Equal vectors are one entry with a count. Large buckets are split into blocks,
 and each pair of blocks is a task of its own; a task returns one row per vector,
@@ -26,7 +28,11 @@ from chainyard.sources.staging import stage
 
 COSINE = 0.93
 BITS = 64
-TABLES = 8
+#: A table takes as many bits as give its buckets this many vectors on average, within these bounds.
+BUCKET_ROWS = 256
+LEAST_BITS, MOST_BITS = 8, 24
+#: Share of the tables' bits in which codes of linked vectors may differ; see ``table_bits``.
+DIFFERING = 0.15
 FIT_ROWS = 20_000
 BLOCK_ROWS = 2_000
 
@@ -48,11 +54,34 @@ def learn_rotation(x: np.ndarray, rounds: int = 50, seed: int = 5) -> np.ndarray
     return axes @ turn
 
 
+def table_bits(vectors: int) -> np.ndarray:
+    """The code bits that each hash table takes, one row per table, for labels of up to ``vectors`` vectors.
+
+    Codes that differ in a share of ``DIFFERING`` of their bits agree in a table of
+    n bits with probability ``(1 - DIFFERING) ** n``. There are enough tables that
+    such a pair meets 2.2 times on average. Tables share no bit until all are used.
+    """
+    n = int(np.clip(np.ceil(np.log2(max(vectors, 1) / BUCKET_ROWS)), LEAST_BITS, MOST_BITS))
+    tables = int(np.ceil(2.2 / (1 - DIFFERING) ** n))
+    random, fresh, chosen = np.random.default_rng(3), np.arange(BITS), []
+    for _ in range(tables):
+        if len(fresh) < n:
+            fresh = random.permutation(BITS)
+        chosen.append(fresh[:n])
+        fresh = fresh[n:]
+    return np.array(chosen)
+
+
 def codes(x: np.ndarray, rotation: np.ndarray) -> np.ndarray:
-    """One row of ``TABLES`` chunk values per vector."""
+    """The binary code of each vector, as a 64-bit integer."""
     signs = np.zeros((len(x), BITS), np.uint8)
     signs[:, :rotation.shape[1]] = x @ rotation >= 0
-    return np.packbits(signs, axis=1).reshape(len(x), TABLES, -1).astype(np.int64) @ (1 << 8 * np.arange(BITS // 8 // TABLES))
+    return np.packbits(signs, axis=1, bitorder="little").view(np.int64)[:, 0]
+
+
+def chunks_of(code: np.ndarray, tables: np.ndarray) -> np.ndarray:
+    """What each table files a code under: one row per code, one column per table."""
+    return np.stack([((code[:, None] >> bits) & 1) @ (1 << np.arange(len(bits))) for bits in tables], 1)
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -110,29 +139,33 @@ def similar_embeddings(rows: DataFrame, key: str = "vec_id", vector: str = "embe
             width = batch["vector"].map(len)
             for n, part in batch.groupby(width.to_numpy()):
                 rotation = rotations[n] if n in rotations else np.eye(n)[:, :BITS]
-                yield part.assign(chunks=list(codes(_unit(part["vector"]), rotation)))
+                code = codes(_unit(part["vector"]), rotation)
+                yield part.assign(code=code, chunks=list(chunks_of(code, tables)))
 
-    coded = distinct.mapInPandas(encode, distinct.select("*", F.array().cast("array<bigint>").alias("chunks")).schema)
+    largest = distinct.groupBy("label", F.size("vector")).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    tables = table_bits(largest)
+    coded = distinct.mapInPandas(encode, distinct.select(
+        "*", F.lit(0).cast("bigint").alias("code"), F.array().cast("array<bigint>").alias("chunks")).schema)
     coded = stage(coded, "codes")
     met = coded.select("*", F.posexplode("chunks").alias("table", "chunk"))
     bucket = F.xxhash64("label", F.size("vector"), "table", "chunk").alias("bucket")
     sizes = met.groupBy(bucket).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(
         "bucket", F.ceil(F.col("n") / BLOCK_ROWS).cast("long").alias("blocks"))
-    tasks = max(1, -(-coded.count() * TABLES // BLOCK_ROWS))
-    placed = (met.select("node", "copies", "vector", "chunks", "table", bucket).join(sizes, "bucket")
+    tasks = max(1, -(-coded.count() * len(tables) // BLOCK_ROWS))
+    placed = (met.select("node", "copies", "vector", "code", "table", bucket).join(sizes, "bucket")
               .withColumn("side", F.pmod(F.xxhash64("node"), "blocks"))
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .withColumn("cell", F.xxhash64("bucket", F.least("side", "other"), F.greatest("side", "other")))
-              .select("node", "copies", "vector", "chunks", "table", "side", "cell", F.pmod("cell", F.lit(tasks)).alias("task")))
+              .select("node", "copies", "vector", "code", "table", "side", "cell", F.pmod("cell", F.lit(tasks)).alias("task")))
 
     def link(cells: pd.DataFrame) -> pd.DataFrame:
         cells = cells.sort_values(["cell", "node"], ignore_index=True)
         ids, counts, side = (cells[c].to_numpy() for c in ("node", "copies", "side"))
-        chunks, tables, out = np.stack(cells["chunks"].to_numpy()), cells["table"].to_numpy(), []
+        chunks, table, out = chunks_of(cells["code"].to_numpy(), tables), cells["table"].to_numpy(), []
         begins = np.flatnonzero(np.diff(cells["cell"].to_numpy(), prepend=cells["cell"].iloc[0] ^ 1))
         for a, b in zip(begins, [*begins[1:], len(cells)]):
             if b - a > 1:
-                links, least = link_block(ids[a:b], counts[a:b], _unit(cells["vector"].iloc[a:b]), chunks[a:b], side[a:b], tables[a], cosine)
+                links, least = link_block(ids[a:b], counts[a:b], _unit(cells["vector"].iloc[a:b]), chunks[a:b], side[a:b], table[a], cosine)
                 some = links > 0
                 out.append(pd.DataFrame({"node": ids[a:b][some], "links": links[some], "least": least[some]}))
         return pd.concat(out) if out else pd.DataFrame({"node": [], "links": [], "least": []}, dtype="int64")

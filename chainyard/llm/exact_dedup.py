@@ -13,7 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainyard.llm.texts import unused_name
 from chainyard.sources.feeds import read_table
+from chainyard.sources.staging import stage
 
 FAN_IN = 16
 ROUNDS = 2
@@ -67,11 +69,23 @@ def drop_exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "tex
 
     Of rows that repeat both id and text, any one stays.
     """
-    marks = exact_duplicates(docs.select(key, text), key, text, keep)
-    kept = marks.where("kept").select(F.struct(F.col(key).alias("id"), F.col("text_sha256").alias("digest")).alias("_kept")).distinct()
     digest = F.sha2(F.coalesce(F.col(text).cast("string"), F.lit("")), 256)
-    return (docs.withColumn("_row", F.struct(F.col(key).alias("id"), digest.alias("digest")))
-            .join(kept, F.col("_row") == F.col("_kept"), "left_semi").dropDuplicates(["_row"]).drop("_row"))
+    kept = stage(exact_duplicates(docs.select(key, text), key, text, keep).where("kept")
+                 .groupBy(F.struct(F.col(key).alias("id"), F.col("text_sha256").alias("digest")).alias("row"))
+                 .agg(F.count(F.lit(1)).alias("n")), "kept-rows")
+    own = F.struct(F.col(key).alias("id"), digest.alias("digest"))
+
+    def rows_of(chosen: DataFrame) -> DataFrame:
+        name = unused_name("kept_row", docs)
+        return docs.join(chosen.select(F.col("row").alias(name)), own == F.col(name), "left_semi")
+
+    # Few rows repeat both id and text; only those are compared once more.
+    repeated = stage(kept.where("n > 1"), "repeated-rows")
+    once = rows_of(kept.where("n = 1"))
+    if repeated.isEmpty():
+        return once
+    name = unused_name("row", docs)
+    return once.unionByName(rows_of(repeated).withColumn(name, own).dropDuplicates([name]).drop(name))
 
 
 def document_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chainyard.llm.texts import ranges, text_slices
+from chainyard.llm.texts import ranges, releasing, text_slices
 from chainyard.sources.feeds import read_table
 from chainyard.sources.staging import stage
 
@@ -128,6 +128,7 @@ def _search_block(docs: DataFrame, block: DataFrame, most: int) -> DataFrame:
     queries = block.toArrow()
     index = spark.sparkContext.broadcast(ItemIndex(queries.column("text").to_pylist()))
 
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             sizes, entries, terms, counts = index.value.count(texts)
@@ -144,6 +145,7 @@ def _search_block(docs: DataFrame, block: DataFrame, most: int) -> DataFrame:
     for term, n in zip(holding.column("term").to_pylist(), holding.column("n").to_pylist()):
         weights[term] = math.floor(1000 * math.log((2 * n_docs + 2) / (2 * n + 1)))
 
+    @releasing
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 

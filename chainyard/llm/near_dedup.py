@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from chainyard.llm.components import components
 from chainyard.llm.membership import bit_map, may_hold
-from chainyard.llm.texts import PieceNumbers, ranges, text_slices
+from chainyard.llm.texts import PieceNumbers, ranges, releasing, text_slices, unused_name
 from chainyard.sources.feeds import read_table
 from chainyard.sources.staging import stage
 
@@ -151,6 +151,7 @@ def _identified(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 def signatures(rows: DataFrame) -> DataFrame:
     """``id``, ``words`` (a digest of the whole word sequence) and ``bands`` of every document."""
+    @releasing
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         for part, texts in text_slices(batches, most=8 << 20):
@@ -165,6 +166,7 @@ def signatures(rows: DataFrame) -> DataFrame:
 
 def shingle_sets(rows: DataFrame, wanted: np.ndarray) -> DataFrame:
     """Sorted distinct 32-bit shingle hashes of the documents whose id ``wanted`` may hold."""
+    @releasing
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler()
         chosen = (b.filter(pa.array(may_hold(wanted, b.column("id").to_numpy()))) for b in batches)
@@ -208,6 +210,7 @@ def rare_first_pairs(members: DataFrame, sets: DataFrame, similarity: float) ->
     whose own changes fill that beginning meets nobody, however large the group
     that it resembles.
     """
+    @releasing
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
@@ -293,8 +296,9 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
                          similarity: float = SIMILARITY) -> DataFrame:
     """One document of every class, with all its columns."""
-    kept = near_duplicates(docs, key, text, similarity).where("kept").select(F.col(key).alias("_kept_id")).distinct()
-    same = F.coalesce(F.col(key).cast("long"), F.xxhash64(F.col(text).cast("string"))) == F.col("_kept_id")
+    name = unused_name("kept_id", docs)
+    kept = near_duplicates(docs, key, text, similarity).where("kept").select(F.col(key).alias(name)).distinct()
+    same = F.coalesce(F.col(key).cast("long"), F.xxhash64(F.col(text).cast("string"))) == F.col(name)
     return docs.join(kept, same, "left_semi")
 
 

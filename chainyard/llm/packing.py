@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainyard.llm.texts import byte_level_encoder, text_slices, tokenizer_file
+from chainyard.llm.texts import byte_level_encoder, releasing, text_slices, tokenizer_file
 from chainyard.sources.feeds import read_table
 from chainyard.sources.staging import stage
 
@@ -46,6 +46,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, folder: str | None = None, key
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
     names = ["doc_id", "piece", "start", "length", "ids_crc32"]
 
+    @releasing
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_level_encoder(tokenizer_file(tokenizer, folder), special_tokens=True)
         for rows, texts in text_slices(batches):

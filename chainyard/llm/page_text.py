@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainyard.llm.texts import text_slices
+from chainyard.llm.texts import releasing, text_slices
 from chainyard.sources.feeds import read_table
 from chainyard.sources.staging import stage
 
@@ -216,6 +216,7 @@ def site_templates(pages: DataFrame, url: str = "url", html: str = "html", least
     times is not taken for its template. A host's list is no longer than
     ``1 / share`` times the subtrees of its average page.
     """
+    @releasing
     def subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, "html"):
             found = [Page(text) for text in texts]
@@ -241,6 +242,7 @@ def extract_main_text(pages: DataFrame, key: str = "page_id", url: str = "url",
     a host in their address belong to no site, so only named chrome is removed
     from them. Repeated rows all stay.
     """
+    @releasing
     def texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches, "html"):
             found = [Page(text, frozenset(template or ())).text

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainyard.llm.membership import bit_map, may_hold
-from chainyard.llm.texts import PieceNumbers, text_slices
+from chainyard.llm.texts import PieceNumbers, releasing, text_slices, unused_name
 from chainyard.sources.feeds import read_table
 from chainyard.sources.staging import stage
 
@@ -126,6 +126,7 @@ def find_direct(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     span = pa.list_(pa.struct([("start", pa.int32()), ("kind", pa.int32()), ("end", pa.int32())]))
     near = pa.list_(pa.struct([("entity", pa.int64()), ("term", pa.int64())]))
 
+    @releasing
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in text_slices(batches):
             spans = [direct_spans(t) for t in texts]
@@ -169,6 +170,7 @@ def count_terms(docs: DataFrame, wanted: np.ndarray, repeated: np.ndarray, text:
     """
     schema = pa.schema([("text_hash", pa.int64()), ("terms", pa.list_(pa.int64())), ("texts", pa.int64())])
 
+    @releasing
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         find, totals = TermFinder(wanted), Counter()
 
@@ -218,6 +220,7 @@ def revealing_pairs(docs: DataFrame, found: DataFrame, text: str = "text", least
 
 def find_terms(docs: DataFrame, wanted: np.ndarray, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every place of the terms that ``wanted`` may hold, outside direct identifiers: ``doc_id, text_hash, term, start, end``."""
+    @releasing
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms = TermFinder(wanted)
         for rows, texts in text_slices(batches):
@@ -268,17 +271,17 @@ def sanitise(docs: DataFrame, key: str = "doc_id", text: str = "text", **thresho
     All columns and rows stay. NULL texts stay NULL. Where spans overlap, the
     first one's label stands for all of them.
     """
-    spans = (personal_spans(docs, key, text, **thresholds).where(F.size("spans") > 0)
-             .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), F.col("spans").alias("_spans"))
-             .dropDuplicates(["_id", "_hash"]))
+    found = unused_name("found", docs)
+    spans = (personal_spans(docs, key, text, **thresholds).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
+             .select(F.struct("doc_id", "text_hash", "spans").alias(found)))
 
     @F.pandas_udf("string")
     def replace(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([t if s is None or t is None else _replaced(t, s) for t, s in zip(texts, spans)], dtype=object)
 
-    joined = docs.join(spans, F.col(key).cast("long").eqNullSafe(F.col("_id"))
-                       & (F.xxhash64(F.col(text).cast("string")) == F.col("_hash")), "left")
-    return joined.withColumn(text, replace(F.col(text), F.col("_spans"))).select(docs.columns)
+    joined = docs.join(spans, F.col(key).cast("long").eqNullSafe(F.col(f"{found}.doc_id"))
+                       & (F.xxhash64(F.col(text).cast("string")) == F.col(f"{found}.text_hash")), "left")
+    return joined.withColumn(text, replace(F.col(text), F.col(f"{found}.spans"))).select([F.col(f"`{c}`") for c in docs.columns])
 
 
 def _replaced(text: str, spans) -> str:

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainyard.llm.texts import PieceNumbers, text_slices
+from chainyard.llm.texts import PieceNumbers, releasing, text_slices
 from chainyard.sources.feeds import read_table
 
 WORD_BUCKETS = 1024
@@ -158,8 +158,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
               .where(F.col("label").isNotNull() & F.col("_id").isNotNull() & ~held_out(F.col("_id")))
               .orderBy(F.xxhash64("_id"), "_id", "label").limit(most_rows))
     # At most ``most_rows`` pairs of numbers.
-    rows = docs.join(F.broadcast(chosen), F.col(key) == F.col("_id"))
+    rows = _input(docs, key, text).join(F.broadcast(chosen), F.col("doc_id") == F.col("_id")).drop("_id")
 
+    @releasing
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         featurize = Featurizer()
         for part, texts in text_slices(batches):
@@ -167,7 +168,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
             yield pa.RecordBatch.from_arrays([part.column("doc_id").cast(pa.int64()), part.column("label"), pa.array([r.tobytes() for r in x])],
                                              names=["doc_id", "label", "x"])
 
-    found = _input(rows, key, text, "label").mapInArrow(features, "doc_id bigint, label int, x binary")
+    found = rows.mapInArrow(features, "doc_id bigint, label int, x binary")
     found = found.groupBy("doc_id").agg(F.max(F.struct("label", "x")).alias("row")).select("doc_id", "row.*").toArrow()
     found = found.sort_by("doc_id")
     width = Featurizer.STATISTICS + WORD_BUCKETS
@@ -177,6 +178,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: s
 
 def score_quality(docs: DataFrame, model: FactorisationMachine, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``doc_id, held_out, score, predicted`` for every row; NULL and empty texts are scored as empty."""
+    @releasing
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         featurize = Featurizer()
         for part, texts in text_slices(batches):
@@ -194,6 +196,7 @@ def keep_good(docs: DataFrame, model: FactorisationMachine, text: str = "text")
     names = docs.columns
     size = names.index("n_chars") if "n_chars" in names else None
 
+    @releasing
     def accept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         featurize = Featurizer()
         for part, texts in text_slices(batches, text):

@@ -14,6 +14,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainyard.llm.texts import unused_name
 from chainyard.session import work_dir
 from chainyard.sources.feeds import read_table
 from chainyard.sources.staging import stage
@@ -83,16 +84,17 @@ def assign_shards(df: DataFrame, key: list[str], text: str = "text", limit: int
     # Spark knows the size of a written table, so it can join a small directory without shuffling the texts.
     shards = stage(shards, "shard-directory")
     least = shards.agg(F.min(F.length("prefix"))).first()[0] or 0
-    shards = shards.select("prefix", F.concat(F.lit("b"), "prefix").alias("shard"), F.col("bytes").alias("shard_bytes"))
     # All shards share the directory's first bits; those that were split further are told apart by the rest.
-    df = df.withColumn("_bits", bits)
-    return df.join(shards, (_prefix(F.col("_bits"), least) == _prefix(F.col("prefix"), least))
-                   & F.col("_bits").startswith(F.col("prefix"))).drop("_bits", "prefix")
+    own, prefix = unused_name("hash_bits", df), unused_name("prefix", df)
+    shards = shards.select(F.col("prefix").alias(prefix), F.concat(F.lit("b"), "prefix").alias("shard"), F.col("bytes").alias("shard_bytes"))
+    return df.withColumn(own, bits).join(shards, (_prefix(F.col(own), least) == _prefix(F.col(prefix), least))
+                                         & F.col(own).startswith(F.col(prefix))).drop(own, prefix)
 
 
 def write_shards(df: DataFrame, path: str) -> None:
-    """Write rows that carry ``shard`` to one folder per shard."""
-    df.repartition("shard").write.mode("errorifexists").partitionBy("shard").parquet(path)
+    """Write rows that carry ``shard`` to one folder per shard, as many tasks as shards."""
+    shards = df.select("shard").distinct().count()
+    df.repartition(max(shards, 1), "shard").write.mode("errorifexists").partitionBy("shard").parquet(path)
 
 
 def sharded_documents(spark: SparkSession, data_dir: str, limit: int = SHARD_BYTES) -> DataFrame:

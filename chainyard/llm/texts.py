@@ -8,10 +8,12 @@ memory does not grow with the corpus.
 
 from __future__ import annotations
 
+import ctypes
 import json
 import os
 import re
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import islice
 
 import numpy as np
@@ -26,6 +28,29 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def releasing(work: Callable[[Iterator], Iterator]) -> Callable[[Iterator], Iterator]:
+    """``work`` over a task's batches, giving freed memory back to the system when the task ends.
+
+    Spark keeps Python workers for later tasks, and the C library keeps what they
+    freed; over several stages an executor would hold the peak of each.
+    """
+    @wraps(work)
+    def run(batches: Iterator) -> Iterator:
+        yield from work(batches)
+        pa.default_memory_pool().release_unused()
+        trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of glibc
+        if trim:
+            trim(0)
+
+    return run
+
+
+def unused_name(name: str, *frames) -> str:
+    """``name``, or the first of ``name_1``, ``name_2``... that no column of the frames has, whatever its case."""
+    taken = {column.lower() for frame in frames for column in frame.columns}
+    return next(n for n in (name, *(f"{name}_{i}" for i in range(1, len(taken) + 2))) if n.lower() not in taken)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], text: str = "text",
                 most: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut record batches where their texts pass ``most`` bytes; NULL texts come as empty."""

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainyard.llm.texts import byte_level_encoder, byte_level_tokens, ranges, text_slices, tokenizer_file
+from chainyard.llm.texts import byte_level_encoder, byte_level_tokens, ranges, releasing, text_slices, tokenizer_file
 from chainyard.sources.feeds import read_table
 from chainyard.sources.staging import stage
 
@@ -166,6 +166,7 @@ def align_documents(docs: DataFrame, vocabulary_a: str = "byte_bpe_50k.json", vo
     """
     path_a, path_b = tokenizer_file(vocabulary_a, folder), tokenizer_file(vocabulary_b, folder)
 
+    @releasing
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(path_a, path_b)
         seen = np.zeros(len(aligner.links.pairs), np.int64)
@@ -197,6 +198,7 @@ def align_documents(docs: DataFrame, vocabulary_a: str = "byte_bpe_50k.json", vo
     np.maximum.at(highest, pairs.pairs % pairs.width, count)
     corpus = docs.sparkSession.sparkContext.broadcast((count, count == highest[pairs.pairs % pairs.width]))
 
+    @releasing
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count, best = corpus.value
         for rows in batches:

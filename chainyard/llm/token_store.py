@@ -26,13 +26,15 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from chainyard.llm.texts import library_encoder, split_at_spaces, text_slices, tokenizer_file
+from chainyard.llm.texts import PieceEncoder, library_encoder, releasing, split_at_spaces, text_slices, tokenizer_file
 from chainyard.session import work_dir
 from chainyard.sources.feeds import read_table
 
@@ -148,6 +150,12 @@ def make_shard(keys: np.ndarray, lengths: np.ndarray, ids: np.ndarray, width: in
             "lengths": lengths.astype("<u4").tobytes(), "index": index.to_bytes(), "keys": keys}
 
 
+@lru_cache(maxsize=1)
+def _encoder(file: str) -> tuple[PieceEncoder, int]:
+    """Encoder and bytes per id of a vocabulary file. A worker process keeps them, and the pieces learned, for its next task."""
+    return library_encoder(file, split_at_spaces), 2 if Tokenizer.from_file(file).get_vocab_size() <= 1 << 16 else 4
+
+
 def write_token_store(docs: DataFrame, path: str, tokenizer: str, folder: str | None = None, key: str = "doc_id",
                       text: str = "text", end_id: int = END_ID, shard_ids: int = SHARD_IDS) -> None:
     """Encode every whole text, add ``end_id`` and write the shards to ``path`` in ascending key order.
@@ -156,13 +164,12 @@ def write_token_store(docs: DataFrame, path: str, tokenizer: str, folder: str |
     first. A document's ids stay in one shard; a shard is closed at
     ``shard_ids`` ids. Columns other than ``key`` and ``text`` are not stored.
     """
+    @releasing
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
-        from tokenizers import Tokenizer
 
-        file = tokenizer_file(tokenizer, folder)
-        width = 2 if max(Tokenizer.from_file(file).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
-        encode = library_encoder(file, split_at_spaces)
+        encode, width = _encoder(tokenizer_file(tokenizer, folder))
+        width = max(width, 2 if end_id < 1 << 16 else 4)
         part, piece, held, size = TaskContext.get().partitionId(), 0, [], 0
 
         def close() -> pa.RecordBatch:
@@ -217,6 +224,7 @@ def stored_documents(spark: SparkSession, path: str) -> DataFrame:
     """Every document of a token store, fetched through its shard's index: key, start, length, checksum."""
     schema = "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint"
 
+    @releasing
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
