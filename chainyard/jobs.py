@@ -610,6 +610,29 @@ def replenishment_policy(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan(aug, aug.select("po_id", "sku_id", "po_date", "promised_delivery_date").distinct())
 
 
+def sourcing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write vendor orders for the recommended quantities, each line with the cheapest vendor not at risk."""
+    from chainyard.plans.supply import sourcing_plan as plan
+
+    orders = plan(replenishment_policy(spark, data_dir), read_aug_feed(spark, data_dir), vendor_risk_alerts(spark, data_dir))
+    return _publish(spark, orders, "vendor_orders")
+
+
+def stock_transfer_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spare stock moved to nearby warehouses below their reorder point."""
+    from chainyard.plans.supply import stock_transfer_plan as plan
+    from chainyard.sources.feeds import read_table
+
+    return plan(read_aug_feed(spark, data_dir), read_table(spark, data_dir, "depot_list"))
+
+
+def demand_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly discounts, competitor prices and web traffic move daily units, per product type."""
+    from chainyard.plans.supply import demand_drivers as drivers
+
+    return drivers(read_aug_feed(spark, data_dir))
+
+
 def vendor_risk_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vendors whose reliability or cost puts their agreements at risk, one row per alert."""
     from chainyard.plans.planning import vendor_risk_alerts as alerts
