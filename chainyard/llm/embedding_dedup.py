@@ -59,10 +59,10 @@ def table_bits(vectors: int) -> np.ndarray:
 
     Codes that differ in a share of ``DIFFERING`` of their bits agree in a table of
     n bits with probability ``(1 - DIFFERING) ** n``. There are enough tables that
-    such a pair meets 2.2 times on average. Tables share no bit until all are used.
+    such a pair meets about 2.2 times on average. Tables share no bit until all are used.
     """
     n = int(np.clip(np.ceil(np.log2(max(vectors, 1) / BUCKET_ROWS)), LEAST_BITS, MOST_BITS))
-    tables = int(np.ceil(2.2 / (1 - DIFFERING) ** n))
+    tables = round(2.2 / (1 - DIFFERING) ** n)
     random, fresh, chosen = np.random.default_rng(3), np.arange(BITS), []
     for _ in range(tables):
         if len(fresh) < n:
@@ -89,12 +89,12 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def link_block(ids: np.ndarray, counts: np.ndarray, x: np.ndarray, chunks: np.ndarray, side: np.ndarray, table: int,
+def link_block(ids: np.ndarray, counts: np.ndarray, x: np.ndarray, code: np.ndarray, side: np.ndarray, earlier: np.ndarray,
                cosine: float) -> tuple[np.ndarray, np.ndarray]:
     """Links and smallest linked id (itself included) per vector of one bucket or pair of blocks.
 
     With two values of ``side``, only pairs across them count. A pair that meets
-    in an earlier table was counted there.
+    in an earlier table, whose code bits ``earlier`` masks, was counted there.
     """
     across = side.min() != side.max()
     a = np.flatnonzero(side == side.min()) if across else np.arange(len(ids))
@@ -102,7 +102,7 @@ def link_block(ids: np.ndarray, counts: np.ndarray, x: np.ndarray, chunks: np.nd
     i, j = np.nonzero(x[a] @ x[b].T >= cosine)
     i, j = a[i], b[j]
     keep = (i < j) | across
-    keep &= ~(chunks[i, :table] == chunks[j, :table]).any(1)
+    keep &= ((code[i] ^ code[j])[:, None] & earlier != 0).all(1)
     i, j = i[keep], j[keep]
     links = np.bincount(i, counts[j], len(ids)) + np.bincount(j, counts[i], len(ids))
     least = ids.copy()
@@ -144,6 +144,7 @@ def similar_embeddings(rows: DataFrame, key: str = "vec_id", vector: str = "embe
 
     largest = distinct.groupBy("label", F.size("vector")).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
     tables = table_bits(largest)
+    masks = np.bitwise_or.reduce(np.int64(1) << tables, axis=1)
     coded = distinct.mapInPandas(encode, distinct.select(
         "*", F.lit(0).cast("bigint").alias("code"), F.array().cast("array<bigint>").alias("chunks")).schema)
     coded = stage(coded, "codes")
@@ -161,11 +162,11 @@ def similar_embeddings(rows: DataFrame, key: str = "vec_id", vector: str = "embe
     def link(cells: pd.DataFrame) -> pd.DataFrame:
         cells = cells.sort_values(["cell", "node"], ignore_index=True)
         ids, counts, side = (cells[c].to_numpy() for c in ("node", "copies", "side"))
-        chunks, table, out = chunks_of(cells["code"].to_numpy(), tables), cells["table"].to_numpy(), []
+        code, table, out = cells["code"].to_numpy(), cells["table"].to_numpy(), []
         begins = np.flatnonzero(np.diff(cells["cell"].to_numpy(), prepend=cells["cell"].iloc[0] ^ 1))
         for a, b in zip(begins, [*begins[1:], len(cells)]):
             if b - a > 1:
-                links, least = link_block(ids[a:b], counts[a:b], _unit(cells["vector"].iloc[a:b]), chunks[a:b], side[a:b], table[a], cosine)
+                links, least = link_block(ids[a:b], counts[a:b], _unit(cells["vector"].iloc[a:b]), code[a:b], side[a:b], masks[:table[a]], cosine)
                 some = links > 0
                 out.append(pd.DataFrame({"node": ids[a:b][some], "links": links[some], "least": least[some]}))
         return pd.concat(out) if out else pd.DataFrame({"node": [], "links": [], "least": []}, dtype="int64")
