@@ -1,11 +1,12 @@
-"""Exact deduplication by merging digest runs up a tree.
+"""Exact deduplication by merging sorted digest runs up a tree.
 
 Every input partition is one run of text digests. In each round, groups of
-neighbouring runs exchange their entries and merge into one; a merge keeps one
-identifier per digest and adds up the rows behind it. The last round leaves one
-run, with a single entry per distinct text. Texts never move, only digests, and
-a text that fills a third of the corpus is one entry per run from the first
-merge on.
+neighbouring runs exchange their entries and merge into one sorted run; a merge
+keeps one identifier per digest and adds up the rows behind it. One round with a
+fan-in of 16 does the work of four binary exchanges. The number of rounds follows
+from the number of runs, and the last leaves one run, spread over all tasks, with
+a single entry per distinct text. Texts never move, only digests, and a text that
+fills a third of the corpus is one entry per run from the first merge on.
 """
 
 from __future__ import annotations
@@ -18,7 +19,6 @@ from chainyard.sources.feeds import read_table
 from chainyard.sources.staging import stage
 
 FAN_IN = 16
-ROUNDS = 2
 
 
 def digest_entries(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -36,17 +36,33 @@ def digest_entries(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     )
 
 
-def merge_runs(entries: DataFrame, keep: str = "smallest", fan_in: int = FAN_IN, rounds: int = ROUNDS) -> DataFrame:
-    """Merge runs ``fan_in`` at a time, then what is left at once: ``same, keep_id, group_size``."""
-    best = {"smallest": F.min, "largest": F.max}[keep]
-    merged = entries.select("same", "run", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
-    for _ in range(rounds):
+def merge_rounds(runs: int, fan_in: int = FAN_IN) -> int:
+    """Rounds that merge ``runs`` runs into one, ``fan_in`` at a time; at least one, as a run may repeat a digest."""
+    rounds = 1
+    while fan_in ** rounds < runs:
+        rounds += 1
+    return rounds
+
+
+def merge_runs(entries: DataFrame, runs: int, keep: str = "smallest", fan_in: int = FAN_IN) -> DataFrame:
+    """Merge runs numbered from 0 to ``runs`` - 1, ``fan_in`` neighbours at a time: ``same, keep_id, group_size``.
+
+    The identifier is held in a struct, over which Spark aggregates by sorting
+    and not by hashing: each task sorts its run by digest and reduces equal
+    neighbours before the exchange, and again what it receives. Sorting spills,
+    so a run may be larger than memory.
+    """
+    best, known = {"smallest": (F.min, F.col("id").isNull()), "largest": (F.max, F.col("id").isNotNull())}[keep]
+    merged = entries.select("same", "run", F.struct(known.alias("known"), "id").alias("kept"),
+                            F.lit(1).cast("long").alias("group_size"))
+    for _ in range(merge_rounds(runs, fan_in)):
         merged = merged.groupBy("same", F.floor(F.col("run") / fan_in).alias("run")).agg(
-            best("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
-    return merged.groupBy("same").agg(best("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size"))
+            best("kept").alias("kept"), F.sum("group_size").alias("group_size"))
+    return merged.select("same", F.col("kept.id").alias("keep_id"), "group_size")
 
 
-def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", keep: str = "smallest") -> DataFrame:
+def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", keep: str = "smallest",
+                     fan_in: int = FAN_IN) -> DataFrame:
     """Mark which row stays of every set of equal texts.
 
     Returns one row per input row: ``key``, ``keep_id``, ``group_size``,
@@ -54,10 +70,13 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", k
     change; NULL and empty texts are equal. Among equal texts the smallest (or
     largest) id stays; a NULL id stays only when the whole group has none. Rows
     that repeat an id and its text count in ``group_size`` and are marked alike.
+
+    The digests are stored once, so every text is read and hashed once.
     """
-    entries = digest_entries(docs, key, text)
-    groups = merge_runs(entries, keep)
-    joined = entries.join(groups.withColumnRenamed("same", "group"), F.struct("same") == F.struct("group"))
+    entries = stage(digest_entries(docs, key, text), "digests")
+    runs = (entries.agg(F.max("run")).first()[0] or 0) + 1
+    groups = merge_runs(entries, runs, keep, fan_in)
+    joined = entries.join(groups.withColumnRenamed("same", "group"), F.col("same") == F.col("group"))
     return joined.select(F.col("id").alias(key), "keep_id", "group_size",
                          F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
                          F.col("same.digest").alias("text_sha256"))
