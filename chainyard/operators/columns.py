@@ -35,14 +35,16 @@ def assign_columns(df: DataFrame, values: Mapping[str, Column | object]) -> Data
 
 
 def drop_nulls(df: DataFrame, columns: Iterable[str]) -> DataFrame:
-    """Drop rows with NULL in any listed column."""
-    return df.dropna(how="any", subset=list(columns))
+    """Drop rows with NULL in any listed column; plain conditions, which a Parquet scan can apply itself."""
+    for c in columns:
+        df = df.filter(F.col(f"`{c}`").isNotNull())
+    return df
 
 
 def fill_nulls(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
     """Replace NULL with a constant in the listed columns that exist."""
-    present = {c: v for c, v in values.items() if c in df.columns}
-    return df.fillna(present) if present else df
+    present = {c: F.coalesce(F.col(f"`{c}`"), F.lit(v)) for c, v in values.items() if c in df.columns}
+    return df.withColumns(present) if present else df
 
 
 def backfill_column(df: DataFrame, column: str, expr: Column) -> DataFrame:

@@ -16,7 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainyard.functions.calendar import days_between
-from chainyard.operators.columns import backfill_column, conform_columns, project_existing
+from chainyard.operators.columns import (
+    assign_columns,
+    backfill_column,
+    conform_columns,
+    drop_nulls,
+    fill_nulls,
+    project,
+    project_existing,
+)
 from chainyard.operators.dedup import distinct_rows, keep_last
 from chainyard.operators.joins import left_enrich, split_left_enrich
 from chainyard.operators.sort import sort_rows
@@ -68,8 +76,8 @@ def extract_warehouses(aug: DataFrame) -> DataFrame:
 
 def extract_vendors(aug: DataFrame, quality_score: float = DEFAULT_QUALITY_SCORE) -> DataFrame:
     """Distinct vendor attribute tuples, each with the placeholder quality score."""
-    rows = distinct_rows(aug, VENDOR_COLUMNS)
-    return _with_zero_sub(rows.select(*VENDOR_COLUMNS, F.lit(float(quality_score)).alias("quality_score"), ORDER))
+    rows = assign_columns(distinct_rows(aug, VENDOR_COLUMNS), {"quality_score": float(quality_score)})
+    return _with_zero_sub(project(rows, (*VENDOR_COLUMNS, "quality_score", ORDER)))
 
 
 def extract_purchase_orders(aug: DataFrame, pos: DataFrame) -> DataFrame:
@@ -97,10 +105,8 @@ def extract_inventory(aug: DataFrame) -> DataFrame:
 
 def extract_shipments(aug: DataFrame) -> DataFrame:
     """Shipment event rows naming an order; a NULL status becomes 'pending'. No distinct."""
-    rows = aug.filter(F.col("order_id").isNotNull())
-    cols = [F.coalesce(F.col("status"), F.lit("pending")).alias("status") if c == "status" else F.col(c)
-            for c in SHIPMENT_COLUMNS]
-    return _with_zero_sub(rows.select(*cols, F.col("feed_row").alias(ORDER)))
+    rows = fill_nulls(drop_nulls(aug, ["order_id"]), {"status": "pending"})
+    return _with_zero_sub(project(rows, (*SHIPMENT_COLUMNS, "feed_row")).withColumnRenamed("feed_row", ORDER))
 
 
 def extract_demand(aug: DataFrame) -> DataFrame:
@@ -126,7 +132,7 @@ def build_extracts(aug: DataFrame, pos: DataFrame) -> dict[str, DataFrame]:
 
 def logistics_extract(aug: DataFrame) -> DataFrame:
     """Every feed row as a logistics record: 14 shipment columns, original carrier and cost, location."""
-    return aug.select(*LOGISTICS_COLUMNS, F.col("feed_row").alias(ORDER))
+    return project(aug, (*LOGISTICS_COLUMNS, "feed_row")).withColumnRenamed("feed_row", ORDER)
 
 
 def last_row_per_po(aug: DataFrame) -> DataFrame:
@@ -161,8 +167,8 @@ def product_dimension(aug: DataFrame) -> DataFrame:
 
 def warehouse_dimension(aug: DataFrame) -> DataFrame:
     """Distinct warehouses with key and location present, sorted by both."""
-    present = aug.filter(F.col("warehouse_id").isNotNull() & F.col("location").isNotNull())
-    return sort_rows(present.select(*WAREHOUSE_COLUMNS).distinct(), WAREHOUSE_COLUMNS)
+    present = project(drop_nulls(aug, WAREHOUSE_COLUMNS), WAREHOUSE_COLUMNS)
+    return sort_rows(present.distinct(), WAREHOUSE_COLUMNS)
 
 
 def typed(aug: DataFrame) -> DataFrame:

@@ -2,16 +2,16 @@
 
 The candidates of a table are its extract's rows as the load leaves them
 before validation: first row per key in feed order, dates cut, and for
-shipments the orphans of the kept purchase orders dropped. All seven
-candidates are lazy plans over the same extracts; each query below is one
-Spark job over them.
+shipments the orphans of the kept purchase orders dropped. Tables that others
+refer to are stored once per query; the rest are lazy plans over their extracts.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from chainyard.operators.columns import null_safe_key
@@ -27,45 +27,51 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def stage_all(extracts: dict[str, DataFrame], materialize: bool = True) -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
-    """Staged rows (``_first``, ``_orphan``) of every table, and the parents' candidate keys.
+@dataclass
+class Candidates:
+    """What the loads would keep of every extract, before any rule is applied.
 
-    Shipment orphans are judged against the po_id values the purchase-order
-    load keeps, whether or not that load would pass its checks.
-
-    The second result maps each parent table (one that others refer to) to
-    the distinct keys of its candidates. Those key sets are reused by every
-    child's foreign-key and orphan checks; with ``materialize`` each is
-    computed once and written as Parquet to the shared work folder, so no
-    child derives its parent's extract from the feed again. They hold one
-    column of distinct keys, small next to the rows.
+    ``marked`` holds lazy rows with ``_first`` and ``_orphan`` of the tables
+    that nothing else needs; ``kept`` the stored rows of parents; ``seen`` how
+    many rows each parent's extract had and how many of them repeat a key.
     """
-    staged: dict[str, DataFrame] = {}
-    keys: dict[str, DataFrame] = {}
-    referenced = {fk.parent: fk.parent_column for t in TABLES for fk in t.foreign_keys}
 
-    def key_set(name: str) -> DataFrame:
-        column = referenced[name]
-        return candidates_of(staged[name]).select(column).where(F.col(column).isNotNull()).distinct()
+    marked: dict[str, DataFrame]
+    kept: dict[str, DataFrame]
+    seen: dict[str, dict[str, int]]
 
-    # Parents' key sets do not depend on each other: stage them together.
-    for spec in TABLES:
-        if spec.name in referenced:
-            extract = apply_defaults(extracts[TABLE_EXTRACT[spec.name]], spec)
-            staged[spec.name] = staged_rows(extract, spec, None)
-    parents = [name for name in referenced]
-    if materialize:
-        written = run_together([lambda n=n: stage(key_set(n), f"keys-{n}") for n in parents])
-        keys = dict(zip(parents, written))
-    else:
-        keys = {n: key_set(n) for n in parents}
-    for spec in TABLES:
-        if spec.name in staged:
-            continue
-        extract = apply_defaults(extracts[TABLE_EXTRACT[spec.name]], spec)
-        kept_orders = keys.get(spec.orphan_filter.parent) if spec.orphan_filter is not None else None
-        staged[spec.name] = staged_rows(extract, spec, kept_orders)
-    return staged, keys
+    def of(self, name: str) -> DataFrame:
+        return self.kept[name] if name in self.kept else candidates_of(self.marked[name])
+
+
+def load_candidates(extracts: dict[str, DataFrame], foreign_keys: bool = True) -> Candidates:
+    """Mark every extract's rows for its load, deriving each extract once.
+
+    A parent's kept rows serve twice: its own rules are checked on them, and
+    its children's keys are looked up in them. They are written once to the
+    shared work folder, and the rows dropped on the way are counted by the
+    same job. Without ``foreign_keys`` only the orphan filter's parent is
+    stored. Shipment orphans are judged against the po_id values the
+    purchase-order load keeps, whether or not that load would pass its checks.
+    """
+    parents = {t.orphan_filter.parent for t in TABLES if t.orphan_filter is not None}
+    if foreign_keys:
+        parents |= {fk.parent for t in TABLES for fk in t.foreign_keys}
+    own = {t.name: apply_defaults(extracts[TABLE_EXTRACT[t.name]], t) for t in TABLES}
+    specs = {t.name: t for t in TABLES}
+
+    def keep(name: str) -> tuple[DataFrame, dict[str, int]]:
+        seen = Observation(f"read-{name}")
+        rows = staged_rows(own[name], specs[name]).observe(
+            seen, F.count(F.lit(1)).alias("rows_read"), F.count_if(~F.col("_first")).alias("duplicates_dropped"))
+        return stage(candidates_of(rows), f"kept-{name}"), seen.get
+
+    names = sorted(parents)
+    stored = dict(zip(names, run_together([lambda n=n: keep(n) for n in names])))
+    kept = {n: rows for n, (rows, _) in stored.items()}
+    marked = {t.name: staged_rows(own[t.name], t, kept[t.orphan_filter.parent] if t.orphan_filter is not None else None)
+              for t in TABLES if t.name not in kept}
+    return Candidates(marked, kept, {n: counts for n, (_, counts) in stored.items()})
 
 
 def candidates_of(staged: DataFrame) -> DataFrame:
@@ -75,8 +81,8 @@ def candidates_of(staged: DataFrame) -> DataFrame:
 def flagged_candidates(extracts: dict[str, DataFrame],
                        families=("primary_key", "foreign_key", "not_null", "check")) -> dict[str, DataFrame]:
     """Candidates of every table with ``_failed``; foreign keys judged against parent candidates."""
-    staged, keys = stage_all(extracts)
-    return {spec.name: flag_rules(candidates_of(staged[spec.name]), spec, keys, families, first_per_key=True)
+    loads = load_candidates(extracts, "foreign_key" in families)
+    return {spec.name: flag_rules(loads.of(spec.name), spec, loads.kept, families, first_per_key=True)
             for spec in TABLES}
 
 
@@ -110,15 +116,17 @@ def load_audit(extracts: dict[str, DataFrame]) -> DataFrame:
     Foreign keys are judged against the parents' loadable rows, as if their
     loads succeeded. rows_read = duplicates_dropped + orphans_dropped + rows_loadable.
     """
-    staged, keys = stage_all(extracts)
+    loads = load_candidates(extracts)
     rows = []
     for spec in TABLES:
-        flagged = flag_rules(staged[spec.name], spec, keys, ("foreign_key", "not_null", "check"))
+        seen = loads.seen.get(spec.name)
+        rows_of = loads.kept if spec.name in loads.kept else loads.marked
+        flagged = flag_rules(rows_of[spec.name], spec, loads.kept, ("foreign_key", "not_null", "check"))
         loadable = F.col("_first") & ~F.col("_orphan")
         rows.append(flagged.agg(
             F.lit(spec.name).alias("table_name"),
-            F.count(F.lit(1)).alias("rows_read"),
-            F.count_if(~F.col("_first")).alias("duplicates_dropped"),
+            (F.lit(seen["rows_read"]) if seen else F.count(F.lit(1))).cast("long").alias("rows_read"),
+            (F.lit(seen["duplicates_dropped"]) if seen else F.count_if(~F.col("_first"))).cast("long").alias("duplicates_dropped"),
             F.count_if(F.col("_orphan")).alias("orphans_dropped"),
             F.count_if(loadable).alias("rows_loadable"),
             F.count_if(loadable & (F.size(FAILED) > 0)).alias("rows_invalid"),
@@ -183,8 +191,7 @@ def key_collisions(extracts: dict[str, DataFrame]) -> DataFrame:
 
 def shipment_orphans(extracts: dict[str, DataFrame]) -> DataFrame:
     """Kept shipment rows whose order is not a po_id the purchase-order load keeps."""
-    staged, _ = stage_all(extracts)
-    return staged["shipment"].filter("_orphan").select("shipment_id", "order_id", F.col(ORDER).alias("feed_row"))
+    return load_candidates(extracts, foreign_keys=False).marked["shipment"].filter("_orphan").select("shipment_id", "order_id", F.col(ORDER).alias("feed_row"))
 
 
 def approx_key_cardinality(extracts: dict[str, DataFrame], rsd: float = 0.01) -> DataFrame:
