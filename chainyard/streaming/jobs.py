@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainyard.streaming.feeds import ChangelogTable, feed_stream, run_to_end
@@ -87,20 +87,25 @@ def latest_status(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     return table.current(LATEST_SCHEMA)
 
 
-FEED_VALUE_COLUMNS_EXCLUDED = ("feed_row",)
+def row_digest(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes of a row's values and of where it holds NULL, which hashing skips."""
+    nulls = F.concat(*[F.when(F.col(c).isNull(), "1").otherwise("0") for c in columns])
+    return [F.xxhash64(F.lit(salt), nulls, *columns).alias(f"_digest_{salt}") for salt in (1, 2)]
 
 
 def daily_carrier_delays(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Running daily delay totals per carrier by event day; repeated rows count once; none dropped as late.
 
-    Repeats are removed by streaming deduplication on every column but
-    feed_row (no watermark, since late rows must count; the state holds the
-    distinct counted rows).
+    Rows that agree in every column but feed_row are repeats. No watermark may
+    end their state, since late rows must count, so the state holds 16 bytes per
+    distinct counted row, a digest of its values.
     """
     src = _stream(spark, paths)
     counted = src.filter(F.col("status").isin("delivered", "delayed")
                          & F.col("shipping_carrier").isNotNull() & F.col("event_timestamp").isNotNull())
-    distinct = counted.dropDuplicates([c for c in src.columns if c not in FEED_VALUE_COLUMNS_EXCLUDED])
+    digest = row_digest([c for c in src.columns if c != "feed_row"])
+    distinct = (counted.select("event_timestamp", "shipping_carrier", "delay_hours", *digest)
+                .dropDuplicates(["_digest_1", "_digest_2"]))
     totals = distinct.groupBy(F.to_date("event_timestamp").alias("day"), "shipping_carrier").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("delay_hours").alias("delay_rows"),

@@ -114,3 +114,10 @@ def test_changelog_compaction_keeps_state(spark, tmp_path):
     # Replaying the compacted batch drops its base; the older batches still give the state.
     table.write_batch(spark.createDataFrame([("a", 2)], schema), 1)
     assert sorted(map(tuple, table.current(schema).collect())) == [("a", 2), ("b", 4), ("c", 1)]
+
+
+def test_row_digests_tell_missing_values_apart(spark):
+    rows = spark.createDataFrame([("a", None, 1), (None, "a", 1), ("a", None, 2), ("a", None, 1)], "x string, y string, z int")
+    digests = rows.select(*streams.row_digest(["x", "y", "z"])).collect()
+    assert len(set(digests)) == 3 and digests[0] == digests[3]
+    assert all(r[0] != r[1] for r in digests)
