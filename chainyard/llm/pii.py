@@ -302,7 +302,7 @@ def _joined(spans):
 def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data of every document: counts per direct kind, a digest of the direct spans, and all spans."""
     spans = personal_spans(read_table(spark, data_dir, "documents"))
-    counts = [F.size(F.filter("direct", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for k, kind in enumerate(KINDS)]
+    kinds = F.col("direct.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{kind}") for k, kind in enumerate(KINDS)]
     return spans.select("doc_id", *counts, F.sha2(_joined(F.col("direct")), 256).alias("base_sha256"),
                         _joined(F.col("spans")).alias("spans"))

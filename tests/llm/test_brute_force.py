@@ -20,7 +20,7 @@ from chainyard.llm.context_tree import score_texts
 from chainyard.llm.embedding_dedup import similar_embeddings
 from chainyard.llm.exact_dedup import exact_duplicates, merge_rounds
 from chainyard.llm.near_dedup import near_duplicates
-from chainyard.llm.pii import direct_spans
+from chainyard.llm.pii import direct_spans, document_personal_data
 from chainyard.llm.quality import FactorisationMachine
 from chainyard.llm.texts import tokenizer_file
 from chainyard.llm.token_store import stored_documents, write_token_store
@@ -111,6 +111,14 @@ def tree_scores(texts: dict[int, str], held: set[int], depth: int) -> dict[int,
             for i, text in texts.items()}
 
 
+def test_identifiers_are_counted_by_kind(spark, scratch):
+    # Addresses and numbers made up for the test.
+    texts = ["call +1 202 555 0147 or 10.0.0.7", "a@b.org, c@d.org and 10.0.0.8", "4111 1111 1111 1111", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").write.parquet(f"{scratch}/documents.parquet")
+    rows = document_personal_data(spark, scratch).select("doc_id", "n_email", "n_ip", "n_card", "n_phone").collect()
+    assert sorted(map(tuple, rows)) == [(0, 0, 1, 0, 1), (1, 2, 1, 0, 0), (2, 0, 0, 1, 0), (3, 0, 0, 0, 0)]
+
+
 def test_context_tree_scores(spark):
     r = random.Random(6)
     texts = {i: " ".join(r.choice(["river", "rivers", "Mill", "mé", "a"]) for _ in range(r.randrange(12))) for i in range(20)}
