@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainyard.sources.feeds import ORDER, SUB_ORDER
+from chainyard.sources.feeds import FIRST, ORDER, SUB_ORDER
 
 
 def _order_columns(df: DataFrame, order: Sequence[str] | None) -> list[str]:
@@ -69,6 +69,15 @@ def split_first(df: DataFrame, key: Sequence[str], order: Sequence[str] | None =
     return joined.withColumn("_first", F.coalesce(F.col("_first"), F.lit(False)))
 
 
+def mark_first(df: DataFrame, key: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
+    """``split_first``, unless the rows bring the mark with them.
+
+    An extract that pairs rows can tell the first pair of a key from its two
+    sides, which are far smaller than the pairs.
+    """
+    return df if FIRST in df.columns else split_first(df, key, order)
+
+
 def duplicate_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """Key values held by two or more rows, with ``extra_rows`` = rows - 1."""
     return (
@@ -86,8 +95,9 @@ def duplicate_rows(df: DataFrame, key: Sequence[str] | None = None, order: Seque
     """
     order_cols = _order_columns(df, order)
     if not key:
+        df = df.drop(FIRST)
         key = [c for c in df.columns if c not in order_cols]
-    return split_first(df, key, order_cols).filter(~F.col("_first")).drop("_first")
+    return mark_first(df, key, order_cols).filter(~F.col("_first")).drop("_first")
 
 
 def first_duplicates(df: DataFrame, key: Sequence[str] | None = None, order: Sequence[str] | None = None,

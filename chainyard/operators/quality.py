@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainyard.operators.columns import null_safe_key
-from chainyard.operators.dedup import split_first
+from chainyard.operators.dedup import mark_first
 from chainyard.schema import TableSpec
 
 FAILED = "_failed"
@@ -126,7 +126,7 @@ def staged_rows(extract: DataFrame, spec: TableSpec, kept_orders: DataFrame | No
     for a table with an orphan filter, a kept row whose foreign key is not
     among ``kept_orders`` (a one-column frame of parent keys) is an orphan.
     """
-    staged = coerce_dates(split_first(extract, spec.key), spec)
+    staged = coerce_dates(mark_first(extract, spec.key), spec)
     if spec.orphan_filter is not None and kept_orders is not None:
         fk = spec.orphan_filter
         keys = parent_keys(kept_orders, fk.parent_column).withColumnRenamed("_pk", "_orph_key")

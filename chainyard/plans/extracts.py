@@ -25,11 +25,11 @@ from chainyard.operators.columns import (
     project,
     project_existing,
 )
-from chainyard.operators.dedup import distinct_rows, keep_last
+from chainyard.operators.dedup import distinct_rows, keep_last, split_first
 from chainyard.operators.joins import left_enrich, split_left_enrich
 from chainyard.operators.sort import sort_rows
 from chainyard.schema import AUG_TYPES, PO_FEED_COLUMNS, SHIPMENT_COLUMNS
-from chainyard.sources.feeds import ORDER, SUB_ORDER
+from chainyard.sources.feeds import FIRST, ORDER, SUB_ORDER
 
 PRODUCT_COLUMNS = ("sku_id", "product_type")
 WAREHOUSE_COLUMNS = ("warehouse_id", "location")
@@ -80,21 +80,30 @@ def extract_vendors(aug: DataFrame, quality_score: float = DEFAULT_QUALITY_SCORE
     return _with_zero_sub(project(rows, (*VENDOR_COLUMNS, "quality_score", ORDER)))
 
 
-def extract_purchase_orders(aug: DataFrame, pos: DataFrame) -> DataFrame:
+def extract_purchase_orders(aug: DataFrame, pos: DataFrame, mark: bool = False) -> DataFrame:
     """Every PO feed row, paired with each distinct (inspection result, cost) of its PO.
 
     NULL po_id matches NULL. An unmatched row appears once with NULLs; a row
     with k triples appears k times. ``actual_receipt_qty`` assumes full
     receipt. Order: PO feed row, then the triple's first feed row.
+
+    With ``mark``, ``_first`` tells the first row of each po_id. The first PO
+    row and the first triple of an id make it, so the pairs, whose number grows
+    with the square of the rows without an id, are never sorted or shuffled.
     """
-    triples = aug.groupBy(*PO_TRIPLE_COLUMNS).agg(F.min("feed_row").alias(SUB_ORDER))
+    triples = aug.groupBy(*PO_TRIPLE_COLUMNS).agg(F.coalesce(F.min("feed_row"), F.lit(-1).cast("bigint")).alias(SUB_ORDER))
     base = pos.select(*[c for c, _ in PO_FEED_COLUMNS if c != "feed_row"], F.col("feed_row").alias(ORDER))
+    first = []
+    if mark:
+        base = split_first(base, ["po_id"], [ORDER]).withColumnRenamed(FIRST, "_first_po")
+        triples = split_first(triples, ["po_id"], [SUB_ORDER]).withColumnRenamed(FIRST, "_first_triple")
+        first = [(F.col("_first_po") & F.coalesce("_first_triple", F.lit(True))).alias(FIRST)]
     joined = split_left_enrich(base, triples, "po_id")
     return joined.select(
         "po_id", "sku_id", "vendor_id", "po_date", "po_qty", "promised_delivery_date",
         "inspection_results", "manufacturing_costs",
         F.col("po_qty").alias("actual_receipt_qty"),
-        ORDER, F.coalesce(F.col(SUB_ORDER), F.lit(-1).cast("bigint")).alias(SUB_ORDER),
+        ORDER, F.coalesce(F.col(SUB_ORDER), F.lit(-1).cast("bigint")).alias(SUB_ORDER), *first,
     )
 
 
@@ -118,7 +127,7 @@ EXTRACTS = {
     "products": lambda aug, pos: extract_products(aug),
     "warehouses": lambda aug, pos: extract_warehouses(aug),
     "vendors": lambda aug, pos: extract_vendors(aug),
-    "purchase_orders": extract_purchase_orders,
+    "purchase_orders": lambda aug, pos: extract_purchase_orders(aug, pos, mark=True),
     "inventory": lambda aug, pos: extract_inventory(aug),
     "shipments": lambda aug, pos: extract_shipments(aug),
     "demand": lambda aug, pos: extract_demand(aug),

@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from chainyard.sources.feeds import ORDER_COLUMNS
+from chainyard.sources.feeds import FIRST, ORDER_COLUMNS
 from chainyard.sources.store import TableStore
 
 
@@ -56,7 +56,7 @@ def read_extract(spark: SparkSession, path: str, fmt: str = "parquet",
         if _missing(exc):
             return None
         raise
-    declared = dict(columns) | {c: "bigint" for c in ORDER_COLUMNS}
+    declared = dict(columns) | {c: "bigint" for c in ORDER_COLUMNS} | {FIRST: "boolean"}
     schema = T.StructType([T.StructField(c, SPARK_TYPES[declared.get(c, "string")], True) for c in header])
     rows = read_csv(spark, path, schema, NULL_TOKENS if null_tokens is None else null_tokens)
     if all(c in header for c in ORDER_COLUMNS):
@@ -65,4 +65,4 @@ def read_extract(spark: SparkSession, path: str, fmt: str = "parquet",
 
 
 def without_order(df: DataFrame) -> DataFrame:
-    return df.drop(*ORDER_COLUMNS)
+    return df.drop(*ORDER_COLUMNS, FIRST)

@@ -16,6 +16,8 @@ from chainyard.schema import AUG_FEED_COLUMNS, PO_FEED_COLUMNS
 ORDER = "_ord"
 SUB_ORDER = "_sub"
 ORDER_COLUMNS = (ORDER, SUB_ORDER)
+#: True for the first row of its table's key. Extracts may bring this mark; see ``operators.dedup.mark_first``.
+FIRST = "_first"
 
 
 def table_path(data_dir: str, name: str) -> str:

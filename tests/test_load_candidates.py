@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from chainyard.operators.dedup import split_first
 from chainyard.plans.extracts import build_extracts
 from chainyard.plans.validation import load_audit, load_candidates, validate_extracts
-from tests.builders import aug, pos
+from chainyard.plans.warehouse import Warehouse
+from chainyard.schema import TABLE_BY_NAME
+from tests.builders import aug, pos, ts
 
 
 def test_parents_are_stored_with_their_counts(spark, sf001):
@@ -33,3 +36,21 @@ def test_empty_feeds(spark):
     audit = load_audit(extracts).collect()
     assert len(audit) == 7 and all(r["rows_read"] == r["duplicates_dropped"] == r["rows_loadable"] == 0 for r in audit)
     assert validate_extracts(extracts).count() == 0
+
+
+def test_first_purchase_orders_are_known_before_rows_are_paired(spark):
+    feed = aug(spark, [{"po_id": p, "manufacturing_costs": float(c)} for c in (3, 1, 2) for p in (None, "PO1", "PO3")])
+    orders = pos(spark, [{"po_id": p, "po_qty": float(q)} for q in (2, 1) for p in (None, "PO1", "PO2")])
+    rows = build_extracts(feed, orders)["purchase_orders"]
+    key = ["po_id", "po_qty", "manufacturing_costs"]
+    marked = sorted(map(str, rows.where("_first").select(*key).collect()))
+    assert marked == sorted(map(str, split_first(rows.drop("_first"), ["po_id"]).where("_first").select(*key).collect()))
+    assert len(marked) == 3 and rows.count() == 14
+
+
+def test_a_load_stages_only_the_rows_it_keeps(spark, scratch):
+    wh = Warehouse(spark, "staged_rows", f"{scratch}/db")
+    wh.create_tables()
+    orders = build_extracts(aug(spark, [{"manufacturing_costs": float(c)} for c in range(20)]), pos(spark, [{}] * 20))["purchase_orders"]
+    staged, seen = wh.stage(TABLE_BY_NAME["purchase_order"], orders, ts("2024-01-01"))
+    assert staged.count() == 1 and seen == {"rows": 400, "dups": 399, "orphans": 0}
