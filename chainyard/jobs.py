@@ -13,10 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chainyard.operators.dedup import distinct_rows
 from chainyard.plans import extracts as ex
 from chainyard.session import output_dir, work_dir
 from chainyard.sources.extract_store import without_order
-from chainyard.sources.feeds import column_check, read_aug_feed, read_po_feed, table_path
+from chainyard.sources.feeds import ORDER, column_check, read_aug_feed, read_po_feed, table_path
 from chainyard.sources.store import TableStore
 
 
@@ -168,7 +169,10 @@ def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key values carrying different row contents, with the differing columns."""
     from chainyard.plans import validation
 
-    return validation.key_collisions(_extracts(spark, data_dir))
+    aug, pos = _feeds(spark, data_dir)
+    # A repeated PO row adds no variant. Without it, only shipments can hold a row twice.
+    once = distinct_rows(pos, [c for c in pos.columns if c != "feed_row"]).withColumnRenamed(ORDER, "feed_row")
+    return validation.key_collisions(ex.build_extracts(aug, once), ex.EXTRACTS.keys() - {"shipments"})
 
 
 def shipment_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -435,7 +439,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_order_book(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the PO feed into a table without a key, for listed SKUs and known vendors only."""
-    from chainyard.sources.feeds import ORDER, read_table
+    from chainyard.sources.feeds import read_table
 
     wh = stored_warehouse(spark, "procurement")
     wh.load_unkeyed("order_book", read_po_feed(spark, data_dir).withColumnRenamed("feed_row", ORDER), [

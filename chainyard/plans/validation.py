@@ -8,6 +8,7 @@ refer to are stored once per query; the rest are lazy plans over their extracts.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from functools import reduce
 
@@ -20,7 +21,7 @@ from chainyard.operators.quality import FAILED, apply_defaults, explode_violatio
 from chainyard.schema import TABLE_EXTRACT, TABLES, TableSpec
 from chainyard.session import run_together
 from chainyard.sources.staging import stage
-from chainyard.sources.feeds import ORDER, SUB_ORDER
+from chainyard.sources.feeds import FIRST, ORDER, SUB_ORDER
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -161,10 +162,10 @@ def dropped_duplicates(extracts: dict[str, DataFrame], rows: int = 5) -> DataFra
     return _union(frames)
 
 
-def _collisions(ext: DataFrame, spec: TableSpec) -> DataFrame:
-    cols = [c for c in ext.columns if c not in (ORDER, SUB_ORDER)]
+def _collisions(ext: DataFrame, spec: TableSpec, distinct: bool) -> DataFrame:
+    cols = [c for c in ext.columns if c not in (ORDER, SUB_ORDER, FIRST)]
     others = [c for c in cols if c not in spec.key]
-    variants = ext.select(*cols).distinct()
+    variants = ext.select(*cols) if distinct else ext.select(*cols).distinct()
     # A column differs when its values are not all equal, NULL differing from any
     # value: its non-NULL values have different min and max, or NULL and
     # non-NULL values both occur. Plain min/max/count keep it one aggregate.
@@ -184,9 +185,12 @@ def _collisions(ext: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def key_collisions(extracts: dict[str, DataFrame]) -> DataFrame:
-    """Key values carrying two or more distinct rows, with the columns that disagree."""
-    return _union([_collisions(extracts[TABLE_EXTRACT[spec.name]], spec) for spec in TABLES])
+def key_collisions(extracts: dict[str, DataFrame], distinct: Collection[str] = ()) -> DataFrame:
+    """Key values carrying two or more distinct rows, with the columns that disagree.
+
+    ``distinct`` names extracts known to hold no row twice; their rows are not shuffled to find repeats.
+    """
+    return _union([_collisions(extracts[TABLE_EXTRACT[spec.name]], spec, TABLE_EXTRACT[spec.name] in distinct) for spec in TABLES])
 
 
 def shipment_orphans(extracts: dict[str, DataFrame]) -> DataFrame:
