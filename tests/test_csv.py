@@ -49,3 +49,10 @@ def test_stored_order_does_not_depend_on_split_size(spark, tmp_path):
             assert got == expected
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+
+
+def test_part_files_hold_a_bounded_number_of_rows(spark, scratch):
+    rows = spark.range(25).coalesce(1)
+    write_csv(rows, f"{scratch}/parts", rows_per_file=10)
+    back = read_csv(spark, f"{scratch}/parts", rows.schema)
+    assert len(back.inputFiles()) == 3 and sorted(r["id"] for r in back.collect()) == list(range(25))
