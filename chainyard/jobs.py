@@ -123,6 +123,10 @@ def _extracts(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return ex.build_extracts(*_feeds(spark, data_dir))
 
 
+def _loads(spark: SparkSession, data_dir: str) -> dict[str, DataFrame | ex.PurchaseOrders]:
+    return ex.build_loads(*_feeds(spark, data_dir))
+
+
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate rows breaking a primary key or pointing to a missing parent."""
     from chainyard.plans import validation
@@ -318,7 +322,7 @@ def _load_through(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     needed = [t.name for t in TABLES if t.name in {table} | _ancestors(table)]
     aug = read_aug_feed(spark, data_dir)
     pos = read_po_feed(spark, data_dir) if "purchase_order" in needed else None
-    extracts = {TABLE_EXTRACT[t]: ex.EXTRACTS[TABLE_EXTRACT[t]](aug, pos) for t in needed}
+    extracts = {TABLE_EXTRACT[t]: ex.LOADS[TABLE_EXTRACT[t]](aug, pos) for t in needed}
     own = extracts.pop(TABLE_EXTRACT[table])
     wh = stored_warehouse(spark)
     wh.create_tables()
@@ -449,33 +453,33 @@ def load_order_book(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _passing_warehouse(spark: SparkSession, data_dir: str):
-    """The warehouse, refilled with the rule-passing rows of the extracts; also the rows set aside."""
+    """The warehouse, refilled with the rule-passing rows of the extracts."""
     wh = stored_warehouse(spark)
-    return wh, wh.load_passing(_extracts(spark, data_dir))
+    wh.load_passing(_loads(spark, data_dir))
+    return wh
 
 
 def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every passing extract row; return the others with their reasons."""
-    _, quarantined = _passing_warehouse(spark, data_dir)
-    return quarantined
+    return stored_warehouse(spark).load_passing(_extracts(spark, data_dir))
 
 
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count of every table of a warehouse loaded with the rule-passing rows."""
-    wh, _ = _passing_warehouse(spark, data_dir)
+    wh = _passing_warehouse(spark, data_dir)
     return wh.row_counts()
 
 
 def preview_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """First five rows per table, in key order, of a warehouse loaded with the rule-passing rows."""
-    wh, _ = _passing_warehouse(spark, data_dir)
+    wh = _passing_warehouse(spark, data_dir)
     return wh.preview()
 
 
 def _reload_same_rows(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     from chainyard.plans.warehouse import reload_from_stored
 
-    wh, _ = _passing_warehouse(spark, data_dir)
+    wh = _passing_warehouse(spark, data_dir)
     return reload_from_stored(wh, table)
 
 
@@ -493,7 +497,7 @@ def cascade_impact(spark: SparkSession, data_dir: str, table: str = "vendor", ke
     """Delete chosen keys of a parent table and everything depending on them; rows removed per table."""
     from chainyard.schema import TABLE_BY_NAME
 
-    wh, _ = _passing_warehouse(spark, data_dir)
+    wh = _passing_warehouse(spark, data_dir)
     key_col = TABLE_BY_NAME[table].key[0]
     chosen = spark.createDataFrame([(k,) for k in keys], f"{key_col} string")
     return wh.cascade_delete(table, chosen)

@@ -12,7 +12,9 @@ right side; the others are projections.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainyard.functions.calendar import days_between
@@ -25,7 +27,7 @@ from chainyard.operators.columns import (
     project,
     project_existing,
 )
-from chainyard.operators.dedup import distinct_rows, keep_last, split_first
+from chainyard.operators.dedup import distinct_rows, keep_first, keep_last, split_first
 from chainyard.operators.joins import left_enrich, split_left_enrich
 from chainyard.operators.sort import sort_rows
 from chainyard.schema import AUG_TYPES, PO_FEED_COLUMNS, SHIPMENT_COLUMNS
@@ -59,6 +61,10 @@ VENDOR_PO_FEED_ATTRIBUTES = (
 
 DEFAULT_QUALITY_SCORE = 4.5
 
+AUDIT_COLUMNS = ("created_at", "updated_at")
+#: Tells orders from results where both are stored in one table.
+SIDE = "_side"
+
 
 def _with_zero_sub(df: DataFrame) -> DataFrame:
     return df.withColumn(SUB_ORDER, F.lit(0).cast("bigint"))
@@ -80,31 +86,81 @@ def extract_vendors(aug: DataFrame, quality_score: float = DEFAULT_QUALITY_SCORE
     return _with_zero_sub(project(rows, (*VENDOR_COLUMNS, "quality_score", ORDER)))
 
 
+@dataclass(frozen=True)
+class PurchaseOrders:
+    """The purchase-order extract before its rows are paired: orders, and each distinct result of an id.
+
+    Orders without an id pair with every result seen without one, so the pairs
+    grow with the square of such rows. A load keeps the first pair of each id and
+    counts the others, and for both the two sides are enough.
+    """
+
+    orders: DataFrame
+    results: DataFrame
+
+    @classmethod
+    def of(cls, aug: DataFrame, pos: DataFrame) -> PurchaseOrders:
+        seen = F.coalesce(F.min("feed_row"), F.lit(-1).cast("bigint"))
+        return cls(pos.select(*[c for c, _ in PO_FEED_COLUMNS if c != "feed_row"], F.col("feed_row").alias(ORDER)),
+                   aug.groupBy(*PO_TRIPLE_COLUMNS).agg(seen.alias(SUB_ORDER)))
+
+    def _rows(self, joined: DataFrame, *more: Column) -> DataFrame:
+        return joined.select(
+            "po_id", "sku_id", "vendor_id", "po_date", "po_qty", "promised_delivery_date",
+            "inspection_results", "manufacturing_costs",
+            F.col("po_qty").alias("actual_receipt_qty"),
+            ORDER, F.coalesce(F.col(SUB_ORDER), F.lit(-1).cast("bigint")).alias(SUB_ORDER), *more,
+            *[c for c in AUDIT_COLUMNS if c in self.orders.columns],
+        )
+
+    def pairs(self, mark: bool = False) -> DataFrame:
+        """Every row of the extract. With ``mark``, ``_first`` tells the first of each po_id, without a sort or shuffle of the pairs."""
+        if not mark:
+            return self._rows(split_left_enrich(self.orders, self.results, "po_id"))
+        orders = split_first(self.orders, ["po_id"], [ORDER]).withColumnRenamed(FIRST, "_first_po")
+        results = split_first(self.results, ["po_id"], [SUB_ORDER]).withColumnRenamed(FIRST, "_first_triple")
+        first = F.col("_first_po") & F.coalesce("_first_triple", F.lit(True))
+        return self._rows(split_left_enrich(orders, results, "po_id"), first.alias(FIRST))
+
+    def first(self) -> DataFrame:
+        """The first row of each po_id: its first order with its first result."""
+        pairs = left_enrich(keep_first(self.orders, ["po_id"], [ORDER]), keep_first(self.results, ["po_id"], [SUB_ORDER]), ["po_id"])
+        return self._rows(pairs, F.lit(True).alias(FIRST))
+
+    def later_rows(self) -> int:
+        """How many rows follow the first of their po_id."""
+        sides = self.orders.select("po_id", F.lit(1).alias("l"), F.lit(0).alias("r")).unionAll(
+            self.results.select("po_id", F.lit(0).alias("l"), F.lit(1).alias("r")))
+        per_id = sides.groupBy("po_id").agg(F.sum("l").alias("l"), F.sum("r").alias("r")).where("l > 0")
+        return per_id.agg(F.sum(F.col("l") * F.greatest("r", F.lit(1)) - 1)).first()[0] or 0
+
+    def beginning(self, rows: int) -> DataFrame:
+        """Marked rows, among them the extract's first ``rows`` later ones; an order brings at most one row more than that."""
+        rank = F.row_number().over(Window.partitionBy("po_id").orderBy(SUB_ORDER))
+        results = self.results.withColumn("_rank", rank).where(F.col("_rank") <= rows + 1).drop("_rank")
+        return PurchaseOrders(self.orders, results).pairs(mark=True)
+
+    def stored(self) -> DataFrame:
+        """Both sides as one table, which ``read`` takes apart."""
+        return self.orders.withColumn(SIDE, F.lit("order")).unionByName(
+            self.results.withColumn(SIDE, F.lit("result")), allowMissingColumns=True)
+
+    @classmethod
+    def read(cls, stored: DataFrame) -> PurchaseOrders:
+        names = [c for c, _ in PO_FEED_COLUMNS if c != "feed_row"]
+        return cls(stored.where(F.col(SIDE) == "order").select(*names, ORDER, *AUDIT_COLUMNS),
+                   stored.where(F.col(SIDE) == "result").select(*PO_TRIPLE_COLUMNS, SUB_ORDER))
+
+
 def extract_purchase_orders(aug: DataFrame, pos: DataFrame, mark: bool = False) -> DataFrame:
     """Every PO feed row, paired with each distinct (inspection result, cost) of its PO.
 
     NULL po_id matches NULL. An unmatched row appears once with NULLs; a row
     with k triples appears k times. ``actual_receipt_qty`` assumes full
-    receipt. Order: PO feed row, then the triple's first feed row.
-
-    With ``mark``, ``_first`` tells the first row of each po_id. The first PO
-    row and the first triple of an id make it, so the pairs, whose number grows
-    with the square of the rows without an id, are never sorted or shuffled.
+    receipt. Order: PO feed row, then the triple's first feed row. With ``mark``,
+    ``_first`` tells the first row of each po_id.
     """
-    triples = aug.groupBy(*PO_TRIPLE_COLUMNS).agg(F.coalesce(F.min("feed_row"), F.lit(-1).cast("bigint")).alias(SUB_ORDER))
-    base = pos.select(*[c for c, _ in PO_FEED_COLUMNS if c != "feed_row"], F.col("feed_row").alias(ORDER))
-    first = []
-    if mark:
-        base = split_first(base, ["po_id"], [ORDER]).withColumnRenamed(FIRST, "_first_po")
-        triples = split_first(triples, ["po_id"], [SUB_ORDER]).withColumnRenamed(FIRST, "_first_triple")
-        first = [(F.col("_first_po") & F.coalesce("_first_triple", F.lit(True))).alias(FIRST)]
-    joined = split_left_enrich(base, triples, "po_id")
-    return joined.select(
-        "po_id", "sku_id", "vendor_id", "po_date", "po_qty", "promised_delivery_date",
-        "inspection_results", "manufacturing_costs",
-        F.col("po_qty").alias("actual_receipt_qty"),
-        ORDER, F.coalesce(F.col(SUB_ORDER), F.lit(-1).cast("bigint")).alias(SUB_ORDER), *first,
-    )
+    return PurchaseOrders.of(aug, pos).pairs(mark)
 
 
 def extract_inventory(aug: DataFrame) -> DataFrame:
@@ -134,11 +190,30 @@ EXTRACTS = {
 }
 
 
+#: What a load needs of each extract: its rows, or for purchase orders the sides that make them.
+LOADS = EXTRACTS | {"purchase_orders": PurchaseOrders.of}
+
+
+def rows_to_load(extract: DataFrame | PurchaseOrders) -> DataFrame:
+    """The extract's rows; of purchase orders only the first of each id, which are all that a load can keep."""
+    return extract.first() if isinstance(extract, PurchaseOrders) else extract
+
+
+def rows_passed_over(extract: DataFrame | PurchaseOrders) -> int:
+    """Rows of the extract that ``rows_to_load`` leaves out; each repeats a key."""
+    return extract.later_rows() if isinstance(extract, PurchaseOrders) else 0
+
+
 def build_extracts(aug: DataFrame, pos: DataFrame) -> dict[str, DataFrame]:
     """All seven extracts, keyed by extract name, with order columns."""
     return {name: make(aug, pos) for name, make in EXTRACTS.items()}
 
 
+def build_loads(aug: DataFrame, pos: DataFrame) -> dict[str, DataFrame | PurchaseOrders]:
+    """All seven extracts as loads and their checks take them."""
+    return {name: make(aug, pos) for name, make in LOADS.items()}
+
+
 def logistics_extract(aug: DataFrame) -> DataFrame:
     """Every feed row as a logistics record: 14 shipment columns, original carrier and cost, location."""
     return project(aug, (*LOGISTICS_COLUMNS, "feed_row")).withColumnRenamed("feed_row", ORDER)
