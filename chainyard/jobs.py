@@ -131,35 +131,35 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate rows breaking a primary key or pointing to a missing parent."""
     from chainyard.plans import validation
 
-    return validation.key_violations(_extracts(spark, data_dir))
+    return validation.key_violations(_loads(spark, data_dir))
 
 
 def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate rows with NULL in a required column."""
     from chainyard.plans import validation
 
-    return validation.not_null_violations(_extracts(spark, data_dir))
+    return validation.not_null_violations(_loads(spark, data_dir))
 
 
 def check_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate rows breaking a value rule."""
     from chainyard.plans import validation
 
-    return validation.check_violations(_extracts(spark, data_dir))
+    return validation.check_violations(_loads(spark, data_dir))
 
 
 def validate_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Breaking rows per table and rule, over keys, required columns and value rules."""
     from chainyard.plans import validation
 
-    return validation.validate_extracts(_extracts(spark, data_dir))
+    return validation.validate_extracts(_loads(spark, data_dir))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry-run counts of the seven loads."""
     from chainyard.plans import validation
 
-    return validation.load_audit(_extracts(spark, data_dir))
+    return validation.load_audit(_loads(spark, data_dir))
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,7 +183,7 @@ def shipment_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kept shipments whose order is not a kept purchase order."""
     from chainyard.plans import validation
 
-    return validation.shipment_orphans(_extracts(spark, data_dir))
+    return validation.shipment_orphans(_loads(spark, data_dir))
 
 
 def approx_key_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from chainyard.operators.columns import null_safe_key
 from chainyard.operators.dedup import first_duplicates
 from chainyard.operators.quality import FAILED, apply_defaults, explode_violations, flag_rules, staged_rows
+from chainyard.plans.extracts import PurchaseOrders, rows_passed_over, rows_to_load
 from chainyard.schema import TABLE_EXTRACT, TABLES, TableSpec
 from chainyard.session import run_together
 from chainyard.sources.staging import stage
@@ -45,7 +46,7 @@ class Candidates:
         return self.kept[name] if name in self.kept else candidates_of(self.marked[name])
 
 
-def load_candidates(extracts: dict[str, DataFrame], foreign_keys: bool = True) -> Candidates:
+def load_candidates(extracts: dict[str, DataFrame | PurchaseOrders], foreign_keys: bool = True) -> Candidates:
     """Mark every extract's rows for its load, deriving each extract once.
 
     A parent's kept rows serve twice: its own rules are checked on them, and
@@ -54,11 +55,12 @@ def load_candidates(extracts: dict[str, DataFrame], foreign_keys: bool = True) -
     same job. Without ``foreign_keys`` only the orphan filter's parent is
     stored. Shipment orphans are judged against the po_id values the
     purchase-order load keeps, whether or not that load would pass its checks.
+    Of ``PurchaseOrders`` only the first row of each id is made and counted.
     """
     parents = {t.orphan_filter.parent for t in TABLES if t.orphan_filter is not None}
     if foreign_keys:
         parents |= {fk.parent for t in TABLES for fk in t.foreign_keys}
-    own = {t.name: apply_defaults(extracts[TABLE_EXTRACT[t.name]], t) for t in TABLES}
+    own = {t.name: apply_defaults(rows_to_load(extracts[TABLE_EXTRACT[t.name]]), t) for t in TABLES}
     specs = {t.name: t for t in TABLES}
 
     def keep(name: str) -> tuple[DataFrame, dict[str, int]]:
@@ -79,7 +81,7 @@ def candidates_of(staged: DataFrame) -> DataFrame:
     return staged.filter(F.col("_first") & ~F.col("_orphan"))
 
 
-def flagged_candidates(extracts: dict[str, DataFrame],
+def flagged_candidates(extracts: dict[str, DataFrame | PurchaseOrders],
                        families=("primary_key", "foreign_key", "not_null", "check")) -> dict[str, DataFrame]:
     """Candidates of every table with ``_failed``; foreign keys judged against parent candidates."""
     loads = load_candidates(extracts, "foreign_key" in families)
@@ -87,31 +89,31 @@ def flagged_candidates(extracts: dict[str, DataFrame],
             for spec in TABLES}
 
 
-def violations(extracts: dict[str, DataFrame], families: tuple[str, ...]) -> DataFrame:
+def violations(extracts: dict[str, DataFrame | PurchaseOrders], families: tuple[str, ...]) -> DataFrame:
     """One row per candidate row and broken rule of the given families."""
     flagged = flagged_candidates(extracts, families)
     return _union([explode_violations(flagged[spec.name], spec) for spec in TABLES])
 
 
-def key_violations(extracts: dict[str, DataFrame]) -> DataFrame:
+def key_violations(extracts: dict[str, DataFrame | PurchaseOrders]) -> DataFrame:
     return violations(extracts, ("primary_key", "foreign_key"))
 
 
-def not_null_violations(extracts: dict[str, DataFrame]) -> DataFrame:
+def not_null_violations(extracts: dict[str, DataFrame | PurchaseOrders]) -> DataFrame:
     return violations(extracts, ("not_null",))
 
 
-def check_violations(extracts: dict[str, DataFrame]) -> DataFrame:
+def check_violations(extracts: dict[str, DataFrame | PurchaseOrders]) -> DataFrame:
     return violations(extracts, ("check",))
 
 
-def validate_extracts(extracts: dict[str, DataFrame]) -> DataFrame:
+def validate_extracts(extracts: dict[str, DataFrame | PurchaseOrders]) -> DataFrame:
     """Count of breaking rows per (table, rule); empty when all seven loads would pass."""
     all_rules = violations(extracts, ("primary_key", "foreign_key", "not_null", "check"))
     return all_rules.groupBy("table_name", "rule").agg(F.count(F.lit(1)).alias("violations"))
 
 
-def load_audit(extracts: dict[str, DataFrame]) -> DataFrame:
+def load_audit(extracts: dict[str, DataFrame | PurchaseOrders]) -> DataFrame:
     """Dry run of the seven loads: rows read, duplicates, orphans, loadable and invalid rows.
 
     Foreign keys are judged against the parents' loadable rows, as if their
@@ -121,13 +123,14 @@ def load_audit(extracts: dict[str, DataFrame]) -> DataFrame:
     rows = []
     for spec in TABLES:
         seen = loads.seen.get(spec.name)
+        more = rows_passed_over(extracts[TABLE_EXTRACT[spec.name]])
         rows_of = loads.kept if spec.name in loads.kept else loads.marked
         flagged = flag_rules(rows_of[spec.name], spec, loads.kept, ("foreign_key", "not_null", "check"))
         loadable = F.col("_first") & ~F.col("_orphan")
         rows.append(flagged.agg(
             F.lit(spec.name).alias("table_name"),
-            (F.lit(seen["rows_read"]) if seen else F.count(F.lit(1))).cast("long").alias("rows_read"),
-            (F.lit(seen["duplicates_dropped"]) if seen else F.count_if(~F.col("_first"))).cast("long").alias("duplicates_dropped"),
+            (F.lit(seen["rows_read"] + more) if seen else F.count(F.lit(1))).cast("long").alias("rows_read"),
+            (F.lit(seen["duplicates_dropped"] + more) if seen else F.count_if(~F.col("_first"))).cast("long").alias("duplicates_dropped"),
             F.count_if(F.col("_orphan")).alias("orphans_dropped"),
             F.count_if(loadable).alias("rows_loadable"),
             F.count_if(loadable & (F.size(FAILED) > 0)).alias("rows_invalid"),
@@ -148,11 +151,12 @@ def duplicate_report(extracts: dict[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def dropped_duplicates(extracts: dict[str, DataFrame], rows: int = 5) -> DataFrame:
+def dropped_duplicates(extracts: dict[str, DataFrame | PurchaseOrders], rows: int = 5) -> DataFrame:
     """The first ``rows`` rows of each extract that its load drops as repeats of a key, whole, in extract order."""
     frames = []
     for spec in TABLES:
-        top = first_duplicates(extracts[TABLE_EXTRACT[spec.name]], spec.key, rows=rows)
+        extract = extracts[TABLE_EXTRACT[spec.name]]
+        top = first_duplicates(extract.beginning(rows) if isinstance(extract, PurchaseOrders) else extract, spec.key, rows=rows)
         columns = [F.col(c) for c in top.columns if c not in (ORDER, SUB_ORDER)]
         number = F.row_number().over(Window.partitionBy(F.lit(spec.name)).orderBy(ORDER, SUB_ORDER))
         frames.append(top.select(
@@ -193,7 +197,7 @@ def key_collisions(extracts: dict[str, DataFrame], distinct: Collection[str] = (
     return _union([_collisions(extracts[TABLE_EXTRACT[spec.name]], spec, TABLE_EXTRACT[spec.name] in distinct) for spec in TABLES])
 
 
-def shipment_orphans(extracts: dict[str, DataFrame]) -> DataFrame:
+def shipment_orphans(extracts: dict[str, DataFrame | PurchaseOrders]) -> DataFrame:
     """Kept shipment rows whose order is not a po_id the purchase-order load keeps."""
     return load_candidates(extracts, foreign_keys=False).marked["shipment"].filter("_orphan").select("shipment_id", "order_id", F.col(ORDER).alias("feed_row"))
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from chainyard.operators.dedup import split_first
-from chainyard.plans.extracts import build_extracts
+from chainyard.operators.dedup import first_duplicates, split_first
+from chainyard.plans.extracts import PurchaseOrders, build_extracts, build_loads, rows_passed_over
 from chainyard.plans.validation import load_audit, load_candidates, validate_extracts
 from chainyard.plans.warehouse import Warehouse
 from chainyard.schema import TABLE_BY_NAME
@@ -54,3 +54,29 @@ def test_a_load_stages_only_the_rows_it_keeps(spark, scratch):
     orders = build_extracts(aug(spark, [{"manufacturing_costs": float(c)} for c in range(20)]), pos(spark, [{}] * 20))["purchase_orders"]
     staged, seen = wh.stage(TABLE_BY_NAME["purchase_order"], orders, ts("2024-01-01"))
     assert staged.count() == 1 and seen == {"rows": 400, "dups": 399, "orphans": 0}
+
+
+def test_loads_need_no_pairs_of_purchase_orders(spark, scratch):
+    feed = aug(spark, [{"po_id": p, "sku_id": "S1", "vendor_id": "V1", "product_type": "a", "defect_rate": 0.1,
+                        "manufacturing_costs": float(c)} for c in range(12) for p in (None, "PO1", "PO3")])
+    orders = pos(spark, [{"po_id": p, "sku_id": "S1", "vendor_id": "V1", "po_qty": float(q)} for q in range(12) for p in (None, "PO1", "PO2")])
+    names = ("products", "vendors", "purchase_orders")
+    found, stored = [], []
+    for extracts in (build_extracts(feed, orders), build_loads(feed, orders)):
+        wh = Warehouse(spark, f"aside_{len(found)}", f"{scratch}/{len(found)}")
+        wh.load_passing({name: extracts[name] for name in names}, ts("2024-01-01"))
+        aside = wh.set_aside("purchase_order")
+        found.append(sorted(map(str, aside.select(*sorted(aside.columns)).collect())))
+        stored.append(spark.read.parquet(wh.store.folders()["_aside_purchase_order"]).count())
+    assert found[0] == found[1] and len(found[0]) == 300
+    assert stored == [300, 3 + 36 + 36]
+    assert rows_passed_over(extracts["purchase_orders"]) == 297
+
+
+def test_first_repeats_need_no_pairs_of_purchase_orders(spark):
+    feed = aug(spark, [{"po_id": p, "manufacturing_costs": float(c)} for c in range(9) for p in (None, "PO1")])
+    orders = pos(spark, [{"po_id": p, "po_qty": float(q)} for q in range(9) for p in ("PO2", None, "PO1")])
+    sides = PurchaseOrders.of(feed, orders)
+    few = sides.beginning(5)
+    assert few.count() == 9 * (1 + 6 + 6)
+    assert first_duplicates(few, ["po_id"]).collect() == first_duplicates(sides.pairs(mark=True), ["po_id"]).collect()
