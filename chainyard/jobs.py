@@ -197,7 +197,7 @@ def dropped_duplicates_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows that each load drops as repeats of a key."""
     from chainyard.plans import validation
 
-    return validation.dropped_duplicates(_extracts(spark, data_dir))
+    return validation.dropped_duplicates(_loads(spark, data_dir))
 
 
 def clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
