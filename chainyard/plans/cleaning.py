@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainyard.schema import AUG_FEED_COLUMNS, AUG_TYPES, TABLES
+from chainyard.sources.staging import stage
 
 UPPER_CASE = ("sku_id", "warehouse_id", "vendor_id", "po_id", "shipment_id", "order_id")
 LOWER_CASE = ("product_type", "status", "inspection_results")
@@ -37,12 +38,12 @@ def tidy_values(aug: DataFrame) -> DataFrame:
     return aug.select(*cols)
 
 
-def unify_spelling(df: DataFrame, column: str) -> DataFrame:
-    """Values equal in lower case all take the spelling on most rows, ties by smallest code points.
+def unify_spelling(df: DataFrame, column: str, counted: DataFrame) -> DataFrame:
+    """Values equal in lower case all take the spelling on most rows of ``counted``, ties by smallest code points.
 
     Only spellings that change are joined back, so the joined side stays small.
     """
-    counts = df.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    counts = counted.filter(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
     best = counts.groupBy(F.lower(column).alias("_low")).agg(
         F.min(F.struct((-F.col("_n")).alias("n"), F.col(column).alias("spelling"))).alias("_best"))
     changes = (counts.join(best, F.lower(column) == F.col("_low"))
@@ -64,11 +65,28 @@ def drop_impossible_values(df: DataFrame) -> DataFrame:
         for c in df.columns])
 
 
+def drop_repeats(df: DataFrame, order: str) -> DataFrame:
+    """Of rows equal in every column but ``order``, NULL equal to NULL, the one with the smallest ``order``.
+
+    Few rows of a wide table repeat, so whole rows are compared only where their
+    hashes are equal; all others stay where they are read.
+    """
+    # Minus zero equals zero and is kept as zero, as in any grouping.
+    df = df.withColumns({name: F.col(f"`{name}`") + F.lit(0.0) for name, dtype in df.dtypes if dtype == "double"})
+    content = [c for c in df.columns if c != order]
+    # Stored, so that the given rows are worked out once.
+    rows, whole = stage(df, "rows-to-compare"), F.xxhash64(*[F.col(f"`{c}`") for c in content])
+    # Stored, so that Spark knows how few they are when it plans the joins.
+    shared = stage(rows.groupBy(whole.alias("_hash")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash"), "shared-hashes")
+    alone, alike = [rows.join(shared, whole == F.col("_hash"), how) for how in ("left_anti", "left_semi")]
+    first = alike.groupBy(*[F.col(f"`{c}`") for c in content]).agg(F.min(order).alias(order))
+    return alone.unionByName(first)
+
+
 def clean_feed(aug: DataFrame) -> DataFrame:
     """The cleaned feed; of rows equal in all but ``feed_row`` the first stays. Cleaning twice changes nothing."""
-    df = tidy_values(aug)
+    df = tidy = tidy_values(aug)
     for column in ONE_SPELLING:
-        df = unify_spelling(df, column)
-    df = drop_impossible_values(df)
-    names = [c for c, _ in AUG_FEED_COLUMNS]
-    return df.groupBy(*[c for c in names if c != "feed_row"]).agg(F.min("feed_row").alias("feed_row")).select(*names)
+        # Counted before the other columns' joins, which don't change this one.
+        df = unify_spelling(df, column, tidy)
+    return drop_repeats(drop_impossible_values(df), "feed_row").select(*[c for c, _ in AUG_FEED_COLUMNS])

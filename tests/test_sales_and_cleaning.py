@@ -7,7 +7,7 @@ import json
 import numpy as np
 
 from chainyard import jobs
-from chainyard.plans.cleaning import clean_feed
+from chainyard.plans.cleaning import clean_feed, drop_repeats
 from chainyard.plans.sales import monthly_forecasts, replay_days, replay_stock
 from chainyard.plans.validation import dropped_duplicates
 from chainyard.plans.extracts import build_extracts
@@ -38,6 +38,16 @@ def test_clean_feed_by_hand(spark):
     assert sorted(map(str, clean_feed(cleaned).collect())) == sorted(map(str, rows.values()))
 
 
+def test_only_rows_with_repeats_are_shuffled(spark):
+    nan = float("nan")
+    rows = [(1, "a", 0.0), (2, "a", -0.0), (3, None, nan), (4, None, nan), (5, None, None), (6, "b", 1.0), (0, "b", 1.0), (7, "c", -0.0)]
+    kept = drop_repeats(spark.createDataFrame(rows, "feed_row bigint, location string, defect_rate double"), "feed_row")
+    found = {r.feed_row: str(r.defect_rate) for r in kept.collect()}
+    assert found == {0: "1.0", 1: "0.0", 3: "nan", 5: "None", 7: "0.0"}
+    plan = kept._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "LeftAnti" in plan
+
+
 def test_replay_by_hand():
     # Day 0: 8 of 10 left, at the reorder point, so 3 + 8 - 8 are ordered and arrive on day 2.
     out = replay_days(np.array([[2, 9, 1, 0]]), np.array([10]), np.array([8]), np.array([3]), 2)
