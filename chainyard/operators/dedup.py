@@ -11,6 +11,8 @@ row per task, not all of its rows, to a single reducer.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,18 +57,20 @@ def keep_last(df: DataFrame, key: Sequence[str], order: Sequence[str] | None = N
 def split_first(df: DataFrame, key: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
     """All rows with ``_first``: true for the first row of its key, false for later ones.
 
-    The order columns must identify a row. The first order value of each key
-    comes from an aggregate (combined inside each map task, so a hot key
-    costs one row per task), and rows are matched to it on the order
-    columns, which are unique, so no task ever holds all rows of one key.
+    The order columns must identify a row. Rows are shuffled once, by their key.
+    Those without any key value belong together only in name and may be a large
+    share of all; they stay where they are and are compared with the first of
+    them, which comes from an aggregate.
     """
     order_cols = _order_columns(df, order)
-    firsts = (df.groupBy(*[F.col(f"`{k}`") for k in key])
-              .agg(F.min(F.struct(*[F.col(c) for c in order_cols])).alias("_m"))
-              .select(*[F.col(f"_m.{c}").alias(f"_f_{c}") for c in order_cols], F.lit(True).alias("_first")))
-    cond = [df[c] == firsts[f"_f_{c}"] for c in order_cols]
-    joined = df.join(firsts, cond, "left").drop(*[f"_f_{c}" for c in order_cols])
-    return joined.withColumn("_first", F.coalesce(F.col("_first"), F.lit(False)))
+    keyed = reduce(or_, [F.col(f"`{k}`").isNotNull() for k in key])
+    held = _ranked(df.where(keyed), key, order_cols, False).withColumn(FIRST, F.col("_rn") == 1).drop("_rn")
+    rest = df.where(~keyed)
+    first = (rest.agg(F.min(F.struct(*[F.col(c) for c in order_cols])).alias("_m"))
+             .select(*[F.col(f"_m.{c}").alias(f"_f_{c}") for c in order_cols]))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_f_{c}")) for c in order_cols])
+    rest = rest.crossJoin(F.broadcast(first)).withColumn(FIRST, same).drop(*first.columns)
+    return held.unionByName(rest)
 
 
 def mark_first(df: DataFrame, key: Sequence[str], order: Sequence[str] | None = None) -> DataFrame:
