@@ -26,13 +26,17 @@ def _order_columns(df: DataFrame, order: Sequence[str] | None) -> list[str]:
     return [c for c in (ORDER, SUB_ORDER) if c in df.columns]
 
 
-def distinct_rows(df: DataFrame, columns: Sequence[str], order_from: str = "feed_row") -> DataFrame:
+def distinct_rows(df: DataFrame, columns: Sequence[str], order_from: str = "feed_row", near: Sequence[str] = ()) -> DataFrame:
     """Distinct tuples of ``columns``, NULL equal to NULL.
 
     Each tuple carries ``_ord``, the smallest ``order_from`` holding it, so that
     the first-seen order survives. Plans as a hash aggregate with map-side
-    combining.
+    combining. With ``near``, some of the columns, tuples that agree in those end
+    up together, so that a later step by that key needs no shuffle of its own;
+    it suits keys that hold few rows each.
     """
+    if near:
+        df = df.select(*[F.col(f"`{c}`") for c in columns], order_from).repartition(*[F.col(f"`{c}`") for c in near])
     return df.groupBy(*[F.col(f"`{c}`") for c in columns]).agg(F.min(order_from).alias(ORDER))
 
 

@@ -12,6 +12,7 @@ right side; the others are projections.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -30,7 +31,7 @@ from chainyard.operators.columns import (
 from chainyard.operators.dedup import distinct_rows, keep_first, keep_last, split_first
 from chainyard.operators.joins import left_enrich, split_left_enrich
 from chainyard.operators.sort import sort_rows
-from chainyard.schema import AUG_TYPES, PO_FEED_COLUMNS, SHIPMENT_COLUMNS
+from chainyard.schema import AUG_TYPES, DEMAND, INVENTORY, PO_FEED_COLUMNS, SHIPMENT_COLUMNS
 from chainyard.sources.feeds import FIRST, ORDER, SUB_ORDER
 
 PRODUCT_COLUMNS = ("sku_id", "product_type")
@@ -163,9 +164,9 @@ def extract_purchase_orders(aug: DataFrame, pos: DataFrame, mark: bool = False)
     return PurchaseOrders.of(aug, pos).pairs(mark)
 
 
-def extract_inventory(aug: DataFrame) -> DataFrame:
+def extract_inventory(aug: DataFrame, near: Sequence[str] = ()) -> DataFrame:
     """Distinct inventory readings per warehouse and SKU; nothing summed or picked."""
-    return _with_zero_sub(distinct_rows(aug, INVENTORY_COLUMNS))
+    return _with_zero_sub(distinct_rows(aug, INVENTORY_COLUMNS, near=near))
 
 
 def extract_shipments(aug: DataFrame) -> DataFrame:
@@ -174,9 +175,9 @@ def extract_shipments(aug: DataFrame) -> DataFrame:
     return _with_zero_sub(project(rows, (*SHIPMENT_COLUMNS, "feed_row")).withColumnRenamed("feed_row", ORDER))
 
 
-def extract_demand(aug: DataFrame) -> DataFrame:
+def extract_demand(aug: DataFrame, near: Sequence[str] = ()) -> DataFrame:
     """Distinct daily demand readings per SKU; units are not summed."""
-    return _with_zero_sub(distinct_rows(aug, DEMAND_COLUMNS))
+    return _with_zero_sub(distinct_rows(aug, DEMAND_COLUMNS, near=near))
 
 
 EXTRACTS = {
@@ -191,7 +192,12 @@ EXTRACTS = {
 
 
 #: What a load needs of each extract: its rows, or for purchase orders the sides that make them.
-LOADS = EXTRACTS | {"purchase_orders": PurchaseOrders.of}
+#: A load looks for the first reading of each key, so readings of one key come together.
+LOADS = EXTRACTS | {
+    "purchase_orders": PurchaseOrders.of,
+    "inventory": lambda aug, pos: extract_inventory(aug, near=INVENTORY.key),
+    "demand": lambda aug, pos: extract_demand(aug, near=DEMAND.key),
+}
 
 
 def rows_to_load(extract: DataFrame | PurchaseOrders) -> DataFrame:

@@ -17,5 +17,5 @@ def stage(df: DataFrame, purpose: str = "stage") -> DataFrame:
     """Write ``df`` to a fresh folder and return the rows read back from it."""
     spark = df.sparkSession
     path = work_dir(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)

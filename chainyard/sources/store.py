@@ -88,7 +88,7 @@ class TableStore:
                 files.delete(written, False)  # another process was faster: take up its changes
 
     def replace(self, tables: Mapping[str, DataFrame],
-                write: Callable[[DataFrame, str], None] = lambda rows, folder: rows.write.parquet(folder)) -> None:
+                write: Callable[[DataFrame, str], None] = lambda rows, folder: rows.write.parquet(folder, compression="zstd")) -> None:
         """Write all tables, then replace the old ones together. A failed write replaces none."""
         folders = {name: self.new_folder(name) for name in tables}
         run_together([lambda n=n: write(tables[n], folders[n]) for n in tables])

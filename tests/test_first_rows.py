@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from chainyard.operators.dedup import split_first
+from chainyard.operators.dedup import keep_first, split_first
+from chainyard.plans.extracts import LOADS
+from chainyard.schema import DEMAND, INVENTORY
+from chainyard.sources.feeds import read_aug_feed
 
 
 def _shuffles(df) -> int:
@@ -27,3 +30,9 @@ def test_key_with_some_missing_parts_is_a_key(spark):
     rows = spark.createDataFrame([(None, "x", 3), (None, "x", 1), (None, None, 2), (None, None, 4), ("a", None, 5)],
                                  "a string, b string, _ord bigint")
     assert sorted(r["_ord"] for r in split_first(rows, ["a", "b"]).where("_first").collect()) == [1, 2, 5]
+
+
+def test_readings_to_load_arrive_by_key(spark, sf001):
+    aug = read_aug_feed(spark, sf001)
+    for name, spec in (("inventory", INVENTORY), ("demand", DEMAND)):
+        assert _shuffles(keep_first(LOADS[name](aug, None), spec.key)) == 1
